@@ -1,7 +1,8 @@
--- Labelled point-in-time feature table, stated directly from its definition
--- with correlated aggregates over the raw rows (no daily pre-aggregation).
--- Parameters are spliced as {lookback} (days) and {recent} (days in the
--- output period).  Views: prints, taps, payments.
+-- Per recent print day and key: the raw ingredients of the feature table,
+-- stated directly from their definitions with correlated aggregates over the
+-- raw rows (no daily pre-aggregation).  {lookback} is the lookback in days,
+-- {recent} the days in the output period and {select} the final statement
+-- over the CTE f.  Views: prints, taps, payments.
 WITH
 p AS (
     SELECT user_id, event_data.value_prop AS value_prop, {date_day} AS day FROM prints
@@ -39,15 +40,5 @@ f AS (
         (SELECT count(*) FROM t WHERE t.user_id = g.user_id AND t.value_prop = g.value_prop
             AND t.day = g.day) AS same_day_taps
     FROM g
-),
-r AS (
-    SELECT day, user_id, value_prop,
-        CAST({clicked} AS INTEGER) AS clicked,
-        CAST(view_count AS BIGINT) AS view_count,
-        CAST(click_count AS BIGINT) AS click_count,
-        CAST(payment_count AS BIGINT) AS payment_count,
-        CAST({spend} AS DOUBLE) AS total_spent
-    FROM f
 )
-SELECT * FROM r
-WHERE greatest(view_count, click_count, payment_count, total_spent) > 0
+{select}

@@ -202,15 +202,104 @@ def fanout_inflation(tables: EventTables, lookback_days: int = 21,
     )
 
 
-def impression_features_sql(lookback_days: int = 21, recent_days: int = 8,
-                            label: str = "first_tap", spend: str = "fanout") -> str:
-    """The feature table stated in plain SQL over views ``prints``, ``taps``, ``payments``."""
+def label_agreement(tables: EventTables, recent_days: int = 8) -> DataFrame:
+    """Per recent day: keys whose first-tap and same-day labels agree or differ."""
+    frame, _ = feature_frame(tables, 21, recent_days, include=("prints", "taps"))
+    a, b = F.col("clicked_first_tap") == 1, F.col("clicked_same_day") == 1
+    return frame.groupBy("day").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(a & b, 1)).alias("both_1"),
+        F.count(F.when(a & ~b, 1)).alias("only_first_tap"),
+        F.count(F.when(~a & b, 1)).alias("only_same_day"),
+        F.count(F.when(~a & ~b, 1)).alias("both_0"))
+
+
+_SQL_CLICKED = {"first_tap": "CAST(coalesce(first_tap >= day, false) AS INTEGER)",
+                "same_day": "CAST(same_day_taps > 0 AS INTEGER)"}
+_SQL_SPEND = {"fanout": "CAST(round(s * m * greatest(v_rows, 1) * greatest(c_rows, 1), 2) AS DOUBLE)",
+              "exact": "CAST(round(s, 2) AS DOUBLE)"}
+_SQL_ACTIVE = ("greatest(view_count, click_count, payment_count, {spend}) > 0")
+
+
+def feature_grain_sql(select: str, lookback_days: int = 21, recent_days: int = 8) -> str:
+    """Plain SQL over views ``prints``, ``taps``, ``payments`` exposing CTE ``f``.
+
+    ``f`` holds, per recent print day and key: ``m``, ``v_rows``, ``c_rows``,
+    ``view_count``, ``click_count``, ``payment_count``, ``s`` (lookback sum),
+    ``first_tap`` and ``same_day_taps``; ``select`` is the final statement.
+    """
     from eventfeatures.sqltext import statement
 
-    clicked = ("coalesce(first_tap >= day, false)" if label == "first_tap"
-               else "same_day_taps > 0")
-    total = ("round(s * m * greatest(v_rows, 1) * greatest(c_rows, 1), 2)" if spend == "fanout"
-             else "round(s, 2)")
-    return statement("eventfeatures.operators", "impression_features",
-                     lookback=check_lookback(lookback_days), recent=recent_days,
-                     clicked=clicked, spend=total)
+    return statement("eventfeatures.operators", "feature_grain",
+                     lookback=check_lookback(lookback_days), recent=recent_days, select=select)
+
+
+def impression_features_sql(lookback_days: int = 21, recent_days: int = 8,
+                            label: str = "first_tap", spend: str = "fanout") -> str:
+    """The feature table stated in plain SQL."""
+    select = (
+        f"SELECT day, user_id, value_prop, {_SQL_CLICKED[label]} AS clicked, "
+        "CAST(view_count AS BIGINT) AS view_count, CAST(click_count AS BIGINT) AS click_count, "
+        "CAST(payment_count AS BIGINT) AS payment_count, "
+        f"{_SQL_SPEND[spend]} AS total_spent FROM f "
+        f"WHERE {_SQL_ACTIVE.format(spend=_SQL_SPEND[spend])}")
+    return feature_grain_sql(select, lookback_days, recent_days)
+
+
+def trailing_column_sql(column: str) -> str:
+    """One metric column per recent print day and key, zero rows kept, in plain SQL."""
+    expr = {"view_count": "CAST(view_count AS BIGINT)", "click_count": "CAST(click_count AS BIGINT)",
+            "payment_count": "CAST(payment_count AS BIGINT)",
+            "total_spent": _SQL_SPEND["fanout"], "total_spent_exact": _SQL_SPEND["exact"]}[column]
+    name = column.replace("_exact", "")
+    return feature_grain_sql(f"SELECT day, user_id, value_prop, {expr} AS {name} FROM f")
+
+
+def active_rows_sql() -> str:
+    """Unfiltered reference feature rows with the activity flag, in plain SQL."""
+    return feature_grain_sql(
+        f"SELECT day, user_id, value_prop, {_SQL_CLICKED['first_tap']} AS clicked, "
+        f"{_SQL_ACTIVE.format(spend=_SQL_SPEND['fanout'])} AS active FROM f")
+
+
+def fanout_inflation_sql() -> str:
+    """Reference against true spend per feature row, in plain SQL."""
+    return feature_grain_sql(
+        f"SELECT day, user_id, value_prop, {_SQL_SPEND['fanout']} AS spent_reported, "
+        f"{_SQL_SPEND['exact']} AS spent_true, "
+        "CAST(m * greatest(v_rows, 1) * greatest(c_rows, 1) AS BIGINT) AS factor, "
+        "(m * greatest(v_rows, 1) * greatest(c_rows, 1) > 1 AND round(s, 2) <> 0) AS inflated "
+        f"FROM f WHERE {_SQL_ACTIVE.format(spend=_SQL_SPEND['fanout'])}")
+
+
+def feature_summary_sql() -> str:
+    """The one-row monitoring summary, in plain SQL."""
+    rows = impression_features_sql()
+    return (
+        "WITH r AS (" + rows + ") "
+        "SELECT (SELECT max(" + _lenient("day") + ") FROM prints) AS anchor, "
+        "CAST(count(*) AS BIGINT) AS rows, CAST(coalesce(sum(clicked), 0) AS BIGINT) AS clicked_rows, "
+        "CAST(coalesce(sum(view_count), 0) AS BIGINT) AS view_days, "
+        "CAST(coalesce(sum(click_count), 0) AS BIGINT) AS click_days, "
+        "CAST(coalesce(sum(payment_count), 0) AS BIGINT) AS payment_days, "
+        "CAST(coalesce(sum(CAST(total_spent AS DECIMAL(38, 2))), 0) AS DOUBLE) AS spend, "
+        "CAST(count(DISTINCT (user_id, value_prop)) AS BIGINT) AS keys, "
+        "CAST(count(DISTINCT day) AS BIGINT) AS days FROM r")
+
+
+def label_agreement_sql() -> str:
+    """Per recent day, agreement of the two click labels, in plain SQL."""
+    a, b = "coalesce(first_tap >= day, false)", "same_day_taps > 0"
+    return feature_grain_sql(
+        "SELECT day, CAST(count(*) AS BIGINT) AS keys, "
+        f"CAST(count(*) FILTER (WHERE {a} AND {b}) AS BIGINT) AS both_1, "
+        f"CAST(count(*) FILTER (WHERE {a} AND NOT {b}) AS BIGINT) AS only_first_tap, "
+        f"CAST(count(*) FILTER (WHERE NOT {a} AND {b}) AS BIGINT) AS only_same_day, "
+        f"CAST(count(*) FILTER (WHERE NOT {a} AND NOT {b}) AS BIGINT) AS both_0 "
+        "FROM f GROUP BY day")
+
+
+def _lenient(column: str) -> str:
+    from eventfeatures.sqltext import lenient_date_sql
+
+    return lenient_date_sql(column)

@@ -50,8 +50,12 @@ def flatten_event_data(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def event_frame(df: DataFrame, source: str) -> DataFrame:
-    """One input table as an event frame (see the module docstring)."""
+def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One input table as an event frame (see the module docstring).
+
+    Columns named in ``keep`` are carried along after the event columns.
+    """
+    extra = [F.col(k) for k in keep]
     if source == "payments":
         return df.select(
             F.lit(source).alias("source"),
@@ -62,6 +66,7 @@ def event_frame(df: DataFrame, source: str) -> DataFrame:
             lenient_date(F.col("pay_date").cast("string")).alias("day"),
             F.col("total").cast("double").alias("total"),
             _landed_at(df).alias("landed_at"),
+            *extra,
         )
     return df.select(
         F.lit(source).alias("source"),
@@ -72,6 +77,7 @@ def event_frame(df: DataFrame, source: str) -> DataFrame:
         lenient_date(F.col("day").cast("string")).alias("day"),
         F.lit(None).cast("double").alias("total"),
         _landed_at(df).alias("landed_at"),
+        *extra,
     )
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfeatures.operators import attribution, features, history, prepare
+from eventfeatures.operators import (approx, attribution, features, history, prepare, quality,
+                                    recency)
 from eventfeatures.sources.tables import load_tables
 
 
@@ -137,3 +138,68 @@ def click_label_same_day(spark: SparkSession, folder: str) -> DataFrame:
 def impression_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Recent prints per day, key and label, with row counts."""
     return attribution.impression_grain(load_tables(spark, folder))
+
+
+def label_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recent day, agreement of the first-tap and same-day click labels."""
+    return features.label_agreement(load_tables(spark, folder))
+
+
+def user_offer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Last print, tap and payment per user and offer as of the anchor."""
+    return recency.user_offer_recency(load_tables(spark, folder))
+
+
+def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, repeats, null and unreadable keys and dates per input table."""
+    return quality.input_quality_report(load_tables(spark, folder))
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered more than once, with their copy counts."""
+    return quality.duplicate_events(load_tables(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows land after their event day, per table and day."""
+    return quality.late_arrivals(load_tables(spark, folder))
+
+
+def offer_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offer and day: stage counts, users, amount and click-through rate."""
+    return quality.offer_daily_funnel(load_tables(spark, folder))
+
+
+def offer_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer strings differing only in case, edge white space or Unicode form."""
+    return quality.offer_variants(load_tables(spark, folder))
+
+
+def taps_without_print(spark: SparkSession, folder: str) -> DataFrame:
+    """Tap key-days that no same-day print explains."""
+    return quality.taps_without_print(load_tables(spark, folder))
+
+
+def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments for offers never shown to the paying user."""
+    return quality.orphan_payments(load_tables(spark, folder))
+
+
+def valid_dates_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Date validity per input table; fails when prints hold no valid date."""
+    return quality.valid_dates_report(load_tables(spark, folder))
+
+
+def approx_users_per_offer_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users shown each offer per day."""
+    return approx.users_per_offer_day(load_tables(spark, folder))
+
+
+def approx_spend_quantiles_by_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate payment amount quantiles per offer."""
+    return approx.spend_quantiles_by_offer(load_tables(spark, folder))
+
+
+def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users holding at least one percent of all prints."""
+    return approx.heavy_users(load_tables(spark, folder))
