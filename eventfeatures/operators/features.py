@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -79,25 +79,33 @@ def feature_frame(tables: EventTables, lookback_days: int = 21, recent_days: int
         anchor = latest_day(event_frame(tables.prints, "prints"))
     start, _ = recent_window(anchor, recent_days)
     h = with_history(daily_rows(_events_for_run(tables, start, anchor, n, include)), n)
+    return grain_features(h, F.lit(start)), anchor
+
+
+def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature columns for daily rows with prints dated on or after ``start``.
+
+    ``history`` comes from :func:`~eventfeatures.operators.history.with_history`
+    (with ``first_tap``); ``keep`` columns are carried in front.
+    """
     s = F.coalesce(F.col("prior_amount"), F.lit(0).cast(AMOUNT_SUM))
     fan = factor(F.col("n_prints"), F.greatest(F.col("prior_prints"), F.lit(1)),
                  F.greatest(F.col("prior_taps"), F.lit(1)))
-    out = (h.where((F.col("n_prints") > 0) & (F.col("day") >= F.lit(start)))
-           .select("day", *KEY,
-                   F.col("n_prints").alias("m"),
-                   "prior_prints", "prior_taps", "prior_payments",
-                   F.col("print_days").alias("view_count"),
-                   F.col("tap_days").alias("click_count"),
-                   F.col("payment_days").alias("payment_count"),
-                   "first_tap",
-                   F.coalesce(F.col("first_tap") >= F.col("day"), F.lit(False))
-                   .cast(IntegerType()).alias("clicked_first_tap"),
-                   (F.col("n_taps") > 0).cast(IntegerType()).alias("clicked_same_day"),
-                   s.alias("spend_sum"),
-                   fan.alias("fanout"),
-                   round_product(s, fan).alias("spend_fanout"),
-                   round_cents(s).alias("spend_exact")))
-    return out, anchor
+    return (history.where((F.col("n_prints") > 0) & (F.col("day") >= start))
+            .select(*keep, "day", *KEY,
+                    F.col("n_prints").alias("m"),
+                    "prior_prints", "prior_taps", "prior_payments",
+                    F.col("print_days").alias("view_count"),
+                    F.col("tap_days").alias("click_count"),
+                    F.col("payment_days").alias("payment_count"),
+                    "first_tap",
+                    F.coalesce(F.col("first_tap") >= F.col("day"), F.lit(False))
+                    .cast(IntegerType()).alias("clicked_first_tap"),
+                    (F.col("n_taps") > 0).cast(IntegerType()).alias("clicked_same_day"),
+                    s.alias("spend_sum"),
+                    fan.alias("fanout"),
+                    round_product(s, fan).alias("spend_fanout"),
+                    round_cents(s).alias("spend_exact")))
 
 
 def _is_active(view: str, click: str, pay: str, spend: str):
@@ -105,13 +113,20 @@ def _is_active(view: str, click: str, pay: str, spend: str):
                       F.col(pay).cast(DoubleType()), F.col(spend).cast(DoubleType())) > 0
 
 
-def _select_features(frame: DataFrame, label: str, spend: str) -> DataFrame:
+def select_features(frame: DataFrame, label: str = "first_tap", spend: str = "fanout",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight feature columns (after ``keep``) from :func:`grain_features` rows."""
+    return _select_features(frame, label, spend, keep)
+
+
+def _select_features(frame: DataFrame, label: str, spend: str,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     if label not in LABELS:
         raise ValueError(f"label must be one of {LABELS}, got {label!r}")
     if spend not in SPENDS:
         raise ValueError(f"spend must be one of {SPENDS}, got {spend!r}")
     return frame.select(
-        "day", *KEY,
+        *keep, "day", *KEY,
         F.col(f"clicked_{label}").alias("clicked"),
         F.col("view_count").cast(LongType()),
         F.col("click_count").cast(LongType()),

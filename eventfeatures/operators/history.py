@@ -53,10 +53,13 @@ def daily_activity(tables: EventTables) -> DataFrame:
                     .alias("amount"))
 
 
-def key_window(lookback_days: int):
-    """Trailing frame ``[day - N, day - 1]`` over a key's daily rows."""
+def key_window(lookback_days: int, extra: tuple[str, ...] = ()):
+    """Trailing frame ``[day - N, day - 1]`` over a key's daily rows, and the whole key.
+
+    ``extra`` columns (for example an as-of date) refine the partitioning.
+    """
     n = check_lookback(lookback_days)
-    ordered = Window.partitionBy(*KEY).orderBy(F.unix_date("day"))
+    ordered = Window.partitionBy(*extra, *KEY).orderBy(F.unix_date("day"))
     return ordered.rangeBetween(-n, -1), ordered.rowsBetween(Window.unboundedPreceding,
                                                               Window.unboundedFollowing)
 
@@ -65,7 +68,8 @@ def _days_with(count: str) -> Column:
     return F.count(F.when(F.col(count) > 0, 1))
 
 
-def with_history(daily: DataFrame, lookback_days: int) -> DataFrame:
+def with_history(daily: DataFrame, lookback_days: int,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Add lookback metrics to daily rows.
 
     Over ``W = [day - N, day - 1]`` of the same key: ``prior_prints``,
@@ -76,7 +80,7 @@ def with_history(daily: DataFrame, lookback_days: int) -> DataFrame:
     so Spark evaluates them in a single window operator after one shuffle
     on the key.
     """
-    hist, whole = key_window(lookback_days)
+    hist, whole = key_window(lookback_days, extra)
     zero = F.lit(0).cast("long")
     return daily.select(
         "*",

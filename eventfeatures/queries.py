@@ -9,10 +9,20 @@ parameters (21-day lookback, 8-day output period).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventfeatures.operators import (approx, attribution, features, history, prepare, quality,
                                     recency)
+from eventfeatures.functions.money import AMOUNT_SUM
+from eventfeatures.plans import backfill
+from eventfeatures.plans import tables as keyed
+from eventfeatures.plans.readback import read_feature_csv, read_feature_parquet
+from eventfeatures.session import run_folder
+from eventfeatures.sinks import data_files, write_table
+from eventfeatures.sources import landed
 from eventfeatures.sources.tables import load_tables
 
 
@@ -203,3 +213,91 @@ def approx_spend_quantiles_by_offer(spark: SparkSession, folder: str) -> DataFra
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users holding at least one percent of all prints."""
     return approx.heavy_users(load_tables(spark, folder))
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    from eventfeatures.sources.tables import read_table
+
+    return read_table(spark, folder, "landed_lines").select("file", "line_no", "line")
+
+
+def scan_json_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed landed JSON lines of prints and taps with the payload as a struct."""
+    return landed.scan_json_events(_landed(spark, folder))
+
+
+def scan_json_permissive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-blank landed JSON line; malformed ones keep their raw text."""
+    return landed.scan_json_permissive(_landed(spark, folder))
+
+
+def scan_csv_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed payment CSV lines bound to their file's header names."""
+    return landed.scan_csv_payments(_landed(spark, folder))
+
+
+def landed_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that cannot become events, with the reason."""
+    return landed.quarantine_lines(_landed(spark, folder))
+
+
+def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed event rows from all landed JSON and CSV lines."""
+    return landed.ingest_lines(_landed(spark, folder))
+
+
+def quarantine_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input row with its quarantine reason, read back from the clean and quarantine tables."""
+    base = run_folder(spark, "quarantine")
+    clean, bad = f"{base}/clean", f"{base}/quarantine"
+    quality.write_quarantine(load_tables(spark, folder), clean, bad)
+    return spark.read.parquet(clean).unionByName(spark.read.parquet(bad))
+
+
+def sink_file_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature table written as CSV in at most three files: file count, rows and spend read back."""
+    path = run_folder(spark, "file-count")
+    write_table(features.impression_features(load_tables(spark, folder)), path, "csv",
+                max_files=3)
+    n_files = len(data_files(spark, path))
+    back = read_feature_csv(spark, path)
+    return back.agg(F.lit(n_files).cast("long").alias("n_files"),
+                    F.count(F.lit(1)).alias("n_rows"),
+                    F.coalesce(F.sum(F.col("total_spent").cast(AMOUNT_SUM)),
+                               F.lit(0).cast(AMOUNT_SUM)).cast("double").alias("spend_total"))
+
+
+def sink_partitioned_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature table written as Parquet with one folder per day, read back."""
+    path = run_folder(spark, "by-day")
+    write_table(features.impression_features(load_tables(spark, folder)), path, "parquet",
+                partition_by=["day"])
+    return read_feature_parquet(spark, path)
+
+
+AUGUST_FIRST, AUGUST_LAST = dt.date(2024, 8, 1), dt.date(2024, 8, 31)
+AS_OF = dt.date(2024, 8, 20)
+
+
+def impression_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference feature table as the daily run for 2024-08-20 computed it."""
+    return backfill.features_as_of(load_tables(spark, folder), AS_OF)
+
+
+def feature_backfill_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of every daily run in August 2024."""
+    return backfill.backfill_features(load_tables(spark, folder), AUGUST_FIRST, AUGUST_LAST)
+
+
+def feature_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """August's daily runs merged into one keyed feature table."""
+    base = run_folder(spark, "feature-table")
+    return keyed.upsert_feature_runs(spark, load_tables(spark, folder), AUGUST_FIRST,
+                                     AUGUST_LAST, f"{base}/table", f"{base}/runs")
+
+
+def daily_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly landing batches folded into a persistent daily activity table."""
+    base = run_folder(spark, "activity-table")
+    return keyed.upsert_daily_activity(spark, load_tables(spark, folder), f"{base}/table",
+                                       f"{base}/batches")
