@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeatures.operators import (approx, attribution, features, history, prepare, quality,
-                                    recency)
+from eventfeatures.operators import (approx, attribution, click_model, features, history, prepare,
+                                    quality, recency)
 from eventfeatures.functions.money import AMOUNT_SUM
 from eventfeatures.plans import backfill
 from eventfeatures.plans import tables as keyed
@@ -301,3 +301,16 @@ def daily_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "activity-table")
     return keyed.upsert_daily_activity(spark, load_tables(spark, folder), f"{base}/table",
                                        f"{base}/batches")
+
+
+def click_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the click model on all but the last eight days; report held-out AUC and weights."""
+    _, report = click_model.train(load_tables(spark, folder))
+    return report
+
+
+def click_model_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Click probability and per-user rank of each recent key-day with prints."""
+    tables = load_tables(spark, folder)
+    model, _ = click_model.train(tables)
+    return click_model.score_recent(model, tables)
