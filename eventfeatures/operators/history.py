@@ -107,3 +107,37 @@ def trailing_metrics(tables: EventTables, lookback_days: int = 21) -> DataFrame:
                     "print_days", "tap_days", "payment_days",
                     F.coalesce(F.col("prior_amount"), F.lit(0).cast(AMOUNT_SUM)).cast("double")
                     .alias("prior_amount"))
+
+
+def prior_activity_days(tables: EventTables, lookback_days: int = 21, recent_days: int = 8,
+                        anchor=None) -> DataFrame:
+    """Each recent print day of a key paired with every earlier active day of its lookback.
+
+    The row-level lookback joins pair every print with every earlier print,
+    tap and payment of its key, which grows with the square (or cube) of a
+    hot key's rows.  Pairing *days* instead is bounded by the lookback: at
+    most ``lookback_days`` rows per recent key-day, each carrying that earlier
+    day's print, tap and payment rows and exact amount, from which any
+    row-level pairing can be counted.  Columns: ``day, user_id, value_prop,
+    prior_day, prints, taps, payments, amount``.
+    """
+    from eventfeatures.operators.prepare import event_frame, latest_day, recent_window
+
+    n = check_lookback(lookback_days)
+    if anchor is None:
+        anchor = latest_day(event_frame(tables.prints, "prints"))
+    start, _ = recent_window(anchor, recent_days)
+    daily = daily_rows(all_events(tables))
+    recent = (daily.where((F.col("n_prints") > 0) & F.col("day").between(F.lit(start),
+                                                                          F.lit(anchor)))
+              .select(*KEY, "day"))
+    wanted = recent.select(*KEY, "day", F.explode(F.sequence(F.date_sub("day", n),
+                                                             F.date_sub("day", 1)))
+                           .alias("prior_day"))
+    earlier = daily.select(*KEY, F.col("day").alias("prior_day"),
+                           F.col("n_prints").alias("prints"), F.col("n_taps").alias("taps"),
+                           F.col("n_payments").alias("payments"),
+                           F.coalesce(F.col("amount"), F.lit(0).cast(AMOUNT_SUM)).cast("double")
+                           .alias("amount"))
+    return wanted.join(earlier, [*KEY, "prior_day"]).select(
+        "day", *KEY, "prior_day", "prints", "taps", "payments", "amount")

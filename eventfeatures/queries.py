@@ -314,3 +314,8 @@ def click_model_score(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_tables(spark, folder)
     model, _ = click_model.train(tables)
     return click_model.score_recent(model, tables)
+
+
+def prior_activity_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent print key-days paired with each earlier active day of the 21-day lookback."""
+    return history.prior_activity_days(load_tables(spark, folder))
