@@ -95,7 +95,21 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
     lo_all = min(r[3] for r in runs)
     hi_all = max(r[1] for r in runs)
 
-    # Daily key rows per first-visible run, then fanned out to the runs that use them.
+    # For each calendar day, the contiguous range of runs whose window [lo, anchor]
+    # contains it (both ends grow with the run date); one row per day of the span.
+    spans = {}
+    for as_of, anc, _, lo in runs:
+        x = lo
+        while x <= anc:
+            first_run, _ = spans.get(x, (as_of, as_of))
+            spans[x] = (first_run, as_of)
+            x += dt.timedelta(days=1)
+    span_schema = StructType([StructField(c, DateType()) for c in ("day", "first_run", "last_run")])
+    span_table = spark.createDataFrame([(x, a, b) for x, (a, b) in spans.items()], span_schema)
+    if len(spans) <= MAX_BROADCAST_RUNS:
+        span_table = F.broadcast(span_table)
+
+    # Daily key rows per first-visible run, then fanned out only to the runs that use them.
     src = F.col("source")
     daily = (ev.where(matchable(ev) & F.col("day").between(F.lit(lo_all), F.lit(hi_all)))
              .groupBy(*KEY, "day", "run")
@@ -104,7 +118,10 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
                   F.count(F.when(src == "payments", 1)).alias("n_payments"),
                   F.sum(F.when(src == "payments", exact_amount("total"))).cast(AMOUNT_SUM)
                   .alias("amount")))
-    fanned = (daily.withColumn("as_of", F.explode(F.sequence(F.col("run"), F.lit(last))))
+    first_use = F.greatest(F.col("run"), F.col("first_run"))
+    fanned = (daily.join(span_table, "day")
+              .where(first_use <= F.col("last_run"))
+              .withColumn("as_of", F.explode(F.sequence(first_use, F.col("last_run"))))
               .join(run_table, "as_of")
               .where(F.col("day").between(F.col("lo"), F.col("anchor"))))
     per_run = (fanned.groupBy("as_of", *KEY, "day")
