@@ -319,3 +319,10 @@ def click_model_score(spark: SparkSession, folder: str) -> DataFrame:
 def prior_activity_days(spark: SparkSession, folder: str) -> DataFrame:
     """Recent print key-days paired with each earlier active day of the 21-day lookback."""
     return history.prior_activity_days(load_tables(spark, folder))
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily key activity computed by Spark SQL over views registered under unique names."""
+    from eventfeatures.sources.views import daily_activity_sql
+
+    return daily_activity_sql(spark, load_tables(spark, folder))

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from eventfeatures.functions.money import AMOUNT_SUM, exact_amount
 from eventfeatures.operators.features import active_rows, grain_features, select_features
 from eventfeatures.operators.history import KEY, with_history
 from eventfeatures.operators.prepare import all_events, check_lookback, matchable
 from eventfeatures.plans.merge import accumulate, table_exists
 from eventfeatures.sources.tables import EventTables
-from eventfeatures.streaming.jobs import key_bucket
+from eventfeatures.streaming.jobs import daily_batch, key_bucket
 
 MEASURES = ["n_prints", "n_taps", "n_payments", "amount"]
 ANCHOR_SCHEMA = StructType([StructField("batch_id", LongType()),
@@ -36,13 +35,7 @@ ANCHOR_SCHEMA = StructType([StructField("batch_id", LongType()),
 def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
     src = F.col("source")
     usable = batch.where(matchable(batch))
-    daily = (usable.groupBy(*KEY, "day")
-             .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
-                  F.count(F.when(src == "taps", 1)).alias("n_taps"),
-                  F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                  F.coalesce(F.sum(exact_amount("total")), F.lit(0)).cast(AMOUNT_SUM)
-                  .alias("amount")))
-    accumulate(spark, f"{state}/daily", daily, [*KEY, "day"], MEASURES,
+    accumulate(spark, f"{state}/daily", daily_batch(batch), [*KEY, "day"], MEASURES,
                F.lit(batch_id).cast("long"), "last_batch")
     taps = (usable.where(src == "taps").groupBy(*KEY).agg(F.min("day").alias("first_tap"))
             .withColumn("bucket", key_bucket()))
