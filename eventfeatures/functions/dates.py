@@ -26,10 +26,17 @@ _YEAR_FIRST = r"^\s*[0-9]{4}(-|\s*$)"
 SECONDS_PER_DAY = 86400
 
 
+def lenient_date_expr(text: str) -> str:
+    """Spark SQL for the date named by the SQL expression ``text``, else null."""
+    pattern = _YEAR_FIRST.replace("\\", "\\\\")
+    return f"CASE WHEN ({text}) RLIKE '{pattern}' THEN try_cast(({text}) AS DATE) END"
+
+
 def lenient_date(text: Column | str) -> Column:
-    """Date named by ``text`` under the lenient rules above, else null."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(_YEAR_FIRST), c.try_cast("date"))
+    """Date named by ``text`` (a column or column name) under the lenient rules above, else null."""
+    if isinstance(text, str):
+        return F.expr(lenient_date_expr(f"`{text}`"))
+    return F.when(text.rlike(_YEAR_FIRST), text.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

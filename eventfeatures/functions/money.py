@@ -38,25 +38,38 @@ def round_cents(amount: Column) -> Column:
     return F.round(amount, 2)
 
 
-def factor(*counts: Column) -> Column:
-    """Product of non-negative counts as a wide decimal."""
+def factor_expr(*counts: str) -> str:
+    """Spark SQL for the product of non-negative integral SQL expressions, as a wide decimal."""
     out = None
     for c in counts:
-        d = c.cast(FACTOR)
-        out = d if out is None else (out * d).cast(FACTOR)
+        d = f"CAST(({c}) AS DECIMAL(27, 0))"
+        out = d if out is None else f"CAST({out} * {d} AS DECIMAL(27, 0))"
     return out
 
 
-def round_product(amount: Column, multiplier: Column) -> Column:
+def factor(*counts: str) -> Column:
+    """Product of non-negative counts (SQL expressions or column names) as a wide decimal."""
+    return F.expr(factor_expr(*counts))
+
+
+def round_product_expr(amount: str, multiplier: str) -> str:
+    """Spark SQL for ``round(amount * multiplier, 2)`` half away from zero, without double rounding.
+
+    The sum is split into whole cents and a sub-cent rest; each is multiplied
+    in a decimal type wide enough to be exact, and only the rest is rounded.
+    """
+    s = f"CAST(({amount}) AS DECIMAL(30, 10))"
+    cents = f"CAST(CASE WHEN {s} >= 0 THEN floor({s}, 2) ELSE ceil({s}, 2) END AS DECIMAL(30, 10))"
+    rest = f"CAST({s} - {cents} AS DECIMAL(10, 10))"
+    m = f"CAST(({multiplier}) AS DECIMAL(27, 0))"
+    return (f"CAST(CAST({cents} AS DECIMAL(20, 2)) * {m} + round({rest} * {m}, 2) "
+            f"AS DECIMAL(38, 2))")
+
+
+def round_product(amount: str, multiplier: str) -> Column:
     """``round(amount * multiplier, 2)`` half away from zero, without double rounding.
 
-    ``amount`` is a decimal sum with at most ten decimals; ``multiplier`` an
-    integral decimal from :func:`factor`.
+    Arguments are SQL expressions or column names: ``amount`` a decimal sum
+    with at most ten decimals, ``multiplier`` integral.
     """
-    s = amount.cast(DecimalType(30, 10))
-    cents = F.when(s >= 0, F.floor(s, 2)).otherwise(F.ceil(s, 2)).cast(DecimalType(30, 10))
-    rest = (s - cents).cast(DecimalType(10, 10))
-    m = multiplier.cast(FACTOR)
-    whole = cents.cast(DecimalType(20, 2)) * m
-    part = F.round(rest * m, 2)
-    return (whole + part).cast(DecimalType(38, 2))
+    return F.expr(round_product_expr(amount, multiplier))

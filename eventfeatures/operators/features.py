@@ -30,9 +30,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, LongType
 
-from eventfeatures.functions.money import AMOUNT_SUM, factor, round_cents, round_product
+from eventfeatures.functions.money import AMOUNT_SUM, factor_expr, round_product_expr
 from eventfeatures.operators.history import KEY, daily_rows, with_history
 from eventfeatures.operators.prepare import (SOURCES, all_events, check_lookback, event_frame,
                                              latest_day, recent_window)
@@ -54,12 +54,11 @@ def _events_for_run(tables: EventTables, start: dt.date, anchor: dt.date,
     ever, however old or late.
     """
     lo = start - dt.timedelta(days=lookback_days)
-    ev = all_events(tables, include)
-    day, src = F.col("day"), F.col("source")
-    keep = ((src == "taps")
-            | ((src == "prints") & day.between(F.lit(lo), F.lit(anchor)))
-            | ((src == "payments") & day.between(F.lit(lo), F.lit(anchor - dt.timedelta(days=1)))))
-    return ev.where(keep)
+    last_pay = anchor - dt.timedelta(days=1)
+    keep = (f"source = 'taps'"
+            f" OR (source = 'prints' AND day BETWEEN DATE'{lo}' AND DATE'{anchor}')"
+            f" OR (source = 'payments' AND day BETWEEN DATE'{lo}' AND DATE'{last_pay}')")
+    return all_events(tables, include).where(keep)
 
 
 def feature_frame(tables: EventTables, lookback_days: int = 21, recent_days: int = 8,
@@ -88,29 +87,23 @@ def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()
     ``history`` comes from :func:`~eventfeatures.operators.history.with_history`
     (with ``first_tap``); ``keep`` columns are carried in front.
     """
-    s = F.coalesce(F.col("prior_amount"), F.lit(0).cast(AMOUNT_SUM))
-    fan = factor(F.col("n_prints"), F.greatest(F.col("prior_prints"), F.lit(1)),
-                 F.greatest(F.col("prior_taps"), F.lit(1)))
+    s = "coalesce(prior_amount, CAST(0 AS DECIMAL(38, 10)))"
+    fan = factor_expr("n_prints", "greatest(prior_prints, 1)", "greatest(prior_taps, 1)")
     return (history.where((F.col("n_prints") > 0) & (F.col("day") >= start))
-            .select(*keep, "day", *KEY,
-                    F.col("n_prints").alias("m"),
-                    "prior_prints", "prior_taps", "prior_payments",
-                    F.col("print_days").alias("view_count"),
-                    F.col("tap_days").alias("click_count"),
-                    F.col("payment_days").alias("payment_count"),
-                    "first_tap",
-                    F.coalesce(F.col("first_tap") >= F.col("day"), F.lit(False))
-                    .cast(IntegerType()).alias("clicked_first_tap"),
-                    (F.col("n_taps") > 0).cast(IntegerType()).alias("clicked_same_day"),
-                    s.alias("spend_sum"),
-                    fan.alias("fanout"),
-                    round_product(s, fan).alias("spend_fanout"),
-                    round_cents(s).alias("spend_exact")))
-
-
-def _is_active(view: str, click: str, pay: str, spend: str):
-    return F.greatest(F.col(view).cast(DoubleType()), F.col(click).cast(DoubleType()),
-                      F.col(pay).cast(DoubleType()), F.col(spend).cast(DoubleType())) > 0
+            .selectExpr(*[f"`{k}`" for k in keep], "day", *KEY,
+                        "n_prints AS m", "prior_prints", "prior_taps", "prior_payments",
+                        "print_days AS view_count", "tap_days AS click_count",
+                        "payment_days AS payment_count", "first_tap",
+                        "CAST(coalesce(first_tap >= day, false) AS INT) AS clicked_first_tap",
+                        "CAST(n_taps > 0 AS INT) AS clicked_same_day",
+                        f"{s} AS spend_sum", f"{fan} AS fanout",
+                        f"{round_product_expr(s, fan)} AS spend_fanout",
+                        f"round({s}, 2) AS spend_exact"))
+
+
+def _is_active(view: str, click: str, pay: str, spend: str) -> Column:
+    return F.expr(f"greatest(CAST({view} AS DOUBLE), CAST({click} AS DOUBLE), "
+                  f"CAST({pay} AS DOUBLE), CAST({spend} AS DOUBLE)) > 0")
 
 
 def select_features(frame: DataFrame, label: str = "first_tap", spend: str = "fanout",
@@ -125,14 +118,11 @@ def _select_features(frame: DataFrame, label: str, spend: str,
         raise ValueError(f"label must be one of {LABELS}, got {label!r}")
     if spend not in SPENDS:
         raise ValueError(f"spend must be one of {SPENDS}, got {spend!r}")
-    return frame.select(
-        *keep, "day", *KEY,
-        F.col(f"clicked_{label}").alias("clicked"),
-        F.col("view_count").cast(LongType()),
-        F.col("click_count").cast(LongType()),
-        F.col("payment_count").cast(LongType()),
-        F.col(f"spend_{spend}").cast(DoubleType()).alias("total_spent"),
-    )
+    return frame.selectExpr(
+        *[f"`{k}`" for k in keep], "day", *KEY, f"clicked_{label} AS clicked",
+        "CAST(view_count AS BIGINT) AS view_count", "CAST(click_count AS BIGINT) AS click_count",
+        "CAST(payment_count AS BIGINT) AS payment_count",
+        f"CAST(spend_{spend} AS DOUBLE) AS total_spent")
 
 
 def active_rows(features: DataFrame) -> DataFrame:

@@ -13,16 +13,25 @@ count of daily rows, row counts a sum, and amounts an exact decimal sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeatures.functions.money import AMOUNT_SUM, exact_amount
+from eventfeatures.functions.money import AMOUNT_SUM
 from eventfeatures.operators.prepare import all_events, check_lookback, matchable
 from eventfeatures.sources.tables import EventTables
 
 KEY = ["user_id", "value_prop"]
 
 
+DAILY_AGGREGATES = [
+    "count(CASE WHEN source = 'prints' THEN 1 END) AS n_prints",
+    "count(CASE WHEN source = 'taps' THEN 1 END) AS n_taps",
+    "count(CASE WHEN source = 'payments' THEN 1 END) AS n_payments",
+    "CAST(sum(CASE WHEN source = 'payments' THEN CAST(total AS DECIMAL(28, 10)) END)"
+    " AS DECIMAL(38, 10)) AS amount",
+]
+
+
 def daily_rows(events: DataFrame) -> DataFrame:
     """Collapse matchable event rows to one row per ``(user_id, value_prop, day)``.
 
@@ -30,14 +39,9 @@ def daily_rows(events: DataFrame) -> DataFrame:
     counts, repeats included) and ``amount`` (exact decimal sum of non-null
     payment totals, null when there are none).
     """
-    src = F.col("source")
     return (events.where(matchable(events))
             .groupBy(*KEY, "day")
-            .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
-                 F.count(F.when(src == "taps", 1)).alias("n_taps"),
-                 F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                 F.sum(F.when(src == "payments", exact_amount("total"))).cast(AMOUNT_SUM)
-                 .alias("amount")))
+            .agg(*[F.expr(a) for a in DAILY_AGGREGATES]))
 
 
 def daily_activity(tables: EventTables) -> DataFrame:
@@ -53,21 +57,6 @@ def daily_activity(tables: EventTables) -> DataFrame:
                     .alias("amount"))
 
 
-def key_window(lookback_days: int, extra: tuple[str, ...] = ()):
-    """Trailing frame ``[day - N, day - 1]`` over a key's daily rows, and the whole key.
-
-    ``extra`` columns (for example an as-of date) refine the partitioning.
-    """
-    n = check_lookback(lookback_days)
-    ordered = Window.partitionBy(*extra, *KEY).orderBy(F.unix_date("day"))
-    return ordered.rangeBetween(-n, -1), ordered.rowsBetween(Window.unboundedPreceding,
-                                                              Window.unboundedFollowing)
-
-
-def _days_with(count: str) -> Column:
-    return F.count(F.when(F.col(count) > 0, 1))
-
-
 def with_history(daily: DataFrame, lookback_days: int,
                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Add lookback metrics to daily rows.
@@ -76,22 +65,26 @@ def with_history(daily: DataFrame, lookback_days: int,
     ``prior_taps``, ``prior_payments`` (row counts), ``print_days``,
     ``tap_days``, ``payment_days`` (distinct dates) and ``prior_amount``
     (exact decimal sum, null when no total).  Over the key's whole history:
-    ``first_tap`` (earliest day with a tap).  Both frames share one ordering,
-    so Spark evaluates them in a single window operator after one shuffle
-    on the key.
+    ``first_tap`` (earliest day with a tap).  Both frames share one
+    partitioning and ordering, so Spark evaluates them in a single window
+    operator after one shuffle on the key.  ``extra`` columns (for example an
+    as-of date) refine the partitioning.
     """
-    hist, whole = key_window(lookback_days, extra)
-    zero = F.lit(0).cast("long")
-    return daily.select(
+    n = check_lookback(lookback_days)
+    part = ", ".join([*extra, *KEY])
+    order = f"PARTITION BY {part} ORDER BY unix_date(day)"
+    hist = f"OVER ({order} RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    whole = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return daily.selectExpr(
         "*",
-        F.coalesce(F.sum("n_prints").over(hist), zero).alias("prior_prints"),
-        F.coalesce(F.sum("n_taps").over(hist), zero).alias("prior_taps"),
-        F.coalesce(F.sum("n_payments").over(hist), zero).alias("prior_payments"),
-        _days_with("n_prints").over(hist).alias("print_days"),
-        _days_with("n_taps").over(hist).alias("tap_days"),
-        _days_with("n_payments").over(hist).alias("payment_days"),
-        F.sum("amount").over(hist).cast(AMOUNT_SUM).alias("prior_amount"),
-        F.min(F.when(F.col("n_taps") > 0, F.col("day"))).over(whole).alias("first_tap"),
+        f"coalesce(sum(n_prints) {hist}, 0) AS prior_prints",
+        f"coalesce(sum(n_taps) {hist}, 0) AS prior_taps",
+        f"coalesce(sum(n_payments) {hist}, 0) AS prior_payments",
+        f"count(CASE WHEN n_prints > 0 THEN 1 END) {hist} AS print_days",
+        f"count(CASE WHEN n_taps > 0 THEN 1 END) {hist} AS tap_days",
+        f"count(CASE WHEN n_payments > 0 THEN 1 END) {hist} AS payment_days",
+        f"CAST(sum(amount) {hist} AS DECIMAL(38, 10)) AS prior_amount",
+        f"min(CASE WHEN n_taps > 0 THEN day END) {whole} AS first_tap",
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from eventfeatures.functions.dates import lenient_date
+from eventfeatures.functions.dates import lenient_date_expr
 from eventfeatures.functions.offers import nested_offer, nested_position
 from eventfeatures.sources.tables import EventTables
 
@@ -53,32 +53,26 @@ def flatten_event_data(df: DataFrame, source: str) -> DataFrame:
 def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One input table as an event frame (see the module docstring).
 
-    Columns named in ``keep`` are carried along after the event columns.
+    Columns named in ``keep`` are carried along after the event columns.  The
+    projection is one SQL select list, so building it costs a single call
+    into the JVM however many tables a plan unions.
     """
-    extra = [F.col(k) for k in keep]
+    landed = ("CAST(landed_at AS TIMESTAMP)" if "landed_at" in df.columns
+              else "CAST(NULL AS TIMESTAMP)")
+    extra = [f"`{k}`" for k in keep]
     if source == "payments":
-        return df.select(
-            F.lit(source).alias("source"),
-            F.col("user_id").cast("long").alias("user_id"),
-            F.col("value_prop").cast("string").alias("value_prop"),
-            F.lit(None).cast("long").alias("position"),
-            F.col("pay_date").cast("string").alias("raw_day"),
-            lenient_date(F.col("pay_date").cast("string")).alias("day"),
-            F.col("total").cast("double").alias("total"),
-            _landed_at(df).alias("landed_at"),
-            *extra,
-        )
-    return df.select(
-        F.lit(source).alias("source"),
-        F.col("user_id").cast("long").alias("user_id"),
-        nested_offer().alias("value_prop"),
-        nested_position().cast("long").alias("position"),
-        F.col("day").cast("string").alias("raw_day"),
-        lenient_date(F.col("day").cast("string")).alias("day"),
-        F.lit(None).cast("double").alias("total"),
-        _landed_at(df).alias("landed_at"),
-        *extra,
-    )
+        raw = "CAST(pay_date AS STRING)"
+        return df.selectExpr(
+            "'payments' AS source", "CAST(user_id AS BIGINT) AS user_id",
+            "CAST(value_prop AS STRING) AS value_prop", "CAST(NULL AS BIGINT) AS position",
+            f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
+            "CAST(total AS DOUBLE) AS total", f"{landed} AS landed_at", *extra)
+    raw = "CAST(day AS STRING)"
+    return df.selectExpr(
+        f"'{source}' AS source", "CAST(user_id AS BIGINT) AS user_id",
+        "event_data.value_prop AS value_prop", "CAST(event_data.position AS BIGINT) AS position",
+        f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
+        "CAST(NULL AS DOUBLE) AS total", f"{landed} AS landed_at", *extra)
 
 
 SOURCES = ("prints", "taps", "payments")
@@ -101,10 +95,12 @@ def normalize_dates(tables: EventTables) -> DataFrame:
     return all_events(tables).select("source", "raw_day", "day", "user_id", "value_prop")
 
 
+MATCHABLE = "user_id IS NOT NULL AND value_prop IS NOT NULL AND day IS NOT NULL"
+
+
 def matchable(events: DataFrame) -> Column:
     """Rows that can join a key: user, offer and date all present."""
-    return (F.col("user_id").isNotNull() & F.col("value_prop").isNotNull()
-            & F.col("day").isNotNull())
+    return F.expr(MATCHABLE)
 
 
 def latest_day(prints: DataFrame) -> dt.date:

@@ -8,10 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventfeatures.functions.dates import lenient_date, run_date, utc_date
-from eventfeatures.functions.money import AMOUNT_SUM, factor, round_product
+from eventfeatures.functions.money import factor_expr, round_product
 
 DATE_CASES = [
     ("2024-06-01", dt.date(2024, 6, 1)),
@@ -81,8 +80,8 @@ counts = st.integers(min_value=0, max_value=5000)
 def test_round_product_matches_exact_decimal(spark, rows):
     df = spark.createDataFrame([(a, m, v, c) for a, m, v, c in rows],
                                "s decimal(38,10), m long, v long, c long")
-    f = factor(F.col("m"), F.greatest(F.col("v"), F.lit(1)), F.greatest(F.col("c"), F.lit(1)))
-    got = [r[0] for r in df.select(round_product(F.col("s").cast(AMOUNT_SUM), f)).collect()]
+    f = factor_expr("m", "greatest(v, 1)", "greatest(c, 1)")
+    got = [r[0] for r in df.select(round_product("CAST(s AS DECIMAL(38, 10))", f)).collect()]
     want = [_py_round(a * m * max(v, 1) * max(c, 1)) for a, m, v, c in rows]
     assert got == want
 
@@ -90,5 +89,5 @@ def test_round_product_matches_exact_decimal(spark, rows):
 def test_half_cents_round_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("1.005"),), (Decimal("-1.005"),), (Decimal("0.0049999999"),)],
                                "s decimal(38,10)")
-    got = [r[0] for r in df.select(round_product(F.col("s"), F.lit(1))).collect()]
+    got = [r[0] for r in df.select(round_product("s", "1")).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("0.00")]
