@@ -124,7 +124,10 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
               .withColumn("as_of", F.explode(F.sequence(first_use, F.col("last_run"))))
               .join(run_table, "as_of")
               .where(F.col("day").between(F.col("lo"), F.col("anchor"))))
-    per_run = (fanned.groupBy("as_of", *KEY, "day")
+    # Rows are already daily aggregates, so hashing them once by run and key
+    # serves both the per-day sum and the window (one shuffle instead of two);
+    # a key's rows per run are bounded by the window length.
+    per_run = (fanned.repartition("as_of", *KEY).groupBy("as_of", *KEY, "day")
                .agg(F.sum("n_prints").alias("n_prints"), F.sum("n_taps").alias("n_taps"),
                     F.sum("n_payments").alias("n_payments"),
                     F.sum("amount").cast(AMOUNT_SUM).alias("amount")))

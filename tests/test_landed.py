@@ -163,3 +163,17 @@ def test_missing_source_path_fails(spark, tmp_path):
 def test_csv_separator_regex_respects_quotes():
     parts = re.split(landed._CSV_SEPARATOR, 'a,"b, c",d')
     assert parts == ["a", '"b, c"', "d"]
+
+
+def test_line_numbers_survive_split_files(spark, tmp_path):
+    path = tmp_path / "big.json"
+    lines = [f'{{"day":"2024-06-01","user_id":{i},"pad":"{"x" * (i % 37)}"}}' for i in range(3000)]
+    path.write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = landed.read_text_lines(spark, str(path))
+        rows = sorted((r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == [(i + 1, line) for i, line in enumerate(lines)]
