@@ -1,8 +1,8 @@
 -- Per recent print day and key: the raw ingredients of the feature table,
 -- stated directly from their definitions with correlated aggregates over the
--- raw rows (no daily pre-aggregation).  {lookback} is the lookback in days,
--- {recent} the days in the output period and {select} the final statement
--- over the CTE f.  Views: prints, taps, payments.
+-- raw rows (no daily pre-aggregation).  The lookback in days, the days of the
+-- output period and the final statement over the CTE f are parameters.
+-- Views: prints, taps, payments.
 WITH
 p AS (
     SELECT user_id, event_data.value_prop AS value_prop, {date_day} AS day FROM prints

@@ -143,3 +143,38 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
             .join(first_taps, ["as_of", *KEY], "left"))
     frame = grain_features(rows, F.col("start"), keep=("as_of",))
     return active_rows(select_features(frame, keep=("as_of",)))
+
+
+def _visible_views(as_of: dt.date, run_hour_utc: int = 6) -> str:
+    cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(run_hour_utc))
+    bound = f"TIMESTAMPTZ '{cutoff.isoformat(sep=' ')}+00'"
+    return ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE landed_at < {bound})"
+                     for t in ("prints", "taps", "payments"))
+
+
+def features_as_of_sql(as_of: dt.date | str, lookback_days: int = 21,
+                       recent_days: int = 8, run_hour_utc: int = 6) -> str:
+    """The as-of feature table in plain SQL (DuckDB dialect) over views of the three tables."""
+    from eventfeatures.operators.features import impression_features_sql
+
+    sql = impression_features_sql(lookback_days, recent_days)
+    head, _, body = sql.partition("\nWITH\n")
+    return f"{head}\nWITH {_visible_views(as_date(as_of), run_hour_utc)},\n{body}"
+
+
+def backfill_sql(first: dt.date | str, last: dt.date | str, lookback_days: int = 21,
+                 recent_days: int = 8) -> str:
+    """Every daily run's feature rows with ``as_of``, in plain SQL: one statement per run."""
+    parts = [f"SELECT DATE '{d}' AS as_of, * FROM "
+             f"({features_as_of_sql(d, lookback_days, recent_days)})"
+             for d in _date_range(as_date(first), as_date(last))]
+    return "\nUNION ALL\n".join(parts)
+
+
+def latest_run_sql(first: dt.date | str, last: dt.date | str) -> str:
+    """Each key's row from the latest run that produced it, with that run as ``last_as_of``."""
+    return ("SELECT day, user_id, value_prop, clicked, view_count, click_count, payment_count, "
+            "total_spent, as_of AS last_as_of FROM (" + backfill_sql(first, last) + ") "
+            "QUALIFY row_number() OVER (PARTITION BY day, user_id, value_prop "
+            "ORDER BY as_of DESC) = 1")
+

@@ -108,3 +108,10 @@ def read_activity_table(spark: SparkSession, table_path: str) -> DataFrame:
     return t.select(*KEY, "day", "n_prints", "n_taps", "n_payments",
                     F.col("amount").cast("double").alias("amount"),
                     F.col("last_landed").cast("date").alias("last_landed"))
+
+
+def upserted_activity_sql() -> str:
+    """The folded activity table in plain SQL: daily activity of landed rows, latest landing date."""
+    from eventfeatures.sqltext import statement
+
+    return statement("eventfeatures.plans", "daily_activity_upsert")
