@@ -13,6 +13,8 @@ count of daily rows, row counts a sum, and amounts an exact decimal sum.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,7 +122,8 @@ def prior_activity_days(tables: EventTables, lookback_days: int = 21, recent_day
     if anchor is None:
         anchor = latest_day(event_frame(tables.prints, "prints"))
     start, _ = recent_window(anchor, recent_days)
-    daily = daily_rows(all_events(tables))
+    lo = start - dt.timedelta(days=n)
+    daily = daily_rows(all_events(tables).where(F.col("day").between(F.lit(lo), F.lit(anchor))))
     recent = (daily.where((F.col("n_prints") > 0) & F.col("day").between(F.lit(start),
                                                                           F.lit(anchor)))
               .select(*KEY, "day"))
