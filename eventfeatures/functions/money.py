@@ -5,7 +5,7 @@ job rounds half away from zero to cents, where a drift of one ulp flips a
 half-cent.  Amounts are therefore converted once to a fixed-point decimal,
 summed exactly, and turned back into doubles only for output.
 
-The reference spend feature multiplies a sum by an integer fan-out factor
+The fan-out spend feature multiplies a sum by an integer fan-out factor
 that can be large.  Spark lowers the scale of a decimal product when the
 operand precisions are large, which would round twice.  ``round_product``
 avoids that by splitting the sum into whole cents and a sub-cent remainder,

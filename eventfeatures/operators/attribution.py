@@ -72,7 +72,7 @@ def join_first_tap(tables: EventTables, anchor: dt.date | None = None,
 
 def click_label(tables: EventTables, anchor: dt.date | None = None,
                 recent_days: int = 8) -> DataFrame:
-    """Reference label per recent print row: 1 iff the key's earliest tap is on or after its day."""
+    """First-tap label per recent print row: 1 iff the key's earliest tap is on or after its day."""
     j = join_first_tap(tables, anchor, recent_days)
     return j.select("day", *KEY, "position",
                     F.col("click_day").isNotNull().cast(IntegerType()).alias("clicked"))
@@ -94,7 +94,7 @@ def click_label_same_day(tables: EventTables, anchor: dt.date | None = None,
 
 def impression_grain(tables: EventTables, anchor: dt.date | None = None,
                      recent_days: int = 8) -> DataFrame:
-    """Recent prints collapsed to one row per day, key and reference label, with row counts.
+    """Recent prints collapsed to one row per day, key and first-tap label, with row counts.
 
     Prints are aggregated before the label join, so the join sees one row
     per key and day.  Null users or offers form their own groups (label 0).

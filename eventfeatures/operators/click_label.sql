@@ -1,4 +1,4 @@
--- Reference label for each recent print row.
+-- First-tap label for each recent print row.
 WITH p AS (
     SELECT {date_day} AS day, user_id, event_data.value_prop AS value_prop,
         event_data.position AS position

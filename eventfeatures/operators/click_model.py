@@ -3,7 +3,7 @@
 Training rows are every day on which a key had prints, with the trailing
 features of the days before it (distinct days with prints, taps and
 payments, earlier print and tap rows and the true amount spent) and the
-same-day tap as label.  The reference first-tap label is not used: it is 1
+same-day tap as label.  The first-tap label is not used: it is 1
 only when no earlier tap exists, so it leaks into the click feature.
 
 Rows of the last ``holdout_days`` days up to the anchor are held out; the

@@ -6,8 +6,8 @@ label and what that user did with the same offer over the preceding
 ``lookback_days`` days: distinct days with prints, taps and payments, and
 the amount spent.
 
-By default the values follow the reference job exactly, including two
-effects its column names do not suggest:
+By default the values follow the standard definitions, including two
+effects the column names do not suggest:
 
 * ``clicked`` is 1 exactly when the key's *earliest tap ever* is on or after
   the print's day, so an old tap hides a same-day tap and a far-future tap
@@ -21,7 +21,7 @@ effects its column names do not suggest:
 
 Plan: one union of the three inputs aggregated to daily key rows, one
 trailing range window over them, no joins.  The only value brought back to
-the driver is the anchor date.
+the Spark driver is the anchor date.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _events_for_run(tables: EventTables, start: dt.date, anchor: dt.date,
     """Event rows that can influence the output period, with literal date bounds.
 
     Prints and payments older than the first lookback day play no part.
-    Taps are kept whole: the reference label needs each key's earliest tap
+    Taps are kept whole: the first-tap label needs each key's earliest tap
     ever, however old or late.
     """
     lo = start - dt.timedelta(days=lookback_days)
@@ -145,7 +145,7 @@ def impression_features(tables: EventTables, lookback_days: int = 21, recent_day
 
 def features_with_activity(tables: EventTables, lookback_days: int = 21,
                            recent_days: int = 8) -> DataFrame:
-    """Unfiltered reference feature rows with the ``active`` flag the row filter uses."""
+    """Unfiltered standard feature rows with the ``active`` flag the row filter uses."""
     frame, _ = feature_frame(tables, lookback_days, recent_days)
     f = _select_features(frame, "first_tap", "fanout")
     return f.select("day", *KEY, "clicked",
@@ -195,7 +195,7 @@ def feature_summary(features: DataFrame, anchor: dt.date) -> DataFrame:
 
 def fanout_inflation(tables: EventTables, lookback_days: int = 21,
                      recent_days: int = 8) -> DataFrame:
-    """Reference spend next to true spend per feature row, with the fan-out factor."""
+    """Fan-out spend next to true spend per feature row, with the fan-out factor."""
     frame, _ = feature_frame(tables, lookback_days, recent_days)
     f = frame.where(_is_active("view_count", "click_count", "payment_count", "spend_fanout"))
     return f.select(
@@ -261,14 +261,14 @@ def trailing_column_sql(column: str) -> str:
 
 
 def active_rows_sql() -> str:
-    """Unfiltered reference feature rows with the activity flag, in plain SQL."""
+    """Unfiltered standard feature rows with the activity flag, in plain SQL."""
     return feature_grain_sql(
         f"SELECT day, user_id, value_prop, {_SQL_CLICKED['first_tap']} AS clicked, "
         f"{_SQL_ACTIVE.format(spend=_SQL_SPEND['fanout'])} AS active FROM f")
 
 
 def fanout_inflation_sql() -> str:
-    """Reference against true spend per feature row, in plain SQL."""
+    """Fan-out against true spend per feature row, in plain SQL."""
     return feature_grain_sql(
         f"SELECT day, user_id, value_prop, {_SQL_SPEND['fanout']} AS spent_reported, "
         f"{_SQL_SPEND['exact']} AS spent_true, "

@@ -1,6 +1,6 @@
 """Per-key daily activity and trailing lookback metrics.
 
-The reference computes its history features with three left range joins
+Stated directly, the history features are three left range joins
 from each recent print to earlier prints, taps and payments of the same key,
 then counts distinct days and sums amounts over the joined rows.  That join
 chain grows with the product of the three row counts per key, which is

@@ -1,4 +1,4 @@
--- Recent prints per day, key and reference label, with row counts.
+-- Recent prints per day, key and first-tap label, with row counts.
 WITH p AS (
     SELECT {date_day} AS day, user_id, event_data.value_prop AS value_prop FROM prints
 ),

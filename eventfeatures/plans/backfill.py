@@ -45,7 +45,7 @@ def visible_tables(tables: EventTables, as_of: dt.date | str, run_hour_utc: int
 
 def features_as_of(tables: EventTables, as_of: dt.date | str, lookback_days: int = 21,
                    recent_days: int = 8, run_hour_utc: int = 6) -> DataFrame:
-    """The reference feature table as the run for ``as_of`` computed it.
+    """The standard feature table as the run for ``as_of`` computed it.
 
     Fails like the daily run when no visible print has a valid date.
     """
@@ -62,7 +62,7 @@ def _date_range(first: dt.date, last: dt.date) -> list[dt.date]:
 def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date | str,
                       lookback_days: int = 21, recent_days: int = 8,
                       run_hour_utc: int = 6) -> DataFrame:
-    """Reference feature rows of every daily run from ``first`` to ``last``, with ``as_of``.
+    """Standard feature rows of every daily run from ``first`` to ``last``, with ``as_of``.
 
     A run whose visible prints hold no valid date contributes no rows.
     """

@@ -27,7 +27,7 @@ from eventfeatures.sources.tables import load_tables
 
 
 def impression_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled 21-day feature table with the reference label and fan-out spend."""
+    """Labelled 21-day feature table with the first-tap label and fan-out spend."""
     return features.impression_features(load_tables(spark, folder))
 
 
@@ -38,7 +38,7 @@ def impression_features_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impression_features_7d(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference feature table with a 7-day lookback."""
+    """Standard feature table with a 7-day lookback."""
     return features.impression_features(load_tables(spark, folder), lookback_days=7)
 
 
@@ -71,7 +71,7 @@ def trailing_payment_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference spend: lookback sum times the join fan-out, per recent print day and key."""
+    """Fan-out spend: lookback sum times the join fan-out, per recent print day and key."""
     return features.trailing_columns(load_tables(spark, folder), ["total_spent"])
 
 
@@ -87,7 +87,7 @@ def active_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference feature table, newest day first."""
+    """The standard feature table, newest day first."""
     return features.newest_first(features.impression_features(load_tables(spark, folder)))
 
 
@@ -99,7 +99,7 @@ def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fanout_inflation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference spend against true spend per feature row."""
+    """Fan-out spend against true spend per feature row."""
     return features.fanout_inflation(load_tables(spark, folder))
 
 
@@ -136,7 +136,7 @@ def join_first_tap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference click label per recent print row."""
+    """First-tap click label per recent print row."""
     return attribution.click_label(load_tables(spark, folder))
 
 
@@ -280,7 +280,7 @@ AS_OF = dt.date(2024, 8, 20)
 
 
 def impression_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference feature table as the daily run for 2024-08-20 computed it."""
+    """Standard feature table as the daily run for 2024-08-20 computed it."""
     return backfill.features_as_of(load_tables(spark, folder), AS_OF)
 
 

@@ -1,4 +1,4 @@
-"""The reference feature table kept current as prints, taps and payments stream in.
+"""The standard feature table kept current as prints, taps and payments stream in.
 
 Raw rows are read once.  Each micro-batch folds its rows into three small
 persistent tables - daily key activity (partitioned by day), each key's
@@ -57,7 +57,7 @@ def current_anchor(spark: SparkSession, state: str) -> dt.date | None:
 
 def features_from_state(spark: SparkSession, state: str, lookback_days: int = 21,
                         recent_days: int = 8) -> DataFrame | None:
-    """Reference feature rows computed from the folded state tables (None before any print)."""
+    """Standard feature rows computed from the folded state tables (None before any print)."""
     n = check_lookback(lookback_days)
     anchor = current_anchor(spark, state)
     if anchor is None:

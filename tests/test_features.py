@@ -79,7 +79,7 @@ def _expected(rows):
     return sorted(rows, key=lambda r: tuple(str(x) for x in r))
 
 
-def test_reference_rules(spark):
+def test_standard_rules(spark):
     t = tables(spark, EDGE_PRINTS, EDGE_TAPS, EDGE_PAYS)
     got = rows_of(features.impression_features(t), COLS)
     A = "A"
