@@ -16,10 +16,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from eventfeatures.functions.dates import lenient_date_expr
-from eventfeatures.functions.offers import nested_offer, nested_position
 from eventfeatures.sources.tables import EventTables
 
 NO_VALID_DATES = "No valid dates found in the prints data."
@@ -28,26 +26,15 @@ EVENT_COLUMNS = ["source", "user_id", "value_prop", "position", "raw_day", "day"
                  "landed_at"]
 
 
-def _landed_at(df: DataFrame) -> Column:
-    if "landed_at" in df.columns:
-        return F.col("landed_at").cast(TimestampType())
-    return F.lit(None).cast(TimestampType())
-
-
 def flatten_event_data(df: DataFrame, source: str) -> DataFrame:
     """Prints or taps with the offer and slot lifted out of ``event_data``.
 
     Columns: ``source, day, user_id, value_prop, position, landed_at``; text is
     copied unchanged and both members are null when the payload is null.
     """
-    return df.select(
-        F.lit(source).alias("source"),
-        F.col("day").cast("string").alias("day"),
-        F.col("user_id").cast("long").alias("user_id"),
-        nested_offer().alias("value_prop"),
-        nested_position().cast("long").alias("position"),
-        _landed_at(df).alias("landed_at"),
-    )
+    return event_frame(df, source).select(
+        "source", F.col("raw_day").alias("day"), "user_id", "value_prop", "position",
+        "landed_at")
 
 
 def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -68,9 +55,13 @@ def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataF
             f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
             "CAST(total AS DOUBLE) AS total", f"{landed} AS landed_at", *extra)
     raw = "CAST(day AS STRING)"
+    # A payload without a slot (older layouts carry only the offer) gives a null position.
+    payload = df.schema["event_data"].dataType if "event_data" in df.columns else None
+    has_position = hasattr(payload, "fieldNames") and "position" in payload.fieldNames()
+    position = "CAST(event_data.position AS BIGINT)" if has_position else "CAST(NULL AS BIGINT)"
     return df.selectExpr(
         f"'{source}' AS source", "CAST(user_id AS BIGINT) AS user_id",
-        "event_data.value_prop AS value_prop", "CAST(event_data.position AS BIGINT) AS position",
+        "event_data.value_prop AS value_prop", f"{position} AS position",
         f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
         "CAST(NULL AS DOUBLE) AS total", f"{landed} AS landed_at", *extra)
 

@@ -154,3 +154,19 @@ def test_trailing_spend_keeps_zero_rows(spark):
     t = tables(spark, EDGE_PRINTS, EDGE_TAPS, EDGE_PAYS)
     got = dict(rows_of(features.trailing_columns(t, ["total_spent"]), ["user_id", "total_spent"]))
     assert got[7] == 0.0 and got[12] == 0.0 and got[1] == 60.0
+
+
+def test_accepts_integer_ids_and_a_payload_without_slot(spark):
+    prints = spark.createDataFrame(
+        [(1, "2024-08-25", ("A",)), (1, "2024-08-26", ("A",)), (2, "2024-08-26", ("B",))],
+        "user_id int, day string, event_data struct<value_prop: string>")
+    taps = spark.createDataFrame([(1, "2024-08-25", ("A",)), (2, "2024-08-26", ("B",))],
+                                 "user_id int, day string, event_data struct<value_prop: string>")
+    pays = spark.createDataFrame([(1, "2024-08-24", "A", 100.0), (2, "2024-08-25", "B", 150.0)],
+                                 "user_id int, pay_date string, value_prop string, total double")
+    got = rows_of(features.impression_features(EventTables(prints, taps, pays)), COLS)
+    assert got == sorted([
+        (d("2024-08-26"), 1, "A", 0, 1, 1, 1, 100.0),
+        (d("2024-08-26"), 2, "B", 1, 0, 0, 1, 150.0),
+        (d("2024-08-25"), 1, "A", 1, 0, 0, 1, 100.0),
+    ], key=lambda r: tuple(str(x) for x in r))
