@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from eventfeatures.functions.money import AMOUNT_SUM, factor_expr, round_product_expr
-from eventfeatures.operators.history import KEY, daily_rows, with_history
+from eventfeatures.operators.history import DAILY_AGGREGATES, KEY, with_history
 from eventfeatures.operators.prepare import (SOURCES, all_events, check_lookback, event_frame,
-                                             latest_day, recent_window)
+                                             latest_day, matchable, recent_window)
 from eventfeatures.sources.tables import EventTables
 
 FEATURE_COLUMNS = ["day", "user_id", "value_prop", "clicked", "view_count", "click_count",
@@ -61,6 +61,22 @@ def _events_for_run(tables: EventTables, start: dt.date, anchor: dt.date,
     return all_events(tables, include).where(keep)
 
 
+def _daily_with_tap_history(events: DataFrame, lo: dt.date, anchor: dt.date) -> DataFrame:
+    """Daily key rows of ``[lo, anchor]`` plus one row per key for all other taps.
+
+    Taps outside the lookback span only matter through the key's earliest
+    tap, so they collapse into a single row with a null day that carries
+    ``tap_min``; range frames never reach a null day, and the window operator
+    sees at most one extra row per key however long the tap history is.
+    """
+    in_span = f"day BETWEEN DATE'{lo}' AND DATE'{anchor}'"
+    return (events.where(matchable(events))
+            .selectExpr("source", *KEY, f"CASE WHEN {in_span} THEN day END AS day", "total",
+                        "CASE WHEN source = 'taps' THEN day END AS tap_day")
+            .groupBy(*KEY, "day")
+            .agg(*[F.expr(a) for a in DAILY_AGGREGATES], F.min("tap_day").alias("tap_min")))
+
+
 def feature_frame(tables: EventTables, lookback_days: int = 21, recent_days: int = 8,
                   anchor: dt.date | None = None,
                   include: tuple[str, ...] = SOURCES) -> tuple[DataFrame, dt.date]:
@@ -77,7 +93,9 @@ def feature_frame(tables: EventTables, lookback_days: int = 21, recent_days: int
     if anchor is None:
         anchor = latest_day(event_frame(tables.prints, "prints"))
     start, _ = recent_window(anchor, recent_days)
-    h = with_history(daily_rows(_events_for_run(tables, start, anchor, n, include)), n)
+    h = with_history(_daily_with_tap_history(
+        _events_for_run(tables, start, anchor, n, include), start - dt.timedelta(days=n),
+        anchor), n)
     return grain_features(h, F.lit(start)), anchor
 
 

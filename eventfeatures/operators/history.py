@@ -67,7 +67,8 @@ def with_history(daily: DataFrame, lookback_days: int,
     ``prior_taps``, ``prior_payments`` (row counts), ``print_days``,
     ``tap_days``, ``payment_days`` (distinct dates) and ``prior_amount``
     (exact decimal sum, null when no total).  Over the key's whole history:
-    ``first_tap`` (earliest day with a tap).  Both frames share one
+    ``first_tap`` (earliest day with a tap, or the least ``tap_min`` when
+    the rows carry one).  Both frames share one
     partitioning and ordering, so Spark evaluates them in a single window
     operator after one shuffle on the key.  ``extra`` columns (for example an
     as-of date) refine the partitioning.
@@ -86,7 +87,8 @@ def with_history(daily: DataFrame, lookback_days: int,
         f"count(CASE WHEN n_taps > 0 THEN 1 END) {hist} AS tap_days",
         f"count(CASE WHEN n_payments > 0 THEN 1 END) {hist} AS payment_days",
         f"CAST(sum(amount) {hist} AS DECIMAL(38, 10)) AS prior_amount",
-        f"min(CASE WHEN n_taps > 0 THEN day END) {whole} AS first_tap",
+        (f"min(tap_min) {whole} AS first_tap" if "tap_min" in daily.columns
+         else f"min(CASE WHEN n_taps > 0 THEN day END) {whole} AS first_tap"),
     )
 
 
