@@ -29,7 +29,7 @@ def test_users_per_offer_day_within_tolerance(spark, sf01):
 def test_quantiles_rank_error_within_one_percent(spark, sf01):
     t = load_tables(spark, sf01)
     got = approx.spend_quantiles_by_offer(t).collect()
-    pay = event_frame(t.payments, "payments").where("value_prop is not null and total is not null")
+    pay = t.payments.where("value_prop is not null and total is not null")
     values = {}
     for r in pay.select("value_prop", "total").collect():
         values.setdefault(r[0], []).append(r[1])
