@@ -13,6 +13,8 @@ batch id, so a batch replayed after a restart counts once.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,4 +94,5 @@ def start_impression_features(streams: EventTables, state: str, output: str, che
             features.write.mode("overwrite").parquet(output)
 
     return (events.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .queryName("impression_features").trigger(**trigger).foreachBatch(step).start())
+            .queryName(f"impression_features_{uuid.uuid4().hex[:8]}").trigger(**trigger)
+            .foreachBatch(step).start())
