@@ -178,3 +178,48 @@ def latest_run_sql(first: dt.date | str, last: dt.date | str) -> str:
             "QUALIFY row_number() OVER (PARTITION BY day, user_id, value_prop "
             "ORDER BY as_of DESC) = 1")
 
+
+
+def revision_report(backfill: DataFrame) -> DataFrame:
+    """How each output day's features change from one daily run to the next.
+
+    ``backfill`` holds rows of :func:`backfill_features`.  One row per run and
+    output day: feature rows, clicked rows, summed day counts and spend, and
+    the change of each against the previous run that also reported that day
+    (null for the first).  Late rows and a moving anchor show up here as
+    revisions of days already published.
+    """
+    from pyspark.sql import Window
+
+    per_day = backfill.groupBy("as_of", "day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("clicked").cast("long").alias("clicked_rows"),
+        F.sum("view_count").alias("view_days"),
+        F.sum("click_count").alias("click_days"),
+        F.sum("payment_count").alias("payment_days"),
+        F.sum(F.col("total_spent").cast(AMOUNT_SUM)).cast("double").alias("spend"))
+    previous = Window.partitionBy("day").orderBy("as_of")
+    out = per_day
+    for c in ("rows", "clicked_rows", "view_days", "click_days", "payment_days"):
+        out = out.withColumn(f"{c}_change", F.col(c) - F.lag(c).over(previous))
+    spend_change = (F.col("spend").cast(AMOUNT_SUM)
+                    - F.lag(F.col("spend").cast(AMOUNT_SUM)).over(previous)).cast("double")
+    return out.withColumn("spend_change", spend_change)
+
+
+def revision_report_sql(first: dt.date | str, last: dt.date | str) -> str:
+    """The revision report in plain SQL over the backfill statement."""
+    cols = ("rows", "clicked_rows", "view_days", "click_days", "payment_days")
+    changes = ", ".join(f"{c} - lag({c}) OVER (PARTITION BY day ORDER BY as_of) AS {c}_change"
+                        for c in cols)
+    return (
+        "WITH b AS (" + backfill_sql(first, last) + "), d AS ("
+        "SELECT as_of, day, CAST(count(*) AS BIGINT) AS rows, "
+        "CAST(sum(clicked) AS BIGINT) AS clicked_rows, CAST(sum(view_count) AS BIGINT) AS view_days, "
+        "CAST(sum(click_count) AS BIGINT) AS click_days, "
+        "CAST(sum(payment_count) AS BIGINT) AS payment_days, "
+        "sum(CAST(total_spent AS DECIMAL(38, 2))) AS spend FROM b GROUP BY as_of, day) "
+        f"SELECT as_of, day, rows, clicked_rows, view_days, click_days, payment_days, "
+        f"CAST(spend AS DOUBLE) AS spend, {changes}, "
+        "CAST(spend - lag(spend) OVER (PARTITION BY day ORDER BY as_of) AS DOUBLE) AS spend_change "
+        "FROM d")

@@ -326,3 +326,10 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
     from eventfeatures.sources.views import daily_activity_sql
 
     return daily_activity_sql(spark, load_tables(spark, folder))
+
+
+def feature_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per August daily run and output day, feature totals and their change since the previous run."""
+    tables = load_tables(spark, folder)
+    return backfill.revision_report(
+        backfill.backfill_features(tables, AUGUST_FIRST, AUGUST_LAST))
