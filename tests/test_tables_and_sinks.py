@@ -181,3 +181,15 @@ def test_upsert_features_keeps_latest_run(spark, tmp_path):
         assert r["last_as_of"] == latest[k]["as_of"]
         assert r["total_spent"] == latest[k]["total_spent"]
     assert os.path.isdir(str(tmp_path / "ft"))
+
+
+def test_register_views_leaves_existing_views_alone(spark):
+    from eventfeatures.sources.views import register_views
+
+    spark.range(1).createOrReplaceTempView("prints")
+    names = register_views(small_tables(spark))
+    assert set(names) == {"prints", "taps", "payments"}
+    assert "prints" not in names.values()
+    assert spark.table("prints").columns == ["id"]
+    assert spark.table(names["prints"]).columns[:3] == ["source", "user_id", "value_prop"]
+    spark.catalog.dropTempView("prints")
