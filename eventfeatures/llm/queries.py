@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventfeatures.llm import exact_dedup, token_files, url_filter, warc
+from eventfeatures.llm import exact_dedup, near_duplicates, phrase_index, quality, token_files, url_filter, warc
 from eventfeatures.llm.files import new_folder, stored
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,3 +45,27 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
                      f"{out}/list")
     return warc.read_archives(written, f"{out}/archives").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; 1 is predicted from a score of 0.7."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, _table(spark, folder, "labels"))
+    return quality.scored(docs, model).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of the benchmark, and how much of them those cover."""
+    found = phrase_index.find_items(_table(spark, folder, "documents"),
+                                    _table(spark, folder, "benchmark"), window=10, slop=2)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 per cent or more."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=3, percent=90)

@@ -73,12 +73,12 @@ def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) \
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) \
-        -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and for each text the index of its first word
-    (one more entry than texts).  Words are maximal runs of non-separator bytes."""
+        -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word in order, and for each text the index of its first
+    word (one more entry than texts).  Words are maximal runs of non-separator bytes."""
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = np.empty(n + 1, bool)
     inside[:n] = ~separators[data]
     inside[n] = False
@@ -93,7 +93,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) \
     total = np.empty(n + 1, np.uint64)
     total[0] = 0
     np.cumsum(LETTERS[data] * up[:n], out=total[1:])
-    return (mix((total[ends + 1] - total[starts]) * down[starts]),
+    return (mix((total[ends + 1] - total[starts]) * down[starts]), starts,
             np.searchsorted(starts, offsets))
 
 
