@@ -139,14 +139,26 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> QualityM
     return fit([t or "" for t in rows["text"].to_pylist()], rows["quality"].to_pylist())
 
 
-def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` for each row of ``docs(doc_id, text)``; null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _per_slice(model: QualityModel, spark, make):
+    shared = spark.sparkContext.broadcast(model)
 
     def score(batches):
         for rows, data, offsets in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(shared.value.score(data, offsets))], ["doc_id", "score"])
+            yield make(rows, shared.value.score(data, offsets))
+    return score
+
+
+def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, score`` for each row of ``docs(doc_id, text)``; null texts count as empty."""
+    def make(rows, score):
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+        _per_slice(model, docs.sparkSession, make), f"doc_id {kind}, score double")
+
+
+def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that score 0.7 or more, with all their columns."""
+    return docs.mapInArrow(_per_slice(model, docs.sparkSession, lambda rows, score: rows.filter(
+        pa.array(score >= GOOD))), docs.schema)

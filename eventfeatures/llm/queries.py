@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeatures.llm import exact_dedup, near_duplicates, phrase_index, quality, token_files, url_filter, warc
+from eventfeatures.llm import exact_dedup, near_duplicates, packing, page_text, phrase_index, pseudonyms, quality, token_files, url_filter, warc
 from eventfeatures.llm.files import new_folder, stored
 
 TOKENIZER = "byte_bpe_50k.json"
+PSEUDONYM_KEY = "replace-me"
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -19,11 +20,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenise all documents into flat files and list what the files hold."""
     out = new_folder(spark, "tokens")
-    shards = token_files.write_tokens(_table(spark, folder, "documents"), out,
-                                      os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    shards = token_files.write_tokens(_table(spark, folder, "documents"), out, _tokenizer())
     return token_files.read_documents(shards, out)
 
 
@@ -69,3 +73,20 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 per cent or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(_table(spark, folder, "pages"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences of 1,024, 2,048 or 4,096 tokens."""
+    return packing.pack(packing.token_lengths(_table(spark, folder, "documents"), _tokenizer()))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms.  The key is read from the
+    setting ``eventfeatures.pseudonymKey``."""
+    key = spark.conf.get("eventfeatures.pseudonymKey", PSEUDONYM_KEY)
+    return pseudonyms.pseudonymised(_table(spark, folder, "documents").select("doc_id", "text"), key)
