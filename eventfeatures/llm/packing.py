@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeatures.llm.token_files import WordTokenizer
+from eventfeatures.llm.token_files import word_tokenizer
 from eventfeatures.llm.words import text_slices
 
 CAPACITIES = (1_024, 2_048, 4_096)
@@ -26,9 +26,10 @@ def token_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, length`` for each row of ``docs(doc_id, text)``: tokens with an end mark; null
     texts count as empty."""
     def count(batches):
-        tokens = WordTokenizer(tokenizer_path, width=2)
-        for rows, _, _ in text_slices(batches):
-            found = tokens.encode([t or "" for t in rows.column("text").to_pylist()])
+        tokens = word_tokenizer(tokenizer_path, 2)
+        for rows, data, offsets in text_slices(batches):
+            texts = [t or "" for t in rows.column("text").to_pylist()]
+            found = tokens.encode(texts, data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(t) // 2 + 1 for t in found])], ["doc_id", "length"])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -23,12 +24,17 @@ from pyspark.sql import functions as F
 from eventfeatures.llm.files import read_file, write_file
 from eventfeatures.llm.words import text_slices
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 NULL_ID = -2**63
 SHARDS = "shard int, base long, n_docs long, n_tokens long, width int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)])
+MARKS = np.isin(np.arange(256), [ord("."), ord(",")])
+PLAIN = np.array([chr(c).isalnum() for c in range(128)] + [False] * 128)
+
+
 class WordTokenizer:
     """Byte-level BPE of whole texts through a cache of encoded words.
 
@@ -46,38 +52,57 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype(f"<u{width}")
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[n for token, n in vocabulary.items() if token[0] == "\u0120"]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [np.array(e.ids, self.dtype) for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words, many in one text: a call for each would cost far more."""
+        """Encode new words.  Those with a space in front go many in one text, which costs far
+        less than a call for each; ids that stand for a space and more show where each begins."""
         plain = [w for w in words if w[:1] == " " and not w[-1].isspace()]
         for at in range(0, len(plain), 5_000):
             part = plain[at:at + 5_000]
-            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype).tobytes()
-            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
-            cuts = np.searchsorted(starts, np.cumsum([0, *map(len, part)])) * self.dtype.itemsize
-            cuts = cuts.tolist()
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+            ids = self._encode(["".join(part)])[0]
+            cuts = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])), strict=True))
         rest = list(words.difference(plain))
-        self.known.update(zip(rest, self._encode(rest)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        pieces = [None if self.IRREGULAR.search(t) else
+        self.known.update(zip(rest, (ids.tobytes() for ids in self._encode(rest))))
+
+    def _irregular(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> set[int]:
+        """Texts that cannot be cut.  A look at neighbouring bytes clears most of them; those with
+        other than plain letters in front of a mark or space are searched."""
+        before, after = data[:-1], data[1:]
+        suspect = (SPACES[after] | MARKS[after]) & ~PLAIN[before]
+        suspect &= MARKS[after] | SPACES[before] | (before > 127)
+        found = np.concatenate((np.flatnonzero(suspect), np.flatnonzero(data == 0)))
+        which = np.unique(np.searchsorted(offsets, found, side="right") - 1).tolist()
+        return {i for i in which if self.IRREGULAR.search(texts[i])}
+
+    def encode(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The packed ids of each text; ``data`` and ``offsets`` are the same texts in UTF-8."""
+        whole = self._irregular(texts, data, offsets)
+        pieces = [None if i in whole else
                   t.replace(" ", "\0 ").replace("\n", "\n\0").replace(".", "\0.")
-                  .replace(",", "\0,").split("\0") for t in texts]
+                  .replace(",", "\0,").split("\0") for i, t in enumerate(texts)]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         self._learn(set().union(*(p for p in pieces if p)) - self.known.keys())
         known = self.known.__getitem__
-        return [self._encode([t])[0] if p is None else b"".join(map(known, p))
+        return [self._encode([t])[0].tobytes() if p is None else b"".join(map(known, p))
                 for p, t in zip(pieces, texts)]
 
 
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str, width: int) -> WordTokenizer:
+    """The tokenizer of this Python process, whose cache later tasks find filled."""
+    return WordTokenizer(path, width)
+
+
 def id_width(tokenizer_path: str) -> int:
     """Bytes per token id: 2 where the vocabulary allows it, else 4."""
     from tokenizers import Tokenizer
@@ -97,14 +122,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     width = id_width(tokenizer_path)
 
     def write(batches):
-        tokens = WordTokenizer(tokenizer_path, width)
+        tokens = word_tokenizer(tokenizer_path, width)
         end = np.array([end_id], tokens.dtype).tobytes()
         shard, ids, sizes = TaskContext.get().partitionId(), [], []
 
         def encoded():
-            for rows, _, _ in text_slices(batches):
+            for rows, data, offsets in text_slices(batches):
                 ids.append(rows.column("doc_id").to_numpy(zero_copy_only=False))
-                for one in tokens.encode([t or "" for t in rows.column("text").to_pylist()]):
+                texts = [t or "" for t in rows.column("text").to_pylist()]
+                for one in tokens.encode(texts, data, offsets):
                     sizes.append(len(one) // width + 1)
                     yield one + end
 
