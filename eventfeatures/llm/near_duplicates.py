@@ -78,8 +78,8 @@ def _postings(width: int, parts: int):
         for a, n in zip(*_runs(part)):
             start, length = _runs(owner[a:a + n])
             own = owner[a:a + n][start]
-            rows.append({"part": int(part[a]), "nodes": nodes[own].tobytes(), "sizes": sizes[own].tobytes(),
-                         "runs": length.astype(np.uint32).tobytes(),
+            rows.append({"part": int(part[a]), "nodes": nodes[own].tobytes(), "sizes": _planes(sizes[own]),
+                         "runs": _planes(length),
                          "members": (members[a:a + n] & LOW).astype(np.uint32).tobytes()})
         return pa.RecordBatch.from_pylist(rows, pa.schema(
             [("part", pa.int32()), *((c, pa.binary()) for c in ("nodes", "sizes", "runs", "members"))]))
@@ -104,14 +104,26 @@ def _column(table: pa.Table, name: str, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones, and so on: the upper
+    bytes of small numbers are zero and so take no room once compressed."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _numbers(table: pa.Table, name: str) -> np.ndarray:
+    """The numbers of all rows of a column written with ``_planes``."""
+    rows = [np.frombuffer(v, np.uint8).reshape(4, -1).T for v in table[name].to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows)).view("<u4").ravel()
+
+
 def _count(parts: int):
     """Counts the sets that have each member, and sends members of several sets back to those."""
     def count(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         nodes, which = np.unique(_column(table, "nodes", np.uint64), return_inverse=True)
         sizes = np.zeros(len(nodes), np.uint32)
-        sizes[which] = _column(table, "sizes", np.uint32)
-        owner = np.repeat(which.astype(np.uint64), _column(table, "runs", np.uint32))
+        sizes[which] = _numbers(table, "sizes")
+        owner = np.repeat(which.astype(np.uint64), _numbers(table, "runs"))
         found = (_column(table, "members", np.uint32).astype(np.uint64) << HALF) | owner
         found.sort()
         found = found[_runs(found)[0]]
@@ -127,8 +139,8 @@ def _count(parts: int):
             start, length = _runs(owner[a:a + n])
             own = owner[a:a + n][start]
             rows.append({"group": int(group[a]), "part": part, "nodes": nodes[own].tobytes(),
-                         "sizes": sizes[own].tobytes(), "runs": length.astype(np.uint32).tobytes(),
-                         "members": members[a:a + n].tobytes(), "often": often[a:a + n].tobytes()})
+                         "sizes": _planes(sizes[own]), "runs": _planes(length),
+                         "members": members[a:a + n].tobytes(), "often": _planes(often[a:a + n])})
         return pa.Table.from_pylist(rows, pa.schema(
             [("group", pa.int32()), ("part", pa.int32()),
              *((c, pa.binary()) for c in ("nodes", "sizes", "runs", "members", "often"))]))
@@ -140,12 +152,12 @@ def _gather(percent: int):
     def gather(table: pa.Table) -> pa.Table:
         nodes, which = np.unique(_column(table, "nodes", np.uint64), return_inverse=True)
         sizes = np.zeros(len(nodes), np.int64)
-        sizes[which] = _column(table, "sizes", np.uint32)
-        owner = np.repeat(which, _column(table, "runs", np.uint32))
+        sizes[which] = _numbers(table, "sizes")
+        owner = np.repeat(which, _numbers(table, "runs"))
         lengths = [len(m) // 4 for m in table["members"].to_pylist()]
         members = (np.repeat(table["part"].to_numpy().astype(np.uint64), lengths) << HALF) \
             | _column(table, "members", np.uint32)
-        order = np.lexsort((members, _column(table, "often", np.uint32), owner))
+        order = np.lexsort((members, _numbers(table, "often"), owner))
         owner, members = owner[order], members[order]
         rows = []
         for a, n in zip(*_runs(owner)) if len(owner) else ():
