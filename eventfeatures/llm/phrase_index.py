@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventfeatures.llm.files import new_folder, read_file, stored, write_file
 from eventfeatures.llm.words import NOT_ALPHANUMERIC, text_slices, word_hashes
 
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 1_000_000
 GAP = 64
 PLACE = np.uint64(32)
 BLOCK_ITEMS = 2_000
