@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DAY, MONTH, YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:1[89]|2[01])\d\d"
-MAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = rf"(?<!\d)(?:{YEAR}-{MONTH}-{DAY}|{DAY}([./]){MONTH}\1{YEAR})(?!\d)"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-ACCOUNT = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+ACCOUNT = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 #: Backreferences count from the start of the whole pattern; DATE has the only group.
 ANY = "|".join((DATE, MAIL, SECRET, ADDRESS, PHONE, ACCOUNT))
 
