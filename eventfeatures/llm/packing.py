@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeatures.llm.token_files import word_tokenizer
+from eventfeatures.llm.token_files import SLICE, word_tokenizer
 from eventfeatures.llm.words import text_slices
 
 CAPACITIES = (1_024, 2_048, 4_096)
@@ -27,7 +27,7 @@ def token_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     texts count as empty."""
     def count(batches):
         tokens = word_tokenizer(tokenizer_path, 2)
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, max_bytes=SLICE):
             texts = [t or "" for t in rows.column("text").to_pylist()]
             found = tokens.encode(texts, data, offsets)
             yield pa.RecordBatch.from_arrays(

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from eventfeatures.llm.files import read_file, write_file
 from eventfeatures.llm.words import text_slices
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+SLICE = 4 << 20
 NULL_ID = -2**63
 SHARDS = "shard int, base long, n_docs long, n_tokens long, width int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -89,12 +90,15 @@ class WordTokenizer:
         pieces = [None if i in whole else
                   t.replace(" ", "\0 ").replace("\n", "\n\0").replace(".", "\0.")
                   .replace(",", "\0,").split("\0") for i, t in enumerate(texts)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(set().union(*(p for p in pieces if p)) - self.known.keys())
+        new = set().union(*(p for p in pieces if p)) - self.known.keys()
+        self._learn(new)
         known = self.known.__getitem__
-        return [self._encode([t])[0].tobytes() if p is None else b"".join(map(known, p))
-                for p, t in zip(pieces, texts)]
+        out = [self._encode([t])[0].tobytes() if p is None else b"".join(map(known, p))
+               for p, t in zip(pieces, texts)]
+        if len(self.known) > CACHED_WORDS:  # the words met first are the common ones
+            for word in new:
+                del self.known[word]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -127,7 +131,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         shard, ids, sizes = TaskContext.get().partitionId(), [], []
 
         def encoded():
-            for rows, data, offsets in text_slices(batches):
+            for rows, data, offsets in text_slices(batches, max_bytes=SLICE):
                 ids.append(rows.column("doc_id").to_numpy(zero_copy_only=False))
                 texts = [t or "" for t in rows.column("text").to_pylist()]
                 for one in tokens.encode(texts, data, offsets):

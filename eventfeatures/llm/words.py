@@ -70,6 +70,8 @@ def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) \
             yield (batch.slice(start, end - start), data[off[start]:off[end]],
                    off[start:end + 1] - off[start])
             start = end
+        del text, data
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) \
