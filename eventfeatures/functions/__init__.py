@@ -1,11 +1,11 @@
 """Column-level helpers: lenient dates, exact money and offer keys."""
 
 from eventfeatures.functions.dates import lenient_date, run_cutoff, run_date, utc_date
-from eventfeatures.functions.money import (exact_amount, factor, factor_expr, round_cents,
-                                           round_product, round_product_expr)
-from eventfeatures.functions.offers import canonical_offer, nested_offer, nested_position
+from eventfeatures.functions.money import (exact_amount, factor_expr, product_expr, round_product,
+                                           round_product_expr)
+from eventfeatures.functions.offers import canonical_offer
 
 __all__ = [
-    "canonical_offer", "exact_amount", "factor", "factor_expr", "lenient_date", "nested_offer",
-    "nested_position", "round_cents", "round_product", "round_product_expr", "run_cutoff", "run_date", "utc_date",
+    "canonical_offer", "exact_amount", "factor_expr", "lenient_date", "product_expr", "round_product",
+    "round_product_expr", "run_cutoff", "run_date", "utc_date",
 ]

@@ -5,11 +5,12 @@ job rounds half away from zero to cents, where a drift of one ulp flips a
 half-cent.  Amounts are therefore converted once to a fixed-point decimal,
 summed exactly, and turned back into doubles only for output.
 
-The fan-out spend feature multiplies a sum by an integer fan-out factor
-that can be large.  Spark lowers the scale of a decimal product when the
-operand precisions are large, which would round twice.  ``round_product``
-avoids that by splitting the sum into whole cents and a sub-cent remainder,
-whose products with the factor both fit without loss.
+The fan-out spend feature multiplies a sum by an integer fan-out factor, a
+product of row counts that grows with the cube of a key's rows.  Spark lowers
+the scale of a decimal product when the operand precisions are large, which
+would round twice.  ``round_product_expr`` avoids that by multiplying whole
+cents and the sub-cent rest as integers.  What 38 digits cannot hold is null
+there; ``product_expr`` then falls back to the product of doubles.
 """
 
 from __future__ import annotations
@@ -18,13 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Fixed-point type of a single amount: ten decimals cover half-cent and
-#: many-decimal amounts exactly at the cent level.
-AMOUNT = DecimalType(28, 10)
-#: Type of a sum of amounts (Spark widens sums by ten digits).
-AMOUNT_SUM = DecimalType(38, 10)
-#: Integer fan-out factors, wide enough for hot keys.
-FACTOR = DecimalType(27, 0)
+#: Fixed-point type of a single amount; eighteen decimals keep every digit of a
+#: double from a cent upwards.
+AMOUNT = DecimalType(32, 18)
+#: Type of a sum of amounts.
+AMOUNT_SUM = DecimalType(38, 18)
 
 
 def exact_amount(total: Column | str) -> Column:
@@ -33,43 +32,42 @@ def exact_amount(total: Column | str) -> Column:
     return c.cast(AMOUNT)
 
 
-def round_cents(amount: Column) -> Column:
-    """Round a decimal amount half away from zero to two places."""
-    return F.round(amount, 2)
-
-
 def factor_expr(*counts: str) -> str:
-    """Spark SQL for the product of non-negative integral SQL expressions, as a wide decimal."""
+    """Spark SQL for the product of non-negative integral SQL expressions as a decimal; null
+    beyond 38 digits."""
     out = None
     for c in counts:
-        d = f"CAST(({c}) AS DECIMAL(27, 0))"
-        out = d if out is None else f"CAST({out} * {d} AS DECIMAL(27, 0))"
+        d = f"CAST(({c}) AS DECIMAL(38, 0))"
+        out = d if out is None else f"try_multiply({out}, {d})"
     return out
 
 
-def factor(*counts: str) -> Column:
-    """Product of non-negative counts (SQL expressions or column names) as a wide decimal."""
-    return F.expr(factor_expr(*counts))
-
-
 def round_product_expr(amount: str, multiplier: str) -> str:
-    """Spark SQL for ``round(amount * multiplier, 2)`` half away from zero, without double rounding.
+    """Spark SQL for ``round(amount * multiplier, 2)`` half away from zero, without double
+    rounding: a decimal with two places, or null where 38 digits do not hold the product."""
+    s = f"CAST(({amount}) AS DECIMAL(38, 18))"
+    cents = f"CASE WHEN {s} >= 0 THEN floor({s}, 2) ELSE ceil({s}, 2) END"
+    rest = f"CAST({s} - {cents} AS DECIMAL(18, 18)) * CAST(1000000000000000000 AS DECIMAL(19, 0))"
+    m = f"CAST(({multiplier}) AS DECIMAL(38, 0))"
+    parts = f"round(try_multiply(CAST({rest} AS DECIMAL(18, 0)), {m}), -16)"
+    return (f"try_add(CAST(try_multiply({cents}, {m}) AS DECIMAL(38, 2)), "
+            f"CAST({parts} / CAST(1000000000000000000 AS DECIMAL(19, 0)) AS DECIMAL(38, 2)))")
 
-    The sum is split into whole cents and a sub-cent rest; each is multiplied
-    in a decimal type wide enough to be exact, and only the rest is rounded.
-    """
-    s = f"CAST(({amount}) AS DECIMAL(30, 10))"
-    cents = f"CAST(CASE WHEN {s} >= 0 THEN floor({s}, 2) ELSE ceil({s}, 2) END AS DECIMAL(30, 10))"
-    rest = f"CAST({s} - {cents} AS DECIMAL(10, 10))"
-    m = f"CAST(({multiplier}) AS DECIMAL(27, 0))"
-    return (f"CAST(CAST({cents} AS DECIMAL(20, 2)) * {m} + round({rest} * {m}, 2) "
-            f"AS DECIMAL(38, 2))")
 
+def product_expr(amount: str, *counts: str) -> str:
+    """Spark SQL for ``amount`` times all ``counts`` in cents, as a double of any size."""
+    exact = round_product_expr(amount, factor_expr(*counts))
+    rough = " * ".join(f"CAST(({x}) AS DOUBLE)" for x in (amount, *counts))
+    return f"coalesce(CAST({exact} AS DOUBLE), {rough})"
 
-def round_product(amount: str, multiplier: str) -> Column:
-    """``round(amount * multiplier, 2)`` half away from zero, without double rounding.
 
-    Arguments are SQL expressions or column names: ``amount`` a decimal sum
-    with at most ten decimals, ``multiplier`` integral.
-    """
+def round_product(amount: str, multiplier: str) -> Column:
+    """:func:`round_product_expr` as a column."""
     return F.expr(round_product_expr(amount, multiplier))
+
+
+def total(amounts: str) -> Column:
+    """Sum of a double column: exact in cents where 38 digits hold all of it; 0 for no rows."""
+    cents = f"try_cast({amounts} AS DECIMAL(38, 2))"
+    return F.expr(f"coalesce(CASE WHEN count({amounts}) = count({cents}) THEN "
+                  f"CAST(try_sum({cents}) AS DOUBLE) END, sum({amounts}), CAST(0 AS DOUBLE))")

@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def nested_offer(event_data: str = "event_data") -> Column:
-    """The offer of a print or tap (null when the payload is null)."""
-    return F.col(event_data).getField("value_prop")
-
-
-def nested_position(event_data: str = "event_data") -> Column:
-    """The on-screen slot of a print or tap (null when the payload is null)."""
-    return F.col(event_data).getField("position")
-
-
 @F.pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

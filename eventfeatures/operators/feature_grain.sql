@@ -11,7 +11,7 @@ t AS (
     SELECT user_id, event_data.value_prop AS value_prop, {date_day} AS day FROM taps
 ),
 pay AS (
-    SELECT user_id, value_prop, {date_pay} AS day, CAST(total AS DECIMAL(38, 10)) AS total
+    SELECT user_id, value_prop, {date_pay} AS day, CAST(CAST(total AS VARCHAR) AS DECIMAL(38, 18)) AS total
     FROM payments
 ),
 a AS (SELECT max(day) AS anchor FROM p),

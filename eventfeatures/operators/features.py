@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from eventfeatures.functions.money import AMOUNT_SUM, factor_expr, round_product_expr
+from eventfeatures.functions.money import factor_expr, product_expr, total
 from eventfeatures.operators.history import DAILY_AGGREGATES, KEY, with_history
 from eventfeatures.operators.prepare import (SOURCES, all_events, check_lookback, event_frame,
                                              latest_day, matchable, recent_window)
@@ -105,8 +105,8 @@ def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()
     ``history`` comes from :func:`~eventfeatures.operators.history.with_history`
     (with ``first_tap``); ``keep`` columns are carried in front.
     """
-    s = "coalesce(prior_amount, CAST(0 AS DECIMAL(38, 10)))"
-    fan = factor_expr("n_prints", "greatest(prior_prints, 1)", "greatest(prior_taps, 1)")
+    s = "coalesce(prior_amount, CAST(0 AS DECIMAL(38, 18)))"
+    counts = "n_prints", "greatest(prior_prints, 1)", "greatest(prior_taps, 1)"
     return (history.where((F.col("n_prints") > 0) & (F.col("day") >= start))
             .selectExpr(*[f"`{k}`" for k in keep], "day", *KEY,
                         "n_prints AS m", "prior_prints", "prior_taps", "prior_payments",
@@ -114,8 +114,8 @@ def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()
                         "payment_days AS payment_count", "first_tap",
                         "CAST(coalesce(first_tap >= day, false) AS INT) AS clicked_first_tap",
                         "CAST(n_taps > 0 AS INT) AS clicked_same_day",
-                        f"{s} AS spend_sum", f"{fan} AS fanout",
-                        f"{round_product_expr(s, fan)} AS spend_fanout",
+                        f"{s} AS spend_sum", f"{factor_expr(*counts)} AS fanout",
+                        f"{product_expr(s, *counts)} AS spend_fanout",
                         f"round({s}, 2) AS spend_exact"))
 
 
@@ -127,11 +127,6 @@ def _is_active(view: str, click: str, pay: str, spend: str) -> Column:
 def select_features(frame: DataFrame, label: str = "first_tap", spend: str = "fanout",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight feature columns (after ``keep``) from :func:`grain_features` rows."""
-    return _select_features(frame, label, spend, keep)
-
-
-def _select_features(frame: DataFrame, label: str, spend: str,
-                     keep: tuple[str, ...] = ()) -> DataFrame:
     if label not in LABELS:
         raise ValueError(f"label must be one of {LABELS}, got {label!r}")
     if spend not in SPENDS:
@@ -158,14 +153,14 @@ def impression_features(tables: EventTables, lookback_days: int = 21, recent_day
     ``AnalysisException`` when an input lacks a required column.
     """
     frame, _ = feature_frame(tables, lookback_days, recent_days, anchor)
-    return active_rows(_select_features(frame, label, spend))
+    return active_rows(select_features(frame, label, spend))
 
 
 def features_with_activity(tables: EventTables, lookback_days: int = 21,
                            recent_days: int = 8) -> DataFrame:
     """Unfiltered standard feature rows with the ``active`` flag the row filter uses."""
     frame, _ = feature_frame(tables, lookback_days, recent_days)
-    f = _select_features(frame, "first_tap", "fanout")
+    f = select_features(frame, "first_tap", "fanout")
     return f.select("day", *KEY, "clicked",
                     _is_active("view_count", "click_count", "payment_count", "total_spent")
                     .alias("active"))
@@ -204,8 +199,7 @@ def feature_summary(features: DataFrame, anchor: dt.date) -> DataFrame:
         F.coalesce(F.sum("view_count"), z).alias("view_days"),
         F.coalesce(F.sum("click_count"), z).alias("click_days"),
         F.coalesce(F.sum("payment_count"), z).alias("payment_days"),
-        F.coalesce(F.sum(F.col("total_spent").cast(AMOUNT_SUM)), F.lit(0).cast(AMOUNT_SUM))
-        .cast(DoubleType()).alias("spend"),
+        total("total_spent").alias("spend"),
         F.count_distinct(F.col("user_id"), F.col("value_prop")).alias("keys"),
         F.count_distinct("day").alias("days"),
     )
@@ -213,15 +207,17 @@ def feature_summary(features: DataFrame, anchor: dt.date) -> DataFrame:
 
 def fanout_inflation(tables: EventTables, lookback_days: int = 21,
                      recent_days: int = 8) -> DataFrame:
-    """Fan-out spend next to true spend per feature row, with the fan-out factor."""
+    """Fan-out spend next to true spend per feature row, with the fan-out factor (null where it
+    exceeds 64 bits)."""
     frame, _ = feature_frame(tables, lookback_days, recent_days)
     f = frame.where(_is_active("view_count", "click_count", "payment_count", "spend_fanout"))
     return f.select(
         "day", *KEY,
         F.col("spend_fanout").cast(DoubleType()).alias("spent_reported"),
         F.col("spend_exact").cast(DoubleType()).alias("spent_true"),
-        F.col("fanout").cast(LongType()).alias("factor"),
-        ((F.col("fanout") > 1) & (F.col("spend_exact") != 0)).alias("inflated"),
+        F.col("fanout").try_cast(LongType()).alias("factor"),
+        (F.coalesce(F.col("fanout") > 1, F.lit(True)) & (F.col("spend_exact") != 0))
+        .alias("inflated"),
     )
 
 

@@ -29,8 +29,8 @@ DAILY_AGGREGATES = [
     "count(CASE WHEN source = 'prints' THEN 1 END) AS n_prints",
     "count(CASE WHEN source = 'taps' THEN 1 END) AS n_taps",
     "count(CASE WHEN source = 'payments' THEN 1 END) AS n_payments",
-    "CAST(sum(CASE WHEN source = 'payments' THEN CAST(total AS DECIMAL(28, 10)) END)"
-    " AS DECIMAL(38, 10)) AS amount",
+    "CAST(sum(CASE WHEN source = 'payments' THEN CAST(total AS DECIMAL(32, 18)) END)"
+    " AS DECIMAL(38, 18)) AS amount",
 ]
 
 
@@ -86,7 +86,7 @@ def with_history(daily: DataFrame, lookback_days: int,
         f"count(CASE WHEN n_prints > 0 THEN 1 END) {hist} AS print_days",
         f"count(CASE WHEN n_taps > 0 THEN 1 END) {hist} AS tap_days",
         f"count(CASE WHEN n_payments > 0 THEN 1 END) {hist} AS payment_days",
-        f"CAST(sum(amount) {hist} AS DECIMAL(38, 10)) AS prior_amount",
+        f"CAST(sum(amount) {hist} AS DECIMAL(38, 18)) AS prior_amount",
         (f"min(tap_min) {whole} AS first_tap" if "tap_min" in daily.columns
          else f"min(CASE WHEN n_taps > 0 THEN day END) {whole} AS first_tap"),
     )

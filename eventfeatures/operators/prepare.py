@@ -55,7 +55,7 @@ def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataF
             "'payments' AS source", "CAST(user_id AS BIGINT) AS user_id",
             "CAST(value_prop AS STRING) AS value_prop", "CAST(NULL AS BIGINT) AS position",
             f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
-            "CAST(total AS DECIMAL(28, 10)) AS total", f"{landed} AS landed_at", *extra)
+            "CAST(total AS DECIMAL(32, 18)) AS total", f"{landed} AS landed_at", *extra)
     raw = "CAST(day AS STRING)"
     # A payload without a slot (older layouts carry only the offer) gives a null position.
     payload = df.schema["event_data"].dataType if "event_data" in df.columns else None
@@ -65,7 +65,7 @@ def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataF
         f"'{source}' AS source", "CAST(user_id AS BIGINT) AS user_id",
         "event_data.value_prop AS value_prop", f"{position} AS position",
         f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
-        "CAST(NULL AS DECIMAL(28, 10)) AS total", f"{landed} AS landed_at", *extra)
+        "CAST(NULL AS DECIMAL(32, 18)) AS total", f"{landed} AS landed_at", *extra)
 
 
 SOURCES = ("prints", "taps", "payments")

@@ -13,7 +13,7 @@ d AS (
         count(*) FILTER (WHERE source = 'prints') AS prints,
         count(*) FILTER (WHERE source = 'taps') AS taps,
         count(*) FILTER (WHERE source = 'payments') AS payments,
-        coalesce(sum(CAST(total AS DECIMAL(38, 10))), 0) AS amount
+        coalesce(sum(CAST(CAST(total AS VARCHAR) AS DECIMAL(38, 18))), 0) AS amount
     FROM ev GROUP BY user_id, value_prop, day
 )
 SELECT r.day, r.user_id, r.value_prop, d.day AS prior_day,

@@ -11,7 +11,7 @@ SELECT k.user_id, k.value_prop, k.day,
     CAST(count(DISTINCT e.day) FILTER (WHERE e.source = 'prints') AS BIGINT) AS print_days,
     CAST(count(DISTINCT e.day) FILTER (WHERE e.source = 'taps') AS BIGINT) AS tap_days,
     CAST(count(DISTINCT e.day) FILTER (WHERE e.source = 'payments') AS BIGINT) AS payment_days,
-    CAST(coalesce(sum(CAST(e.total AS DECIMAL(38, 10))), 0) AS DOUBLE) AS prior_amount
+    CAST(coalesce(sum(CAST(CAST(e.total AS VARCHAR) AS DECIMAL(38, 18))), 0) AS DOUBLE) AS prior_amount
 FROM k LEFT JOIN ev e
   ON e.user_id = k.user_id AND e.value_prop = k.value_prop
  AND e.day BETWEEN k.day - 21 AND k.day - 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventfeatures.functions.dates import as_date, run_cutoff, run_date
-from eventfeatures.functions.money import AMOUNT_SUM, exact_amount
+from eventfeatures.functions.money import AMOUNT_SUM, exact_amount, total
 from eventfeatures.operators.features import (active_rows, grain_features, impression_features,
                                               select_features)
 from eventfeatures.operators.history import KEY, with_history
@@ -32,8 +32,6 @@ from eventfeatures.sources.tables import EventTables
 
 BACKFILL_SCHEMA = StructType([StructField("as_of", DateType()), *FEATURE_SCHEMA.fields])
 
-#: Largest number of runs whose parameter table is broadcast to every task.
-MAX_BROADCAST_RUNS = 100_000
 
 
 def visible_tables(tables: EventTables, as_of: dt.date | str, run_hour_utc: int = 6) -> EventTables:
@@ -88,8 +86,6 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
             runs.append((d, anchor, start, start - dt.timedelta(days=n)))
     schema = StructType([StructField(c, DateType()) for c in ("as_of", "anchor", "start", "lo")])
     run_table = spark.createDataFrame(runs, schema)
-    if len(runs) <= MAX_BROADCAST_RUNS:
-        run_table = F.broadcast(run_table)
     if not runs:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     lo_all = min(r[3] for r in runs)
@@ -106,8 +102,6 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
             x += dt.timedelta(days=1)
     span_schema = StructType([StructField(c, DateType()) for c in ("day", "first_run", "last_run")])
     span_table = spark.createDataFrame([(x, a, b) for x, (a, b) in spans.items()], span_schema)
-    if len(spans) <= MAX_BROADCAST_RUNS:
-        span_table = F.broadcast(span_table)
 
     # Daily key rows per first-visible run, then fanned out only to the runs that use them.
     src = F.col("source")
@@ -197,13 +191,14 @@ def revision_report(backfill: DataFrame) -> DataFrame:
         F.sum("view_count").alias("view_days"),
         F.sum("click_count").alias("click_days"),
         F.sum("payment_count").alias("payment_days"),
-        F.sum(F.col("total_spent").cast(AMOUNT_SUM)).cast("double").alias("spend"))
+        total("total_spent").alias("spend"))
     previous = Window.partitionBy("day").orderBy("as_of")
     out = per_day
     for c in ("rows", "clicked_rows", "view_days", "click_days", "payment_days"):
         out = out.withColumn(f"{c}_change", F.col(c) - F.lag(c).over(previous))
-    spend_change = (F.col("spend").cast(AMOUNT_SUM)
-                    - F.lag(F.col("spend").cast(AMOUNT_SUM)).over(previous)).cast("double")
+    cents = F.col("spend").try_cast("decimal(37, 2)")
+    spend_change = F.coalesce((cents - F.lag(cents).over(previous)).cast("double"),
+                              F.col("spend") - F.lag("spend").over(previous))
     return out.withColumn("spend_change", spend_change)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventfeatures.operators import (approx, attribution, click_model, features, history, prepare,
                                     quality, recency)
-from eventfeatures.functions.money import AMOUNT_SUM
+from eventfeatures.functions.money import total
 from eventfeatures.plans import backfill
 from eventfeatures.plans import tables as keyed
 from eventfeatures.plans.readback import read_feature_csv, read_feature_parquet
@@ -237,8 +237,10 @@ def scan_csv_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines that cannot become events, with the reason."""
-    return landed.quarantine_lines(_landed(spark, folder))
+    """Landed lines that cannot become events, with the reason, read back from their table."""
+    path = run_folder(spark, "landed-quarantine")
+    landed.quarantine_lines(_landed(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +265,7 @@ def sink_file_count(spark: SparkSession, folder: str) -> DataFrame:
     back = read_feature_csv(spark, path)
     return back.agg(F.lit(n_files).cast("long").alias("n_files"),
                     F.count(F.lit(1)).alias("n_rows"),
-                    F.coalesce(F.sum(F.col("total_spent").cast(AMOUNT_SUM)),
-                               F.lit(0).cast(AMOUNT_SUM)).cast("double").alias("spend_total"))
+                    total("total_spent").alias("spend_total"))
 
 
 def sink_partitioned_by_day(spark: SparkSession, folder: str) -> DataFrame:

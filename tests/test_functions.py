@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventfeatures.functions.dates import lenient_date, run_date, utc_date
-from eventfeatures.functions.money import factor_expr, round_product
+from eventfeatures.functions.money import factor_expr, product_expr, round_product
 
 DATE_CASES = [
     ("2024-06-01", dt.date(2024, 6, 1)),
@@ -81,7 +81,7 @@ def test_round_product_matches_exact_decimal(spark, rows):
     df = spark.createDataFrame([(a, m, v, c) for a, m, v, c in rows],
                                "s decimal(38,10), m long, v long, c long")
     f = factor_expr("m", "greatest(v, 1)", "greatest(c, 1)")
-    got = [r[0] for r in df.select(round_product("CAST(s AS DECIMAL(38, 10))", f)).collect()]
+    got = [r[0] for r in df.select(round_product("CAST(s AS DECIMAL(38, 18))", f)).collect()]
     want = [_py_round(a * m * max(v, 1) * max(c, 1)) for a, m, v, c in rows]
     assert got == want
 
@@ -91,3 +91,13 @@ def test_half_cents_round_away_from_zero(spark):
                                "s decimal(38,10)")
     got = [r[0] for r in df.select(round_product("s", "1")).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("0.00")]
+
+
+def test_spend_keeps_every_digit_and_survives_any_factor(spark):
+    paid = "CAST(27.42D AS DECIMAL(32, 18)) + CAST(115.01D AS DECIMAL(32, 18)) + CAST(65.32499999999999D AS DECIMAL(32, 18))"
+    row = spark.sql(f"SELECT {paid} AS s, 7L AS m, 10000000000L AS n, 1L AS one")
+    got = row.selectExpr(product_expr("s", "m"), product_expr("s", "n", "n", "n"), product_expr("s", "n", "n", "n * 100000000"),
+                         f"{factor_expr('n', 'n', 'n', 'n')}").first()
+    assert got[0] == 1454.28
+    assert got[1] == pytest.approx(2.0775499999999999e32) and got[2] == pytest.approx(2.0775499999999999e40)
+    assert got[3] is None

@@ -177,3 +177,12 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_only_one_whole_json_object_is_well_formed(spark):
+    # Lines made up to look like damaged input.
+    lines = {'{"a": 1}': True, ' {"a": {"b": [1, 2]}} ': True, "{}": True, '{"a": 1}{"a": 2}': False,
+             '{"a": 1} text': False, '{"a": 1}, {"b": 2}': False, "{'a': 1}": False, '[{"a": 1}]': False,
+             "7": False, "": False, '{"a":': False}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert dict(map(tuple, df.select("line", landed.is_json_object()).collect())) == lines
