@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from eventfeatures.llm.url_filter import with_parts
 
 PAGES = 200
+LARGE_HOSTS = 100_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -128,14 +129,17 @@ def main_texts(pages: list[str | None]) -> list[str]:
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``pages(page_id, url, html)``.
 
-    Pages of a host are taken together in blocks of about 200, so that a host of any size
-    spreads over tasks.  Null html gives an empty text, and urls without a host form a group.
+    Pages of a host are taken together; a host with more than 200 pages (or, in a very large
+    table, a hundred-thousandth of all) is split into blocks of about 200 over many tasks.  Null html gives an empty text, and urls without a host form a group.
     Repeated pages and ids each get their row; other columns are ignored.
     """
-    urls = with_parts(pages.select("url")).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    blocks = urls.where(f"n > {PAGES}").select(F.col("host").alias("large"), F.expr(f"1 + (n - 1) div {PAGES}").alias("parts"))
+    # Hosts above this share of all pages are at most LARGE_HOSTS, so their list is broadcast.
+    least = max(PAGES, pages.count() // LARGE_HOSTS)
+    hosts = with_parts(pages.select("url")).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    large = hosts.where(F.col("n") > least).select(
+        F.col("host").alias("large"), F.expr(f"1 + (n - 1) div {PAGES}").alias("parts"))
     rows = with_parts(pages.select("page_id", "url", "html")).drop("path")
-    rows = rows.join(blocks, F.col("host") == F.col("large"), "left").withColumn(
+    rows = rows.join(F.broadcast(large), F.col("host") == F.col("large"), "left").withColumn(
         "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))).drop("large", "parts")
 
     def read(table: pa.Table) -> pa.Table:
