@@ -13,7 +13,7 @@ import numpy as np
 
 WORDS = 16
 FAN = 8
-PAIRS = 1 << 13
+PAIRS = 1 << 10
 
 
 def bitmap(members: np.ndarray) -> np.ndarray:
