@@ -118,23 +118,23 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
               .withColumn("as_of", F.explode(F.sequence(first_use, F.col("last_run"))))
               .join(run_table, "as_of")
               .where(F.col("day").between(F.col("lo"), F.col("anchor"))))
-    # Rows are already daily aggregates, so hashing them once by run and key
-    # serves both the per-day sum and the window (one shuffle instead of two);
-    # a key's rows per run are bounded by the window length.
-    per_run = (fanned.repartition("as_of", *KEY).groupBy("as_of", *KEY, "day")
+    # Rows are already daily aggregates, so hashing them once by key serves the
+    # per-day sum, the window and the join with first taps; a key's rows per run
+    # are bounded by the window length.
+    per_run = (fanned.repartition(*KEY).groupBy("as_of", *KEY, "day")
                .agg(F.sum("n_prints").alias("n_prints"), F.sum("n_taps").alias("n_taps"),
                     F.sum("n_payments").alias("n_payments"),
                     F.sum("amount").cast(AMOUNT_SUM).alias("amount")))
     history = with_history(per_run, n, ("as_of",)).drop("first_tap")
 
-    # Earliest visible tap per run and key, over all tap history.
+    # Over all tap history, one row per key: the earliest tap among those that each run saw first.
     taps = ev.where((src == "taps") & matchable(ev))
-    first_taps = (taps.groupBy(*KEY, "run").agg(F.min("day").alias("first_tap"))
-                  .withColumn("as_of", F.explode(F.sequence(F.col("run"), F.lit(last))))
-                  .groupBy("as_of", *KEY).agg(F.min("first_tap").alias("first_tap")))
+    first_taps = (taps.groupBy(*KEY, "run").agg(F.min("day").alias("day"))
+                  .groupBy(*KEY).agg(F.collect_list(F.struct("run", "day")).alias("seen")))
+    first_tap = F.expr("array_min(transform(filter(seen, t -> t.run <= as_of), t -> t.day))")
 
     rows = (history.join(run_table.select("as_of", "start"), "as_of")
-            .join(first_taps, ["as_of", *KEY], "left"))
+            .join(first_taps, KEY, "left").withColumn("first_tap", first_tap).drop("seen"))
     frame = grain_features(rows, F.col("start"), keep=("as_of",))
     return active_rows(select_features(frame, keep=("as_of",)))
 

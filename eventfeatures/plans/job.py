@@ -27,8 +27,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventfeatures.operators.features import impression_features, newest_first
+from eventfeatures.operators.features import impression_features
 from eventfeatures.sinks import write_table
 from eventfeatures.sources.config import read_sources
 
@@ -45,20 +46,24 @@ def transform_settings(config: Mapping) -> dict:
 
 
 def build_features(spark: SparkSession, config: Mapping) -> DataFrame:
-    """Read the configured sources and return the feature table, newest day first."""
+    """Read the configured sources and return the feature table."""
     tables = read_sources(spark, config["sources"])
-    return newest_first(impression_features(tables, **transform_settings(config)))
+    return impression_features(tables, **transform_settings(config))
 
 
 def run_feature_job(spark: SparkSession, config: Mapping) -> str:
-    """Run the job once; returns the output folder.
+    """Run the job once, newest day first; returns the output folder.
 
     Fails with ``ValueError`` when prints hold no valid date, before
     anything is written.
     """
     out = dict(config["output"])
-    features = build_features(spark, config)
+    return write_features(build_features(spark, config), out)
+
+
+def write_features(features: DataFrame, out: Mapping) -> str:
+    """Write the feature table as the ``output`` section says."""
     return write_table(features, out["path"], format=out.get("format", "csv"),
                        max_files=out.get("max_files", out.get("partitions")),
                        partition_by=out.get("partition_by") or None,
-                       options=out.get("options"))
+                       options=out.get("options"), order_by=[F.col("day").desc()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfeatures.functions.dates import utc_date
@@ -12,7 +12,7 @@ from eventfeatures.functions.money import AMOUNT_SUM, exact_amount
 from eventfeatures.operators.history import KEY
 from eventfeatures.operators.prepare import all_events, matchable
 from eventfeatures.plans.backfill import backfill_features
-from eventfeatures.plans.merge import accumulate, upsert
+from eventfeatures.plans.merge import BATCH, latest_rows, totals, write_batches
 from eventfeatures.sources.tables import EventTables
 
 FEATURE_KEY = ["day", *KEY]
@@ -20,94 +20,47 @@ ACTIVITY_KEY = [*KEY, "day"]
 ACTIVITY_MEASURES = ["n_prints", "n_taps", "n_payments", "amount"]
 
 
-def upsert_feature_runs(spark: SparkSession, tables: EventTables, first: dt.date,
-                        last: dt.date, table_path: str, staging_path: str,
+def upsert_feature_runs(tables: EventTables, first: dt.date, last: dt.date, table_path: str,
                         lookback_days: int = 21) -> DataFrame:
     """Merge the feature rows of each daily run from ``first`` to ``last`` into a keyed table.
 
-    The runs are computed in one backfill plan and staged once (partitioned
-    by run date), then merged in date order; each key keeps the values of
-    the latest run that produced it, with that run's date as ``last_as_of``.
-    Returns the table as it stands after the last merge.
+    The runs are computed in one backfill plan, and each is a batch of the table.  Every key
+    keeps the values of the latest run that produced it, with that run's date as
+    ``last_as_of``.  Returns the table with these runs in it.
     """
-    (backfill_features(tables, first, last, lookback_days)
-     .write.mode("overwrite").partitionBy("as_of").parquet(staging_path))
-    staged = spark.read.parquet(staging_path).withColumn("as_of", F.col("as_of").cast("date"))
-    touched = _days_by(staged, "as_of")
-    day = first
-    while day <= last:
-        run = (staged.where(F.col("as_of") == F.lit(day))
-               .withColumnRenamed("as_of", "last_as_of"))
-        upsert(spark, table_path, run, FEATURE_KEY, days=touched.get(day, []))
-        day += dt.timedelta(days=1)
-    return read_feature_table(spark, table_path)
-
-
-def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed feature table with its declared column order."""
-    t = spark.read.parquet(table_path).withColumn("day", F.col("day").cast("date"))
-    return t.select("day", *KEY, "clicked", "view_count", "click_count", "payment_count",
-                    "total_spent", F.col("last_as_of").cast("date").alias("last_as_of"))
-
-
-def stage_activity_batches(tables: EventTables, staging_path: str) -> list[dt.date]:
-    """Reduce all rows once to daily key rows per landing batch (UTC landing date).
-
-    Writes them partitioned by batch and returns the batch dates, oldest
-    first.  Rows without a landing time belong to no batch.
+    runs = backfill_features(tables, first, last, lookback_days).withColumnRenamed("as_of", BATCH)
+    return latest_rows(write_batches(runs, table_path, *FEATURE_KEY), FEATURE_KEY).select(
+        *FEATURE_KEY, "clicked", "view_count", "click_count", "payment_count", "total_spent",
+        F.col(BATCH).alias("last_as_of"))
+
+
+def landed_activity(tables: EventTables) -> DataFrame:
+    """Daily key rows per landing batch (UTC landing date).
+
+    Rows without a landing time belong to no batch.
     """
     ev = all_events(tables)
     src = F.col("source")
-    reduced = (ev.where(matchable(ev) & F.col("landed_at").isNotNull())
-               .withColumn("batch", utc_date("landed_at"))
-               .groupBy("batch", *KEY, "day")
-               .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
-                    F.count(F.when(src == "taps", 1)).alias("n_taps"),
-                    F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                    F.coalesce(F.sum(exact_amount("total")), F.lit(0)).cast(AMOUNT_SUM)
-                    .alias("amount")))
-    # Range partitioning keeps each task on a few neighbouring batches (few files
-    # per batch) while still splitting a large batch over several tasks.
-    (reduced.repartitionByRange("batch", *KEY, "day")
-     .write.mode("overwrite").partitionBy("batch").parquet(staging_path))
-    staged = tables.prints.sparkSession.read.parquet(staging_path)
-    return sorted(r[0] for r in staged.select(F.col("batch").cast("date")).distinct().collect())
-
-
-def fold_activity_batch(spark: SparkSession, table_path: str, batch: DataFrame,
-                        batch_date: dt.date, days: list | None = None) -> None:
-    """Add one batch of daily key rows into the activity table (idempotent per batch)."""
-    accumulate(spark, table_path, batch.select(*ACTIVITY_KEY, *ACTIVITY_MEASURES),
-               ACTIVITY_KEY, ACTIVITY_MEASURES, F.lit(batch_date).cast("date"), "last_landed",
-               days=days)
-
-
-def _days_by(staged: DataFrame, run: str) -> dict:
-    """Days each staged run touches: one small job instead of one per merge."""
-    out: dict = {}
-    for r in staged.select(run, "day").distinct().collect():
-        out.setdefault(r[0], []).append(r[1])
-    return out
-
-
-def upsert_daily_activity(spark: SparkSession, tables: EventTables, table_path: str,
-                          staging_path: str) -> DataFrame:
-    """Fold every landing batch, oldest first, into a persistent daily activity table."""
-    batches = stage_activity_batches(tables, staging_path)
-    staged = spark.read.parquet(staging_path).withColumn("batch", F.col("batch").cast("date"))
-    touched = _days_by(staged, "batch")
-    for b in batches:
-        fold_activity_batch(spark, table_path, staged.where(F.col("batch") == F.lit(b)), b,
-                            touched.get(b, []))
-    return read_activity_table(spark, table_path)
-
-
-def read_activity_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The daily activity table with the amount as a double."""
-    t = spark.read.parquet(table_path).withColumn("day", F.col("day").cast("date"))
-    return t.select(*KEY, "day", "n_prints", "n_taps", "n_payments",
-                    F.col("amount").cast("double").alias("amount"),
-                    F.col("last_landed").cast("date").alias("last_landed"))
+    return (ev.where(matchable(ev) & F.col("landed_at").isNotNull())
+            .withColumn(BATCH, utc_date("landed_at"))
+            .groupBy(BATCH, *KEY, "day")
+            .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
+                 F.count(F.when(src == "taps", 1)).alias("n_taps"),
+                 F.count(F.when(src == "payments", 1)).alias("n_payments"),
+                 F.coalesce(F.sum(exact_amount("total")), F.lit(0)).cast(AMOUNT_SUM)
+                 .alias("amount")))
+
+
+def upsert_daily_activity(tables: EventTables, table_path: str) -> DataFrame:
+    """Merge every landing batch of ``tables`` into a persistent daily activity table.
+
+    A nightly job passes the rows of the landing dates that are new or repeated.  Returns the
+    table with these batches in it; ``last_landed`` is the latest date that changed a row.
+    """
+    stored = write_batches(landed_activity(tables), table_path, *ACTIVITY_KEY)
+    return totals(stored, ACTIVITY_KEY, ACTIVITY_MEASURES).select(
+        *ACTIVITY_KEY, "n_prints", "n_taps", "n_payments",
+        F.col("amount").cast("double").alias("amount"), F.col(BATCH).alias("last_landed"))
 
 
 def upserted_activity_sql() -> str:

@@ -292,16 +292,14 @@ def feature_backfill_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """August's daily runs merged into one keyed feature table."""
-    base = run_folder(spark, "feature-table")
-    return keyed.upsert_feature_runs(spark, load_tables(spark, folder), AUGUST_FIRST,
-                                     AUGUST_LAST, f"{base}/table", f"{base}/runs")
+    return keyed.upsert_feature_runs(load_tables(spark, folder), AUGUST_FIRST, AUGUST_LAST,
+                                     run_folder(spark, "feature-table"))
 
 
 def daily_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly landing batches folded into a persistent daily activity table."""
-    base = run_folder(spark, "activity-table")
-    return keyed.upsert_daily_activity(spark, load_tables(spark, folder), f"{base}/table",
-                                       f"{base}/batches")
+    return keyed.upsert_daily_activity(load_tables(spark, folder),
+                                       run_folder(spark, "activity-table"))
 
 
 def click_model_train(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """The standard feature table kept current as prints, taps and payments stream in.
 
 Raw rows are read once.  Each micro-batch folds its rows into three small
-persistent tables - daily key activity (partitioned by day), each key's
-earliest tap (hash-bucketed) and the latest print date seen - and then
-recomputes the feature rows of the current output period from those tables
-alone: the daily rows of ``[anchor - recent - lookback + 1, anchor]`` (read
-by partition) and the earliest taps.  Late rows and a moving anchor
+persistent tables - daily key activity, each key's earliest tap and the
+latest print date seen - and then recomputes the feature rows of the current
+output period from those tables alone: the daily rows of
+``[anchor - recent - lookback + 1, anchor]`` and the earliest taps.  Late rows and a moving anchor
 therefore revise earlier output, and the work per batch is bounded by the
 lookback span rather than by the history.  All folds are idempotent per
 batch id, so a batch replayed after a restart counts once.
@@ -20,34 +19,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from eventfeatures.operators.features import active_rows, grain_features, select_features
 from eventfeatures.operators.history import KEY, with_history
 from eventfeatures.operators.prepare import all_events, check_lookback, matchable
-from eventfeatures.plans.merge import accumulate, table_exists
+from eventfeatures.plans.merge import table_exists, totals, write_batch
 from eventfeatures.sources.tables import EventTables
-from eventfeatures.streaming.jobs import daily_batch, key_bucket
+from eventfeatures.streaming.jobs import ACTIVITY, daily_batch
 
-MEASURES = ["n_prints", "n_taps", "n_payments", "amount"]
-ANCHOR_SCHEMA = StructType([StructField("batch_id", LongType()),
-                            StructField("latest", DateType())])
+ANCHOR_SCHEMA = StructType([StructField("latest", DateType())])
 
 
 def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
     src = F.col("source")
     usable = batch.where(matchable(batch))
-    accumulate(spark, f"{state}/daily", daily_batch(batch), [*KEY, "day"], MEASURES,
-               F.lit(batch_id).cast("long"), "last_batch")
-    taps = (usable.where(src == "taps").groupBy(*KEY).agg(F.min("day").alias("first_tap"))
-            .withColumn("bucket", key_bucket()))
-    accumulate(spark, f"{state}/first_tap", taps, [*KEY, "bucket"], ["first_tap"],
-               F.lit(batch_id).cast("long"), "last_batch", partition="bucket",
-               combine={"first_tap": "min"})
+    write_batch(daily_batch(batch), f"{state}/daily", batch_id)
+    write_batch(usable.where(src == "taps").groupBy(*KEY).agg(F.min("day").alias("first_tap")),
+                f"{state}/first_tap", batch_id)
     latest = batch.where((src == "prints") & F.col("day").isNotNull()).agg(F.max("day")).first()[0]
-    (spark.createDataFrame([(batch_id, latest)], ANCHOR_SCHEMA)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state}/anchor"))
+    write_batch(spark.createDataFrame([(latest,)], ANCHOR_SCHEMA), f"{state}/anchor", batch_id)
 
 
 def current_anchor(spark: SparkSession, state: str) -> dt.date | None:
@@ -67,11 +58,9 @@ def features_from_state(spark: SparkSession, state: str, lookback_days: int = 21
     start = anchor - dt.timedelta(days=recent_days - 1)
     lo = start - dt.timedelta(days=n)
     daily = (spark.read.parquet(f"{state}/daily")
-             .withColumn("day", F.col("day").cast("date"))
-             .where(F.col("day").between(F.lit(lo), F.lit(anchor)))
-             .select(*KEY, "day", *MEASURES))
-    history = with_history(daily, n).drop("first_tap")
-    first = spark.read.parquet(f"{state}/first_tap").select(*KEY, "first_tap")
+             .where(F.col("day").between(F.lit(lo), F.lit(anchor))))
+    history = with_history(totals(daily, [*KEY, "day"], ACTIVITY).drop("batch"), n).drop("first_tap")
+    first = totals(spark.read.parquet(f"{state}/first_tap"), KEY, [], ("first_tap",)).drop("batch")
     rows = history.join(first, KEY, "left")
     return active_rows(select_features(grain_features(rows, F.lit(start))))
 

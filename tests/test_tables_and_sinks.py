@@ -65,34 +65,41 @@ def test_as_of_hides_rows_landed_after_the_run(spark):
     assert (dt.date(2024, 8, 3), 1, 0) not in rows  # the 08-03 print of user 1 landed 08-10
 
 
-def test_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
+def test_later_batches_replace_rows_by_key(spark, tmp_path):
     path = str(tmp_path / "t")
-    key = ["day", "k"]
     d1, d2 = dt.date(2024, 8, 1), dt.date(2024, 8, 2)
-    a = spark.createDataFrame([(d1, "x", 1), (d2, "y", 2)], "day date, k string, v int")
-    b = spark.createDataFrame([(d2, "y", 20), (d2, "z", 30)], "day date, k string, v int")
-    merge.upsert(spark, path, a, key)
-    merge.upsert(spark, path, b, key)
-    merge.upsert(spark, path, b, key)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "k", "v").collect())
-    assert got == [(d1, "x", 1), (d2, "y", 20), (d2, "z", 30)]
-
-
-def test_accumulate_counts_each_batch_once(spark, tmp_path):
+    schema = "day date, k string, v int"
+    merge.write_batch(spark.createDataFrame([(d1, "x", 1), (d2, "y", 2)], schema), path, 1)
+    for _ in range(2):
+        merge.write_batch(spark.createDataFrame([(d2, "y", None), (d2, "z", 30)], schema), path, 2)
+    table = merge.latest_rows(spark.read.parquet(path), ["day", "k"])
+    want = [(d1, "x", 1, 1), (d2, "y", None, 2), (d2, "z", 30, 2)]
+    assert sorted(tuple(r) for r in table.collect()) == want
+    merge.compact(table, str(tmp_path / "new"))
+    again = merge.latest_rows(spark.read.parquet(str(tmp_path / "new")), ["day", "k"])
+    assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_a_stopped_merge_keeps_earlier_counts(spark, tmp_path):
     path = str(tmp_path / "acc")
-    d1 = dt.date(2024, 8, 1)
-    schema = "day date, k string, n long"
-    b1 = spark.createDataFrame([(d1, "x", 1)], schema)
-    b2 = spark.createDataFrame([(d1, "x", 2), (d1, "y", 5)], schema)
-    for batch, bid in ((b1, 1), (b2, 2), (b2, 2), (b1, 1)):
-        merge.accumulate(spark, path, batch, ["day", "k"], ["n"], F.lit(bid), "seen")
-    got = sorted((r["k"], r["n"], r["seen"]) for r in spark.read.parquet(path).collect())
-    assert got == [("x", 3, 2), ("y", 5, 2)]
+    first = spark.createDataFrame([("x", 1), ("z", 4)], "k string, n long")
+    second = spark.createDataFrame([("x", 2), ("y", 5)], "k string, n long")
+    table = lambda: sorted(tuple(r) for r in merge.totals(
+        spark.read.parquet(path), ["k"], ["n"]).collect())
+    merge.write_batch(first, path, 1)
+    broken = second.withColumn("n", F.expr("if(k = 'y', raise_error('stopped'), n)").cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        merge.write_batch(broken, path, 2)
+    assert table() == [("x", 1, 1), ("z", 4, 1)]
+    for number, batch in ((2, second), (2, second), (1, first)):
+        merge.write_batch(batch, path, number)
+    assert table() == [("x", 3, 2), ("y", 5, 2), ("z", 4, 1)]
 
 
 def test_daily_activity_upsert_equals_one_pass(spark, tmp_path):
     t = small_tables(spark)
-    folded = keyed.upsert_daily_activity(spark, t, str(tmp_path / "a"), str(tmp_path / "s"))
+    keyed.upsert_daily_activity(t, str(tmp_path / "a"))
+    folded = keyed.upsert_daily_activity(t, str(tmp_path / "a"))
     from eventfeatures.operators.history import daily_activity
 
     assert rows_of(folded.drop("last_landed")) == rows_of(daily_activity(t))
@@ -122,6 +129,22 @@ def test_file_cap_never_adds_partitions(spark, tmp_path):
         write_table(df, path, "csv", max_files=0)
 
 
+def test_capped_sorted_files_follow_each_other(spark, tmp_path):
+    from eventfeatures.sinks import cap_files
+
+    days = spark.range(1000).select((F.col("id") * 37 % 1000).alias("day"))
+    path = str(tmp_path / "sorted")
+    write_table(days, path, "csv", max_files=3, order_by=[F.col("day").desc()])
+    read = []
+    for name in data_files(spark, path):
+        with open(name.replace("file:", "")) as fh:
+            read += [int(x) for x in fh.read().split()[1:]]
+    assert read == list(range(999, -1, -1)) and len(data_files(spark, path)) == 3
+    plan = cap_files(features.impression_features(small_tables(spark)), 3)._jdf.queryExecution()
+    plan = plan.executedPlan().toString()
+    assert "Exchange" in plan[plan.index("Coalesce"):plan.index("Window")]
+
+
 def test_configured_job_writes_sorted_csv_and_reruns_cleanly(spark, tmp_path):
     src = tmp_path / "in"
     (src / "prints").mkdir(parents=True)
@@ -169,8 +192,8 @@ def _expected_tables(spark):
 
 def test_upsert_features_keeps_latest_run(spark, tmp_path):
     t = small_tables(spark)
-    table = keyed.upsert_feature_runs(spark, t, dt.date(2024, 8, 1), dt.date(2024, 8, 12),
-                                      str(tmp_path / "ft"), str(tmp_path / "runs"), 3)
+    table = keyed.upsert_feature_runs(t, dt.date(2024, 8, 1), dt.date(2024, 8, 12),
+                                      str(tmp_path / "ft"), 3)
     bf = backfill.backfill_features(t, dt.date(2024, 8, 1), dt.date(2024, 8, 12), 3).collect()
     latest = {}
     for r in sorted(bf, key=lambda r: r["as_of"]):
