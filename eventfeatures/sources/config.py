@@ -29,8 +29,8 @@ def _declared(role: str) -> StructType:
 def read_payments_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Payment CSV files bound by each file's own header line.
 
-    Lines are read as text; a file's header is the line whose fields are
-    exactly the payment column names, and data lines take their values from
+    Lines are read as text; a file's header is the line whose fields
+    include all payment column names, and data lines take their values from
     the positions that header names.
     """
     paths = [path] if isinstance(path, str) else list(path)

@@ -186,3 +186,12 @@ def test_only_one_whole_json_object_is_well_formed(spark):
              "7": False, "": False, '{"a":': False}
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert dict(map(tuple, df.select("line", landed.is_json_object()).collect())) == lines
+
+
+def test_payment_files_may_have_further_columns(spark, tmp_path):
+    from eventfeatures.sources.config import read_payments_csv
+
+    (tmp_path / "a.csv").write_text("note,total,user_id,value_prop,pay_date\nx,2.5,7,A,2024-08-01\n")
+    (tmp_path / "b.csv").write_text("pay_date,total,user_id,value_prop\n2024-08-02,1.0,8,B\n")
+    rows = sorted(tuple(r) for r in read_payments_csv(spark, str(tmp_path)).collect())
+    assert rows == [("2024-08-01", 2.5, 7, "A"), ("2024-08-02", 1.0, 8, "B")]
