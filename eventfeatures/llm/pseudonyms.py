@@ -71,13 +71,13 @@ def _laid_out(digits: Column, like: Column) -> Column:
 
 
 def _account(found: Column, key: str) -> Column:
-    """All digits but the last are permuted; the last keeps its distance from the right check
-    digit, so valid card numbers stay valid and others do not become so."""
+    """All digits but the last, the check digit, are permuted, and the new ones get their own.
+    Numbers with a wrong check digit, such as most timestamps and order numbers, stay."""
     digits = F.regexp_replace(found, r"\D", "")
     body = F.left(digits, F.length(digits) - 1)
-    new = _digits(body, f"{key}/account")
-    last = F.pmod(F.right(digits, F.lit(1)).cast("int") + luhn_sum(body) - luhn_sum(new), F.lit(10))
-    return _laid_out(F.concat(new, last.cast("string")), found)
+    check = lambda d: F.pmod(-luhn_sum(d), F.lit(10)).cast("string")
+    new = F.transform(F.array(_digits(body, f"{key}/account")), lambda d: F.concat(d, check(d)))[0]
+    return F.when(check(body) == F.right(digits, F.lit(1)), _laid_out(new, found)).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -129,13 +129,16 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced`` added.
 
     Found are mail and IPv4 addresses, phone numbers with a country code, card and account
-    numbers of 13 to 19 digits, dates with day, month and year, and hexadecimal secrets of 32
-    characters or more.  All else in a text stays as it is; null stays null with 0 replaced.
-    A column named ``n_replaced`` is replaced.
+    numbers of 13 to 19 digits with a right check digit, dates with day, month and year, and
+    hexadecimal secrets of 32 characters or more.  All else in a text stays as it is and does
+    not count; null stays null with 0 replaced.  A column named ``n_replaced`` is replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    between = F.split("text", ANY, -1)
-    new = F.concat(F.transform(found, lambda m: pseudonym(m, key)), F.array(F.lit("")))
-    text = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, b))), "")
-    text = F.when(F.size(found) > 0, text).otherwise(F.col("text"))
-    return docs.withColumn("n_replaced", F.greatest(F.size(found), F.lit(0)).cast("long")).withColumn("text", text)
+    found = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)),
+                        lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
+    # Both results read the pairs from a column, so each pseudonym is computed once.
+    pairs = F.col("n_replaced")
+    text = F.array_join(F.flatten(F.zip_with(
+        F.split("text", ANY, -1), F.concat(pairs["new"], F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
+    return docs.withColumn("n_replaced", found).withColumns({
+        "text": F.when(F.size(pairs) > 0, text).otherwise(F.col("text")),
+        "n_replaced": F.coalesce(F.size(F.filter(pairs, lambda p: p["old"] != p["new"])), F.lit(0)).cast("long")})

@@ -158,6 +158,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert iso == "-".join(dotted.split(".")[::-1]) != "2001-02-28"
 
 
+def test_numbers_with_a_wrong_check_digit_stay(spark):
+    # Made-up numbers; only the last one has a right check digit.
+    text = "at 1718000000001, order 4111 1111 1111 1112, on 30.02.2001, card "
+    rows = spark.createDataFrame([(1, f"{text}4111111111111111")], "doc_id int, text string")
+    got = pseudonyms.pseudonymised(rows, "key").first()
+    assert got.text.startswith(text) and not got.text.endswith("4111111111111111") and got.n_replaced == 1
+
+
 def test_the_permutation_of_a_format_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
