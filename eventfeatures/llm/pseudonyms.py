@@ -17,7 +17,13 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = rf"(?<!\d)(?:{YEAR}-{MONTH}-{DAY}|{DAY}([./]){MONTH}\1{YEAR})(?!\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+#: Country codes of one, two and three digits, and the zero that some write in brackets after them.
+COUNTRY = (r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+           r"(?:[ \xA0]?\(0\))?")
+#: A digit of a phone number and what may stand before it; a date or address after a space is no part.
+NEXT = r"(?:\)?(?:[./-]|[ \xA0](?!\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|(?:\d{1,3}\.){3}\d))?\(?\d)"
+#: Numbers of the codes 1 and 7 have ten digits more, others 8 to 15 in all.
+PHONE = rf"(?<![\d+])\+(?:[17]{NEXT}{{10}}|[2-9]{NEXT}{{7,14}})(?!\d)"
 ACCOUNT = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 #: Backreferences count from the start of the whole pattern; DATE has the only group.
 ANY = "|".join((DATE, MAIL, SECRET, ADDRESS, PHONE, ACCOUNT))
@@ -81,10 +87,10 @@ def _account(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The last ten digits are permuted, the country code stays."""
-    digits = F.regexp_replace(found, r"\D", "")
-    return _laid_out(F.concat(F.left(digits, F.length(digits) - 10),
-                              _digits(F.right(digits, F.lit(10)), f"{key}/phone")), found)
+    """The digits after the country code are permuted."""
+    country = F.regexp_extract(found, COUNTRY, 0)
+    rest = found.substr(F.length(country) + 1, F.length(found))
+    return F.concat(country, _laid_out(_digits(F.regexp_replace(rest, r"\D", ""), f"{key}/phone"), rest))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -128,8 +134,8 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced`` added.
 
-    Found are mail and IPv4 addresses, phone numbers with a country code, card and account
-    numbers of 13 to 19 digits with a right check digit, dates with day, month and year, and
+    Found are mail and IPv4 addresses, phone numbers with a plus sign and country code,
+    card and account numbers of 13 to 19 digits with a right check digit, dates with day, month and year, and
     hexadecimal secrets of 32 characters or more.  All else in a text stays as it is and does
     not count; null stays null with 0 replaced.  A column named ``n_replaced`` is replaced.
     """

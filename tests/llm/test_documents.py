@@ -166,6 +166,20 @@ def test_numbers_with_a_wrong_check_digit_stay(spark):
     assert got.text.startswith(text) and not got.text.endswith("4111111111111111") and got.n_replaced == 1
 
 
+def test_phone_numbers_of_any_country_are_replaced(spark):
+    # Made-up phone numbers.
+    phones = ["+49 30 1234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+33.1.23.45.67.89",
+              "+4930/1234567", "+353 1 234 5678", "+1 (974) 555-3436"]
+    rows = [(i, f"Call {p} 2001-02-30 or +12 points") for i, p in enumerate(phones)]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id int, text string"), "key").collect()}
+    new = [got[i].text.removeprefix("Call ").removesuffix(" 2001-02-30 or +12 points") for i in range(len(phones))]
+    for old, phone in zip(phones, new):
+        code = re.match(r"\+(?:1|353|\d\d)(?: \(0\))?", old)[0]
+        assert phone != old and phone.startswith(code) and re.sub(r"\d", "0", phone) == re.sub(r"\d", "0", old)
+    assert new[1].split(" ", 1)[1] == new[2].split("(0)")[1] and new[3] == new[4].replace(".", " ")
+    assert all(r.n_replaced == 1 for r in got.values())
+
+
 def test_the_permutation_of_a_format_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
