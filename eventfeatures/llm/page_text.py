@@ -1,9 +1,9 @@
 """Main text of web pages by templates deduced from pages of the same host.
 
-Tags that occur equally often on every page of a host, and in the same order, come from one
-template: they form an equivalence class.  Valid classes nest into a template whose slots
-hold what differs between pages.  Slots in menus, adverts and other surroundings are left
-out, as are those outside the template's article; the others are the page's text.
+Text that stands equally often in its element on nearly every page of a host, and in the same
+order, comes from the host's template.  It is left out, so what differs between pages remains.
+Menus, adverts and other surroundings are also known by the names of their elements, as is the
+article; a host with few pages has only these names to go by.
 """
 
 from __future__ import annotations
@@ -20,6 +20,11 @@ from eventfeatures.llm.url_filter import with_parts
 
 PAGES = 200
 LARGE_HOSTS = 100_000
+#: Different pages that a host needs before blocks of text, and single words, count as its template.
+#: Single words need more, as common ones often stand once on each of a few pages.
+BLOCK_PAGES, WORD_PAGES = 5, 20
+#: Share of the pages with an element that must hold a token equally often.
+MOST = 0.9
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -27,6 +32,9 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
+#: Numbers in names differ from page to page, as in id="post-17".
+NUMBER = re.compile(r"\d+")
+
 #: Elements inside a block of text; every other tag ends the block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
              "small span strong sub sup time tt u var wbr".split())
@@ -76,28 +84,45 @@ def slots(html: str) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...],
                     del stack[k:]
                     break
         elif not m[4].endswith("/"):
-            stack.append(" ".join([name, *("".join(x) for x in NAMES.findall(m[4]))]))
+            names = " ".join("".join(x) for x in NAMES.findall(m[4]))
+            stack.append(f"{name} {NUMBER.sub('0', names)}".rstrip())
             tokens.append(tuple(stack))
     text.append(html[at:])
     end_block()
     return tokens, blocks
 
 
-def template(pages: list[list[tuple[str, ...]]]) -> set[tuple[str, ...]]:
-    """Containers of the pages' template: tokens in an equivalence class (equal numbers of
-    occurrences on every page) whose members keep one order on all pages."""
-    vectors: dict[tuple, dict[int, int]] = defaultdict(dict)
+def template(pages: list[list[tuple[str, ...]]], least: int = 1,
+             elements: list[Counter] | None = None) -> set[tuple[str, ...]]:
+    """Tokens of the pages' template.  A token is the path of an element and what stands in it.
+
+    Tokens of one element belong to the template if they stand equally often in it on nearly all
+    pages that have the element (``elements`` counts them by page), on ``least`` pages or more,
+    and in one order on most pages.  Without ``elements`` the pages that have a token count.
+    """
+    seen = Counter(token for tokens in pages for token in set(tokens))
+    having = Counter(path for page in elements or () for path in page)
+    enough = {t for t, n in seen.items() if n >= max(least, MOST * having[t[:-1]])}
+    vectors: dict[tuple, Counter] = defaultdict(Counter)
     for i, tokens in enumerate(pages):
-        for token, n in Counter(tokens).items():
-            vectors[token][i] = n
-    classes = defaultdict(set)
-    for token, vector in vectors.items():
-        classes[frozenset(vector.items())].add(token)
+        for token, n in Counter(t for t in tokens if t in enough).items():
+            vectors[token][n / (elements[i][token[:-1]] if elements else 1)] += 1
+    even = {t for t, v in vectors.items()
+            if max(v.values()) >= max(least, MOST * (having[t[:-1]] if elements else 1))}
+    orders = defaultdict(Counter)
+    for tokens in pages:
+        own = defaultdict(dict)
+        for token in tokens:
+            if token in even:
+                own[token[:-1]][token] = None
+        for path, members in own.items():
+            orders[path][tuple(members)] += 1
     found = set()
-    for vector, members in classes.items():
-        orders = {tuple(dict.fromkeys(t for t in pages[i] if t in members)) for i, _ in vector}
-        if len(orders) == 1:
-            found |= members
+    for path, counts in orders.items():
+        rank = {t: k for k, t in enumerate(counts.most_common(1)[0][0])}
+        places = {order: [rank[t] for t in order if t in rank] for order in counts}
+        if 2 * sum(n for order, n in counts.items() if places[order] == sorted(places[order])) > counts.total():
+            found |= {t for order in counts for t in order}
     return found
 
 
@@ -106,23 +131,34 @@ def _beside(container: str) -> bool:
     return name in SURROUNDINGS or name not in ("html", "body", "main", "article") and bool(BESIDE.search(names))
 
 
+def _by_names(tokens: list[tuple[str, ...]], blocks: list[tuple]) -> list[tuple]:
+    """The blocks inside the page's article, or else its main element, and not beside the text."""
+    kept = [(path, text) for path, text in blocks if not any(map(_beside, path))]
+    for name in ("article", "main"):
+        inside = [(p, text) for p, text in kept if any(c.partition(" ")[0] == name for c in p)]
+        if inside:
+            return inside
+    return [(p, text) for p, text in kept if not any(c.startswith("header") for c in p)]
+
+
 def main_texts(pages: list[str | None]) -> list[str]:
     """The main text of each page of one host: blocks in page order, joined by blank lines."""
-    read = [slots(p or "") for p in pages]
-    known = template([tokens for tokens, _ in read])
+    read = []
+    for page in pages:
+        tokens, blocks = slots(page or "")
+        read.append((Counter([(), *tokens]), _by_names(tokens, blocks)))
+    # Copies of one text say nothing about the template around it.
+    different = list({tuple(blocks): (elements, blocks) for elements, blocks in read if blocks}.values())
+    elements = [e for e, _ in different]
+    known = template([[(*p, text) for p, text in blocks] for _, blocks in different], BLOCK_PAGES, elements)
+    rest = lambda blocks: [(p, text) for p, text in blocks if (*p, text) not in known]
+    words = template([[(*p, w) for p, text in rest(blocks) for w in text.split(" ")] for _, blocks in different],
+                     WORD_PAGES, elements) if len(different) >= WORD_PAGES else set()
     out = []
-    for tokens, blocks in read:
-        kept = [(path, text) for path, text in blocks if not any(map(_beside, path))]
-        for name in ("article", "main"):
-            region = [t for t in tokens if t in known and t[-1].partition(" ")[0] == name
-                      and not any(map(_beside, t))]
-            inside = [(p, text) for p, text in kept if any(p[:len(r)] == r for r in region)]
-            if inside:
-                kept = inside
-                break
-        else:
-            kept = [(p, text) for p, text in kept if not any(c.startswith("header") for c in p)]
-        out.append("\n\n".join(text for _, text in kept))
+    for _, blocks in read:
+        texts = (" ".join(w for w in text.split(" ") if (*p, w) not in words) if words else text
+                 for p, text in rest(blocks))
+        out.append("\n\n".join(filter(None, texts)))
     return out
 
 

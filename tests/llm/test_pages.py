@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
@@ -36,6 +37,18 @@ def test_template_needs_equal_counts_and_one_order():
     assert page_text.template([[a, b], [b, a]]) == set()
 
 
+def test_text_of_the_template_is_left_out_without_telling_names():
+    rng = random.Random(2)
+    own = [" ".join(rng.choices(["the", "sun", "of", "tree", "ran", "stone"], k=rng.randint(9, 40))) for _ in range(30)]
+    box = '<div class="box1"><p>Call the office before the visit.</div>'
+    pages = [f'<body>{box}<div id="post-{i}"><p>Written by author{i} today<p>{t}</div>' for i, t in enumerate(own)]
+    assert page_text.main_texts(pages) == [f"author{i}\n\n{t}" for i, t in enumerate(own)]
+    assert page_text.main_texts(pages[:6]) == [f"Written by author{i} today\n\n{t}" for i, t in enumerate(own[:6])]
+    odd = f'<body><div id="post-1"><p>Other text</div>{box}{box}'
+    assert page_text.main_texts([*pages, odd])[:30] == page_text.main_texts(pages)
+    assert page_text.main_texts([pages[0]] * 9)[0].startswith("Call the office")
+
+
 @pytest.mark.parametrize("split_bytes,least", [(500, 0), (1 << 22, 100)])
 def test_archives_return_every_page(spark, pages, split_bytes, least):
     folder = new_folder(spark, "test-warc")
