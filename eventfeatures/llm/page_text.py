@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventfeatures.llm.files import new_folder, stored
 from eventfeatures.llm.url_filter import with_parts
 
 PAGES = 200
-LARGE_HOSTS = 100_000
 #: Different pages that a host needs before blocks of text, and single words, count as its template.
 #: Single words need more, as common ones often stand once on each of a few pages.
 BLOCK_PAGES, WORD_PAGES = 5, 20
@@ -165,17 +165,18 @@ def main_texts(pages: list[str | None]) -> list[str]:
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``pages(page_id, url, html)``.
 
-    Pages of a host are taken together; a host with more than 200 pages (or, in a very large
-    table, a hundred-thousandth of all) is split into blocks of about 200 over many tasks.  Null html gives an empty text, and urls without a host form a group.
-    Repeated pages and ids each get their row; other columns are ignored.
+    Pages of a host are taken together; a host with more than 200 pages is split into blocks of
+    about 200 over many tasks.  Null html gives an empty text, and urls without a host form a
+    group.  Repeated pages and ids each get their row; other columns are ignored.
     """
-    # Hosts above this share of all pages are at most LARGE_HOSTS, so their list is broadcast.
-    least = max(PAGES, pages.count() // LARGE_HOSTS)
+    spark = pages.sparkSession
     hosts = with_parts(pages.select("url")).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    large = hosts.where(F.col("n") > least).select(
-        F.col("host").alias("large"), F.expr(f"1 + (n - 1) div {PAGES}").alias("parts"))
+    # Stored, so that Spark knows the list's size and broadcasts it only if it is small.
+    large = stored(hosts.where(F.col("n") > PAGES).select(
+        F.col("host").alias("large"), F.expr(f"1 + (n - 1) div {PAGES}").alias("parts")),
+        f"{new_folder(spark, 'page-texts')}/hosts")
     rows = with_parts(pages.select("page_id", "url", "html")).drop("path")
-    rows = rows.join(F.broadcast(large), F.col("host") == F.col("large"), "left").withColumn(
+    rows = rows.join(large, F.col("host") == F.col("large"), "left").withColumn(
         "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))).drop("large", "parts")
 
     def read(table: pa.Table) -> pa.Table:

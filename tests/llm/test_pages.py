@@ -37,6 +37,11 @@ def test_template_needs_equal_counts_and_one_order():
     assert page_text.template([[a, b], [b, a]]) == set()
 
 
+def test_one_page_in_another_order_leaves_the_template_valid():
+    a, b = ("x",), ("y",)
+    assert page_text.template([[a, b], [b, a], [a, b], [a, b]]) == {a, b}
+
+
 def test_text_of_the_template_is_left_out_without_telling_names():
     rng = random.Random(2)
     own = [" ".join(rng.choices(["the", "sun", "of", "tree", "ran", "stone"], k=rng.randint(9, 40))) for _ in range(30)]
