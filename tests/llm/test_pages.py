@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventfeatures.llm import page_text, url_filter, warc
 from eventfeatures.llm.files import new_folder, stored
@@ -85,3 +86,17 @@ def test_longest_rule_decides_and_the_model_the_rest(spark):
                        ("my.shop.com", "/fr", "com/", "allow"), ("webshop.com", "/en/", "com/", "allow"),
                        ("free-casino.example.org", "/win", None, "block"), ("library.example.org", "/books", None, "allow")]
     assert [g[:3] for g in got[6:]] == [("", "", None)] * 2
+
+
+def test_unwanted_hosts_are_told_by_names_not_learnt(spark):
+    labelled = url_filter.with_parts(url_filter.labelled_urls(spark))
+    labelled = labelled.withColumn("held", F.pmod(F.xxhash64(
+        F.regexp_extract("host", r"^(?:www\.|m\.|blog\.)?([^.]+)", 1)), F.lit(4)) == 0)
+    model = url_filter.train(labelled.where("not held").select("url", "label"))
+    held = {r.url: r.label for r in labelled.where("held").collect()}
+    rows = [(u, u) for u in [*held, "https://ads-track.example.org/en/584"]]
+    got = {r.page_id: r.verdict == "block" for r in url_filter.judge(
+        spark.createDataFrame(rows, "page_id string, url string"), [], model).collect()}
+    assert got["https://ads-track.example.org/en/584"]
+    shares = [sum(got[u] == label for u in held if held[u] == label) / list(held.values()).count(label) for label in (0, 1)]
+    assert min(shares) > 0.65, shares
