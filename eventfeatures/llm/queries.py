@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeatures.llm import exact_dedup, near_duplicates, packing, page_text, phrase_index, pseudonyms, quality, token_files, url_filter, warc
+from eventfeatures.llm import (exact_dedup, first_fit, infilling, near_duplicates, packing, page_text, phrase_index,
+                               pseudonyms, quality, token_files, url_filter, vector_codes, warc)
 from eventfeatures.llm.files import new_folder, stored
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -90,3 +91,27 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     setting ``eventfeatures.pseudonymKey``."""
     key = spark.conf.get("eventfeatures.pseudonymKey", PSEUDONYM_KEY)
     return pseudonyms.pseudonymised(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for learning to fill in its middle, and rebuild it from that."""
+    rows = infilling.restored(infilling.fill_in_middle(_table(spark, folder, "documents")))
+    return rows.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 2,048; a row for each piece."""
+    pieces = first_fit.packed_tokens(_table(spark, folder, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to four bytes, with the error of each and of its label."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings"), keep=("label",))
+    text = ",".join(str(x) for book in books for entry in book for x in entry)
+    out = new_folder(spark, "vector-labels")
+    labels = stored(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), out)
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(text), 256).alias("codebooks_sha256"))

@@ -32,6 +32,8 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)])
+#: First bytes of white space beyond ASCII, such as the no-break space.
+WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 MARKS = np.isin(np.arange(256), [ord("."), ord(",")])
 PLAIN = np.array([chr(c).isalnum() for c in range(128)] + [False] * 128)
 
@@ -39,13 +41,15 @@ PLAIN = np.array([chr(c).isalnum() for c in range(128)] + [False] * 128)
 class WordTokenizer:
     """Byte-level BPE of whole texts through a cache of encoded words.
 
-    The vocabulary's splitting rule always starts a new piece at a single space, after a
-    single line feed, and at a full stop or comma that follows a letter or digit, so what
-    lies between such places can be encoded on its own.  Texts where white space or such
-    marks stand otherwise go to the tokenizer whole.
+    The vocabulary's splitting rule starts a new piece wherever white space follows something
+    else, so what lies between such places can be encoded on its own.  Where every white space
+    stands alone, texts are also cut after line feeds and at full stops and commas that follow
+    a letter or digit, which leaves fewer different words.
     """
 
-    IRREGULAR = re.compile(r"\s\s|[\W_][.,]|\0")
+    IRREGULAR = re.compile(r"\s\s|[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F][.,]|\0")
+    WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+    INNER_SPACE = re.compile(r"\s")
 
     def __init__(self, path: str, width: int = 4):
         from tokenizers import Tokenizer
@@ -64,7 +68,7 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         """Encode new words.  Those with a space in front go many in one text, which costs far
         less than a call for each; ids that stand for a space and more show where each begins."""
-        plain = [w for w in words if w[:1] == " " and not w[-1].isspace()]
+        plain = [w for w in words if w[:1] == " " and len(w) > 1 and not self.INNER_SPACE.search(w, 1)]
         for at in range(0, len(plain), 5_000):
             part = plain[at:at + 5_000]
             ids = self._encode(["".join(part)])[0]
@@ -75,26 +79,25 @@ class WordTokenizer:
         self.known.update(zip(rest, (ids.tobytes() for ids in self._encode(rest))))
 
     def _irregular(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> set[int]:
-        """Texts that cannot be cut.  A look at neighbouring bytes clears most of them; those with
-        other than plain letters in front of a mark or space are searched."""
+        """Texts to be cut only where white space follows something else.  A look at neighbouring
+        bytes clears most others; those with unusual neighbours are searched."""
         before, after = data[:-1], data[1:]
-        suspect = (SPACES[after] | MARKS[after]) & ~PLAIN[before]
-        suspect &= MARKS[after] | SPACES[before] | (before > 127)
+        suspect = (SPACES[after] | MARKS[after] | WIDE[after]) & ~PLAIN[before]
+        suspect &= MARKS[after] | SPACES[before] | (before > 127) & SPACES[after]
         found = np.concatenate((np.flatnonzero(suspect), np.flatnonzero(data == 0)))
         which = np.unique(np.searchsorted(offsets, found, side="right") - 1).tolist()
         return {i for i in which if self.IRREGULAR.search(texts[i])}
 
     def encode(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The packed ids of each text; ``data`` and ``offsets`` are the same texts in UTF-8."""
-        whole = self._irregular(texts, data, offsets)
-        pieces = [None if i in whole else
+        irregular = self._irregular(texts, data, offsets)
+        pieces = [self.WORD_END.split(t) if i in irregular else
                   t.replace(" ", "\0 ").replace("\n", "\n\0").replace(".", "\0.")
                   .replace(",", "\0,").split("\0") for i, t in enumerate(texts)]
-        new = set().union(*(p for p in pieces if p)) - self.known.keys()
+        new = set().union(*pieces) - self.known.keys()
         self._learn(new)
         known = self.known.__getitem__
-        out = [self._encode([t])[0].tobytes() if p is None else b"".join(map(known, p))
-               for p, t in zip(pieces, texts)]
+        out = [b"".join(map(known, p)) for p in pieces]
         if len(self.known) > CACHED_WORDS:  # the words met first are the common ones
             for word in new:
                 del self.known[word]
