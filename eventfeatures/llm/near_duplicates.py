@@ -5,26 +5,31 @@
     learns which of its shingles others have.  A set with too few of those links to nothing.
 3.  Two similar sets share one of their rarest shingles, so sets meet by those.  Where they
     meet, signature trees find the pairs that may be similar enough.
-4.  Pairs are compared in full, first only as many as connect each meeting, then all
-    between the components that came out.  No link between components is missed.
+4.  Pairs are compared in full, first only as many as connect each meeting.  Then sets of
+    different components are compared where they meet, so that only links leave the task,
+    however many pairs nearly agree.  No link between components is missed.
+
+Members of sets lie in flat files on shared storage, from which tasks read those they compare.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfeatures.llm.components import components
-from eventfeatures.llm.files import new_folder, stored
+from eventfeatures.llm.files import new_folder, open_folder, stored, write_file
 from eventfeatures.llm.signature_tree import WORDS, SignatureTree, bitmap, spanning
 from eventfeatures.llm.words import WHITE_SPACE, mix, shingle_sets, text_slices, word_hashes
 
 BATCH_SHINGLES = 1_000_000
 MEETING = 1_024
 HALF = np.uint64(32)
-LOW = np.uint64(0xFFFFFFFF)
+COMPARED = 256
 
 
 def _sets(batches, width: int):
@@ -80,7 +85,7 @@ def _postings(width: int, parts: int):
             own = owner[a:a + n][start]
             rows.append({"part": int(part[a]), "nodes": nodes[own].tobytes(), "sizes": _planes(sizes[own]),
                          "runs": _planes(length),
-                         "members": (members[a:a + n] & LOW).astype(np.uint32).tobytes()})
+                         "members": members[a:a + n].tobytes()})
         return pa.RecordBatch.from_pylist(rows, pa.schema(
             [("part", pa.int32()), *((c, pa.binary()) for c in ("nodes", "sizes", "runs", "members"))]))
 
@@ -119,89 +124,127 @@ def _numbers(table: pa.Table, name: str) -> np.ndarray:
 def _count(parts: int):
     """Counts the sets that have each member, and sends members of several sets back to those."""
     def count(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        nodes, which = np.unique(_column(table, "nodes", np.uint64), return_inverse=True)
-        sizes = np.zeros(len(nodes), np.uint32)
-        sizes[which] = _numbers(table, "sizes")
-        owner = np.repeat(which.astype(np.uint64), _numbers(table, "runs"))
-        found = (_column(table, "members", np.uint32).astype(np.uint64) << HALF) | owner
-        found.sort()
-        found = found[_runs(found)[0]]
-        _, often = _runs(found >> HALF)
-        often = np.repeat(often, often).astype(np.uint32)
-        found, often = found[often > 1], often[often > 1]
-        owner = (found & LOW).astype(np.int64)
-        order = np.argsort(owner, kind="stable")
-        owner, members, often = owner[order], (found[order] >> HALF).astype(np.uint32), often[order]
+        nodes, first, which = np.unique(_column(table, "nodes", np.uint64), return_index=True, return_inverse=True)
+        sizes = _numbers(table, "sizes")[first]
+        # Several tasks may have sent the same set; it counts once.
+        runs = _numbers(table, "runs")
+        once = np.repeat(first[which] == np.arange(len(which)), runs)
+        owner = np.repeat(which, runs)[once]
+        members = _column(table, "members", np.uint64)[once]
+        order = np.argsort(members)
+        owner, members = owner[order], members[order]
+        _, often = _runs(members)
+        often = np.repeat(often, often)
+        shared = np.flatnonzero(often > 1)
+        shared = shared[np.argsort(owner[shared], kind="stable")]
+        owner, members, often = owner[shared], members[shared], often[shared]
         group = _scaled(nodes[owner], parts)
         rows = []
         for a, n in zip(*_runs(group)) if len(group) else ():
             start, length = _runs(owner[a:a + n])
             own = owner[a:a + n][start]
-            rows.append({"group": int(group[a]), "part": part, "nodes": nodes[own].tobytes(),
+            rows.append({"group": int(group[a]), "nodes": nodes[own].tobytes(),
                          "sizes": _planes(sizes[own]), "runs": _planes(length),
                          "members": members[a:a + n].tobytes(), "often": _planes(often[a:a + n])})
         return pa.Table.from_pylist(rows, pa.schema(
-            [("group", pa.int32()), ("part", pa.int32()),
+            [("group", pa.int32()),
              *((c, pa.binary()) for c in ("nodes", "sizes", "runs", "members", "often"))]))
     return count
 
 
-def _gather(percent: int):
-    """Sets that share enough members with others to have a partner, rarest members first."""
+def _gather(percent: int, folder: str):
+    """Sets that share enough members with others to have a partner.  Their shared members go to
+    a file for the group, in ascending order."""
     def gather(table: pa.Table) -> pa.Table:
         nodes, which = np.unique(_column(table, "nodes", np.uint64), return_inverse=True)
         sizes = np.zeros(len(nodes), np.int64)
         sizes[which] = _numbers(table, "sizes")
         owner = np.repeat(which, _numbers(table, "runs"))
-        lengths = [len(m) // 4 for m in table["members"].to_pylist()]
-        members = (np.repeat(table["part"].to_numpy().astype(np.uint64), lengths) << HALF) \
-            | _column(table, "members", np.uint32)
+        members = _column(table, "members", np.uint64)
         order = np.lexsort((members, _numbers(table, "often"), owner))
         owner, members = owner[order], members[order]
-        rows = []
+        group, rows, kept, at = table["group"][0].as_py(), [], [], 0
         for a, n in zip(*_runs(owner)) if len(owner) else ():
             size = int(sizes[owner[a]])
             if n * 100 >= percent * size:
                 own = members[a:a + n]
                 spare = size + percent * -size // 100 + 1 - (size - int(n))
                 rows.append({"node": int(nodes[owner[a]].view(np.int64)), "size": size, "shared": int(n),
-                             "members": own.tobytes(), "bits": bitmap(own).tobytes(),
-                             "keys": own[:spare].view(np.int64)})
+                             "file": group, "at": at, "bits": bitmap(own).tobytes(), "keys": own[:spare].view(np.int64)})
+                kept.append(np.sort(own))
+                at += int(n)
+        if kept:
+            write_file(folder, str(group), [own.tobytes() for own in kept])
         return pa.Table.from_pylist(rows, pa.schema(
-            [("node", pa.int64()), ("size", pa.int64()), ("shared", pa.int64()), ("members", pa.binary()),
-             ("bits", pa.binary()), ("keys", pa.list_(pa.int64()))]))
+            [("node", pa.int64()), ("size", pa.int64()), ("shared", pa.int64()), ("file", pa.int32()),
+             ("at", pa.int64()), ("bits", pa.binary()), ("keys", pa.list_(pa.int64()))]))
     return gather
 
 
-def linkable_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Sets that may have a partner: ``node, size, shared, members, bits, keys``.
+def linkable_sets(docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Sets that may have a partner: ``node, size, shared, file, at, bits, keys``.
 
-    ``members`` are those that other sets have too, rarest first, and any two sets that are
-    similar enough have one of their ``keys`` in common.
+    The ``shared`` members that other sets have too stand in ``folder/file`` from place ``at``,
+    and any two sets that are similar enough have one of their ``keys`` in common.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrays = "nodes binary, sizes binary, runs binary, members binary"
     return (docs.select("text").mapInArrow(_postings(width, parts), f"part int, {arrays}")
-            .groupBy("part").applyInArrow(_count(parts), f"group int, part int, {arrays}, often binary")
-            .groupBy("group").applyInArrow(_gather(percent), "node long, size long, shared long, "
-                                           "members binary, bits binary, keys array<long>"))
-
-
-def _meet(percent: int, all_pairs: bool):
-    """Pairs within each meeting, which the rows hold one after another."""
+            .groupBy("part").applyInArrow(_count(parts), f"group int, {arrays}, often binary")
+            .groupBy("group").applyInArrow(_gather(percent, folder), "node long, size long, shared long, "
+                                           "file int, at long, bits binary, keys array<long>"))
+
+
+@lru_cache(maxsize=64)
+def _open(folder: str, file: int):
+    store, path = open_folder(folder)
+    return store.open_input_file(f"{path}/{file}")
+
+
+def _overlaps(folder: str, sets: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many members ``sets`` number ``i[k]`` and ``j[k]`` have in common, for every k."""
+    used, pair = np.unique(np.concatenate((i, j)), return_inverse=True)
+    i, j = pair[:len(i)], pair[len(i):]
+    own = [np.frombuffer(_open(folder, file).read_at(8 * n, 8 * at), np.uint64) for file, at, n in
+           zip(*(sets[c][used].tolist() for c in ("file", "at", "shared")))]
+    ends = np.cumsum([0, *map(len, own)])
+    _, number = np.unique(np.concatenate(own), return_inverse=True)
+    own = [number[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    has, out = np.zeros(number.max() + 1, bool), np.zeros(len(i), np.int64)
+    order = np.argsort(i, kind="stable")
+    for a, n in zip(*_runs(i[order])):
+        rows = order[a:a + n]
+        others = [own[k] for k in j[rows]]
+        has[own[i[rows[0]]]] = True
+        out[rows] = np.add.reduceat(has[np.concatenate(others)], np.cumsum([0, *map(len, others)])[:-1], dtype=np.int64)
+        has[own[i[rows[0]]]] = False
+    return out
+
+
+def _similar(folder: str, sets: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the Jaccard similarity of each pair is at least ``percent``, by all members."""
+    out = [np.zeros(0, bool)]
+    for at in range(0, len(i), COMPARED):
+        a, b = i[at:at + COMPARED], j[at:at + COMPARED]
+        same = _overlaps(folder, sets, a, b)
+        out.append(100 * same >= percent * (sets["size"][a] + sets["size"][b] - same))
+    return np.concatenate(out)
+
+
+def _meet(percent: int, folder: str | None):
+    """Pairs that connect each meeting; with ``folder``, only those that are similar enough."""
     def pairs(rows: pa.Table):
-        node, label = rows["node"].to_numpy(), rows["label"].to_numpy()
+        node, (_, label) = rows["node"].to_numpy(), np.unique(rows["label"].to_numpy(), return_inverse=True)
+        sets = {c: rows[c].to_numpy() for c in ("size", "shared", "file", "at")}
         if len(node) == 2:
-            return node[:1], node[1:]
-        tree = SignatureTree(rows["size"].to_numpy(), rows["shared"].to_numpy(),
-                             _column(rows, "bits", np.uint64).reshape(-1, WORDS), percent)
-        found = tree.pairs()
-        if all_pairs:
-            found = ((i[k], j[k]) for i, j in found for k in [label[i] != label[j]])
+            found = iter([(np.array([0]), np.array([1]))])
         else:
-            found = spanning(found, len(node))
-        found = [(node[i], node[j]) for i, j in found]
+            found = SignatureTree(sets["size"], sets["shared"], _column(rows, "bits", np.uint64).reshape(-1, WORDS),
+                                  percent).pairs()
+        found = ((i[k], j[k]) for i, j in found for k in [label[i] != label[j]])
+        if folder:
+            found = ((i[k], j[k]) for i, j in found for k in [_similar(folder, sets, i, j, percent)])
+        found = [(node[i], node[j]) for i, j in spanning(found, label)]
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (node[:0], node[:0])
 
     def meet(batches):
@@ -226,15 +269,16 @@ def _meet(percent: int, all_pairs: bool):
     return meet
 
 
-def candidates(sets: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
-    """Distinct pairs ``a, b`` of nodes that meet by a key and may be similar enough: enough of
-    them to connect each meeting, or with ``all_pairs`` all between different labels.
+def candidates(sets: DataFrame, percent: int, folder: str | None = None) -> DataFrame:
+    """Distinct pairs ``a, b`` of nodes with different labels that meet by a key and may be similar
+    enough, as many as connect each meeting; with the ``folder`` of the sets' members, pairs
+    that surely are.
 
     Of meetings with the same sets only one is held.  Large ones are split into blocks, and
     each pair of blocks meets in a task of its own.
     """
     n = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = sets.select(F.explode("keys").alias("key"), "node", "label", "size", "shared", "bits")
+    rows = sets.select(F.explode("keys").alias("key"), "node", "label", "size", "shared", "file", "at", "bits")
     meetings = rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
@@ -244,25 +288,23 @@ def candidates(sets: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
     rows = (rows.join(meetings, "key").withColumn("blocks", F.expr(f"1 + (n - 1) div {MEETING}"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .withColumn("low", F.least(block, other)).withColumn("high", F.greatest(block, other))
-            .select("key", "low", "high", "node", "label", "size", "shared", "bits"))
+            .select("key", "low", "high", "node", "label", "size", "shared", "file", "at", "bits"))
     return (rows.repartition(n, "key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(_meet(percent, all_pairs), "a long, b long").distinct())
+            .mapInArrow(_meet(percent, folder), "a long, b long").distinct())
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """The ``pairs`` whose Jaccard similarity is at least ``percent``, by their whole sets."""
+    places = ("size", "shared", "file", "at")
+
     def compare(batches):
         for batch in batches:
-            keep = []
-            for x, y, both in zip(batch["a_members"], batch["b_members"],
-                                  (batch["a_size"].to_numpy() + batch["b_size"].to_numpy()).tolist()):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                same = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * same >= percent * (both - same))
+            n = batch.num_rows
+            both = {c: np.concatenate([batch[f"{x}_{c}"].to_numpy() for x in "ab"]) for c in places}
+            keep = _similar(folder, both, np.arange(n), np.arange(n, 2 * n), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"),
-                                 F.col("members").alias(f"{c}_members"))
+    side = lambda x: sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in places))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
 
@@ -278,13 +320,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     folder = new_folder(docs.sparkSession, "near-duplicates")
     own = stored(document_sets(docs, width), f"{folder}/documents")
-    sets = stored(linkable_sets(docs, width, percent), f"{folder}/sets")
+    members = f"{folder}/members"
+    sets = stored(linkable_sets(docs, width, percent, members), f"{folder}/sets")
 
-    pairs = candidates(sets.withColumn("label", F.col("node")), percent, all_pairs=False)
-    links = stored(similar(pairs, sets, percent), f"{folder}/links")
+    pairs = candidates(sets.withColumn("label", F.col("node")), percent)
+    links = stored(similar(pairs, sets, percent, members), f"{folder}/links")
     labels = components(links, f"{folder}/first")
     labelled = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    more = stored(similar(candidates(labelled, percent, all_pairs=True), sets, percent), f"{folder}/more")
+    more = stored(candidates(labelled, percent, members), f"{folder}/more")
     if not more.isEmpty():
         labels = components(links.union(more), f"{folder}/all")
 
@@ -298,7 +341,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near duplicates."""
-    dropped = (near_duplicates(docs, width, percent).where("doc_id != component_id")
-               .select(F.col("doc_id").alias("dropped")))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    """``docs`` with only the smallest id of each group of near duplicates.
+
+    All columns stay.  Rows that share that id all stay, as do rows without an id and texts
+    that are null or without words.
+    """
+    other = (near_duplicates(docs, width, percent).where("doc_id != component_id")
+             .select(F.col("doc_id").alias("other_id")))
+    return docs.join(other, docs["doc_id"] == other["other_id"], "left_anti")

@@ -75,9 +75,11 @@ class SignatureTree:
             todo += [(level, a[k:k + PAIRS], b[k:k + PAIRS]) for k in range(0, len(a), PAIRS)]
 
 
-def spanning(pairs: Iterator[tuple[np.ndarray, np.ndarray]], n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Of ``pairs`` between ``n`` positions, enough to connect all that they connect."""
-    label = np.arange(n)
+def spanning(pairs: Iterator[tuple[np.ndarray, np.ndarray]], label: np.ndarray) \
+        -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of ``pairs`` of positions, enough to connect all that they connect.  Positions with equal
+    labels, numbers below their count, are connected already."""
+    n = len(label)
     for i, j in pairs:
         while len(i := i[apart := label[i] != label[j]]):
             j = j[apart]

@@ -226,3 +226,37 @@ def test_operators_accept_empty_tables(spark, docs):
     folder = new_folder(spark, "test-no-tokens")
     shards = token_files.write_tokens(none, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert token_files.read_documents(shards, folder).count() == 0
+
+
+@pytest.fixture
+def partitions(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    yield lambda n: spark.conf.set("spark.sql.shuffle.partitions", n)
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("n", [1, 8, 200])
+def test_long_texts_at_the_threshold_are_linked(spark, partitions, n):
+    """Two texts of 950,000 words each, of which 900,000 agree: exactly 90 per cent of all."""
+    partitions(n)
+    text = lambda numbers: " ".join(map(str, numbers))
+    rows = [(1, text(range(950_000))), (2, text([*range(900_000), *range(2_000_000, 2_050_000)])),
+            (3, text([*range(899_999), *range(3_000_000, 3_050_001)]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=90)
+    assert _rows(found) == [(1, 950_000, 1), (2, 950_000, 1), (3, 950_000, 3)]
+
+
+def test_texts_that_nearly_agree_give_no_pairs(spark, tmp_path):
+    """Documents that share 85 per cent of their words, each with one near copy."""
+    common = " ".join(f"c{k}" for k in range(170))
+    rows = [(2 * i + copy, f"{common} {' '.join(f'u{i}x{k}' for k in range(29))} v{copy}x{i}")
+            for i in range(150) for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, width=1, percent=90)
+    assert _rows(found) == sorted(((i, 200, i - i % 2) for i, _ in rows), key=str)
+    members = f"{new_folder(spark, 'test-sets')}/members"
+    sets = near_duplicates.stored(near_duplicates.linkable_sets(docs, 1, 75, members), f"{tmp_path}/sets")
+    assert sets.count() == 300
+    # None is linked yet, so the links found must be one for each pair of copies.
+    exact = near_duplicates.candidates(sets.withColumn("label", near_duplicates.F.col("node")), 90, members)
+    assert exact.count() == 150
