@@ -1,9 +1,10 @@
 """Main text of web pages by templates deduced from pages of the same host.
 
 Text that stands equally often in its element on nearly every page of a host, and in the same
-order, comes from the host's template.  It is left out, so what differs between pages remains.
-Menus, adverts and other surroundings are also known by the names of their elements, as is the
-article; a host with few pages has only these names to go by.
+order, comes from the host's template.  Elements with nothing else in them, such as a menu,
+belong to the template; the others are its slots, and their text is returned whole, with the
+sentences that all pages share.  Adverts, comments and other surroundings are also known by the
+names of their elements, as is the article, which is never taken apart.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from eventfeatures.llm.files import new_folder, stored
 from eventfeatures.llm.url_filter import with_parts
 
 PAGES = 200
-#: Different pages that a host needs before blocks of text, and single words, count as its template.
-#: Single words need more, as common ones often stand once on each of a few pages.
-BLOCK_PAGES, WORD_PAGES = 5, 20
+#: Different pages that must agree before anything counts as a host's template.
+SUPPORT = 3
 #: Share of the pages with an element that must hold a token equally often.
 MOST = 0.9
 
@@ -43,21 +43,30 @@ CONTAINERS = set("html head body nav header footer aside main article section di
                  "form figure dialog menu fieldset".split())
 #: Elements that never hold the page's own text.
 SURROUNDINGS = set("head title nav footer aside form menu dialog button select option".split())
-#: Words in class names and ids of elements beside the text.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|header|masthead|footer|"
-    r"sidebar\w*|side|aside|widget\w*|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|"
-    r"comment\w*|reply|replies|respond|disqus|share\w*|sharing|social|related|recommended|breadcrumb\w*|"
-    r"pagination|pager|login|signup|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements without content, and those that may end without a closing tag where the next begins.
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+UNCLOSED = set("p li dt dd tr td th option".split())
+#: Words in class names and ids of elements beside the text; the second list only tells of containers.
+WORDS = (r"ad|ads|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|cookie\w*|consent|notice\w*|newsletter|subscribe|"
+         r"comment\w*|reply|replies|disqus|share\w*|sharing|social|related|recommended|breadcrumb\w*|pagination|pager")
+MORE = r"banner|header|masthead|footer|sidebar\w*|side|aside|widget\w*|popup|modal|respond|login|signup|search"
+BESIDE = re.compile(rf"(?:^|[\s_-])(?:{WORDS}|{MORE})(?:$|[\s_-])", re.IGNORECASE)
+HIDDEN = re.compile(rf"(?:^|[\s_-])(?:{WORDS})(?:$|[\s_-])", re.IGNORECASE)
+
+
+def _names(attributes: str) -> str:
+    return " ".join("".join(x) for x in NAMES.findall(attributes))
 
 
 def slots(html: str) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...], str]]]:
     """The template tokens of a page and its text blocks, each with the containers around it.
 
     Unclosed elements end with the container around them.  References are decoded, white
-    space within a block becomes one space, and empty blocks are left out.
+    space within a block becomes one space, and empty blocks are left out, as are elements
+    inside a container whose names tell of adverts, comments and the like.
     """
     tokens, blocks, stack, text, at = [], [], [], [], 0
+    hidden, depth = "", 0
 
     def end_block():
         if words := " ".join(unescape("".join(text)).split()):
@@ -65,9 +74,24 @@ def slots(html: str) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...],
         text.clear()
 
     for m in TOKEN.finditer(html):
-        text.append(html[at:m.start()])
+        if not hidden:
+            text.append(html[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
+        if hidden:
+            around = m[2] and name != hidden and any(c.partition(" ")[0] == name for c in stack)
+            following = not m[2] and (name == hidden in UNCLOSED or hidden == "p" and name not in INLINE)
+            if not around and not following:
+                depth += (name == hidden) * (-1 if m[2] else 1)
+                hidden = hidden if depth else ""
+                continue
+            hidden = ""
+        if m[4] and not m[2] and name not in CONTAINERS and name not in VOID and not m[4].endswith("/") \
+                and HIDDEN.search(_names(m[4])):
+            if name not in INLINE:
+                end_block()
+            hidden, depth = name, 1
+            continue
         if name in INLINE:
             if name == "br":
                 text.append(" ")
@@ -84,10 +108,10 @@ def slots(html: str) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...],
                     del stack[k:]
                     break
         elif not m[4].endswith("/"):
-            names = " ".join("".join(x) for x in NAMES.findall(m[4]))
-            stack.append(f"{name} {NUMBER.sub('0', names)}".rstrip())
+            stack.append(f"{name} {NUMBER.sub('0', _names(m[4]))}".rstrip())
             tokens.append(tuple(stack))
-    text.append(html[at:])
+    if not hidden:
+        text.append(html[at:])
     end_block()
     return tokens, blocks
 
@@ -131,34 +155,56 @@ def _beside(container: str) -> bool:
     return name in SURROUNDINGS or name not in ("html", "body", "main", "article") and bool(BESIDE.search(names))
 
 
-def _by_names(tokens: list[tuple[str, ...]], blocks: list[tuple]) -> list[tuple]:
-    """The blocks inside the page's article, or else its main element, and not beside the text."""
-    kept = [(path, text) for path, text in blocks if not any(map(_beside, path))]
+def _part(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost article around a block, or else main element, or else its own container."""
+    names = [c.partition(" ")[0] for c in path]
     for name in ("article", "main"):
-        inside = [(p, text) for p, text in kept if any(c.partition(" ")[0] == name for c in p)]
-        if inside:
-            return inside
-    return [(p, text) for p, text in kept if not any(c.startswith("header") for c in p)]
+        if name in names:
+            return path[:names.index(name) + 1]
+    return path
+
+
+def own_parts(pages: list[tuple[Counter, list[tuple]]]) -> set[tuple[str, ...]]:
+    """The parts of a host's pages that hold more than its template does.
+
+    ``pages`` are the elements and blocks of different pages.  A part counts if more than a few of
+    the pages that have it show text there that the template does not explain.
+    """
+    known = template([[(*p, text) for p, text in blocks] for _, blocks in pages], SUPPORT, [e for e, _ in pages])
+    having = Counter(part for _, blocks in pages for part in {_part(p) for p, _ in blocks})
+    own = Counter(part for _, blocks in pages for part in {_part(p) for p, text in blocks if (*p, text) not in known})
+    return {part for part, n in own.items() if n > (1 - MOST) * having[part]}
+
+
+def _inside(part: tuple[str, ...], parts: set[tuple[str, ...]]) -> bool:
+    """Whether ``part`` is one of ``parts`` or lies in one other than the page's body."""
+    return part in parts or any(part[:k] in parts for k in range(1, len(part))
+                                if part[k - 1].partition(" ")[0] not in ("html", "body"))
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
-    """The main text of each page of one host: blocks in page order, joined by blank lines."""
+    """The main text of each page of one host: blocks in page order, joined by blank lines.
+
+    An article is returned whole if the template has room for it, or if it is longer than all
+    other text of the page, so that equal articles stay too.
+    """
     read = []
     for page in pages:
         tokens, blocks = slots(page or "")
-        read.append((Counter([(), *tokens]), _by_names(tokens, blocks)))
+        read.append((Counter([(), *tokens]), [b for b in blocks if not any(map(_beside, b[0]))]))
     # Copies of one text say nothing about the template around it.
-    different = list({tuple(blocks): (elements, blocks) for elements, blocks in read if blocks}.values())
-    elements = [e for e, _ in different]
-    known = template([[(*p, text) for p, text in blocks] for _, blocks in different], BLOCK_PAGES, elements)
-    rest = lambda blocks: [(p, text) for p, text in blocks if (*p, text) not in known]
-    words = template([[(*p, w) for p, text in rest(blocks) for w in text.split(" ")] for _, blocks in different],
-                     WORD_PAGES, elements) if len(different) >= WORD_PAGES else set()
+    parts = own_parts(list({tuple(blocks): (elements, blocks) for elements, blocks in read if blocks}.values()))
+    size = lambda blocks: sum(len(text) for _, text in blocks)
     out = []
     for _, blocks in read:
-        texts = (" ".join(w for w in text.split(" ") if (*p, w) not in words) if words else text
-                 for p, text in rest(blocks))
-        out.append("\n\n".join(filter(None, texts)))
+        kept = [b for b in blocks if _inside(_part(b[0]), parts)]
+        chosen = [b for b in kept if not any(c.startswith("header") for c in b[0])]
+        for name in ("main", "article"):
+            within = lambda rows: [b for b in rows if any(c.partition(" ")[0] == name for c in b[0])]
+            if inside := within(kept) or within(blocks):
+                if within(kept) or size(inside) >= size(chosen):
+                    chosen = inside
+        out.append("\n\n".join(text for _, text in chosen))
     return out
 
 

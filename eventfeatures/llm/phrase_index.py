@@ -9,13 +9,17 @@ place gives proximity matches.
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+from io import BytesIO
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeatures.llm.files import new_folder, read_file, stored, write_file
+from eventfeatures.llm.files import new_folder, open_folder, read_file, stored, write_file
 from eventfeatures.llm.words import NOT_ALPHANUMERIC, text_slices, word_hashes
 
 SEGMENT_WORDS = 1_000_000
@@ -136,10 +140,31 @@ def _phrases(texts: list[str | None], window: int) -> dict[int, tuple[np.ndarray
     return {n: tuple(np.concatenate(x) for x in zip(*v)) for n, v in out.items()}
 
 
-def _matches(segment: Segment, items: list[dict], window: int, slop: int) -> list[dict]:
+def _write_block(folder: str, items: pa.Table, window: int) -> None:
+    """The hashed phrases of one block of items, for all tasks that search for them."""
+    out = BytesIO()
+    phrases = {f"{kind}{n}": x for n, both in _phrases(items["text"].to_pylist(), window).items()
+               for kind, x in zip(("phrases", "item"), both)}
+    np.savez(out, ids=np.frombuffer(json.dumps(items["item_id"].to_pylist()).encode(), np.uint8), **phrases)
+    write_file(folder, f"{items['block'][0].as_py()}.phrases", [out.getvalue()])
+
+
+@lru_cache(maxsize=4)
+def _block(folder: str, block: int) -> tuple[list[str], dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Item ids and phrases by length; a block that no item fell into has none."""
+    store, path = open_folder(folder)
+    if not store.get_file_info(f"{path}/{block}.phrases").is_file:
+        return [], {}
+    with np.load(BytesIO(read_file(folder, f"{block}.phrases"))) as found:
+        lengths = [int(k.removeprefix("item")) for k in found if k.startswith("item")]
+        return (json.loads(found["ids"].tobytes()),
+                {n: (found[f"phrases{n}"], found[f"item{n}"]) for n in lengths})
+
+
+def _matches(segment: Segment, items: list[str], phrases_by_length: dict, slop: int) -> list[dict]:
     """A row for each document with matches: covered spans, items found, items found nearby."""
     hits, near = [], []
-    for length, (phrases, item) in _phrases([i["text"] for i in items], window).items():
+    for length, (phrases, item) in phrases_by_length.items():
         which, start = segment.find(phrases)
         hits.append((start, np.full(len(start), length), item[which]))
         if slop:
@@ -153,7 +178,7 @@ def _matches(segment: Segment, items: list[dict], window: int, slop: int) -> lis
         doc = np.searchsorted(segment.starts, start, side="right") - 1
         for d, n in np.unique(np.stack((doc, item), 1), axis=0).tolist():
             row = rows.setdefault(d, {"ordinal": d, "spans": [], "items": [], "near_items": []})
-            row[key].append(items[n]["item_id"])
+            row[key].append(items[n])
         if key == "items" and len(start):
             spans = np.unique(np.stack((doc, start - segment.starts[doc], length), 1), axis=0)
             reach = spans[:, 1] + spans[:, 2]
@@ -175,21 +200,23 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, slop: int =
     as an empty one, and items that share an id count once.  Repeated documents each get
     a row.  Returns ``doc_id, n_words, n_hit`` (words inside matches), ``items, near_items``.
 
-    Items are searched in blocks of about 2,000, each against every segment of the index.
+    Items are hashed once, in blocks of about 2,000, and each block is searched in every segment
+    of the index by a task of its own.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "phrase-index")
     rows = build_index(docs, folder)
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    blocks = (items.groupBy(F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"))
-              .agg(F.collect_list(F.struct("item_id", "text")).alias("asked")).drop("block"))
+    written = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks))).groupBy("block").applyInArrow(
+        lambda t: _write_block(folder, t, window) or t.select(["block"]).slice(0, 1), "block long")
+    written.write.format("noop").mode("overwrite").save()
     kind = "spans array<struct<start:long,end:long>>, items array<string>, near_items array<string>"
 
     def search(batches):
         for batch in batches:
             for task in batch.to_pylist():
-                found = _matches(Segment(folder, task["segment"]), task["asked"], window, slop)
+                found = _matches(Segment(folder, task["segment"]), *_block(folder, task["block"]), slop)
                 for at in range(0, len(found), 5_000):
                     yield pa.RecordBatch.from_pylist(
                         [{"segment": task["segment"], **r} for r in found[at:at + 5_000]], schema)
@@ -199,7 +226,9 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, slop: int =
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         ("items", strings), ("near_items", strings)])
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hits = (rows.select("segment").distinct().crossJoin(blocks).repartition(n, "segment")
+    # Dealt out by number: by key, Spark would put the few small rows into one task.
+    hits = (rows.select("segment").distinct()
+            .select("segment", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).repartition(n)
             .mapInArrow(search, f"segment string, ordinal long, {kind}"))
     every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
     hits = hits.groupBy("segment", "ordinal").agg(
@@ -214,6 +243,10 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, slop: int =
 
 
 def without_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents in which an item occurs, with all other columns."""
-    hit = find_items(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    """``docs`` without the documents in which an item occurs, with all other columns.
+
+    Texts that are null or without words stay.  All rows that share the id of a dropped one go,
+    null ids included.
+    """
+    hit = find_items(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")

@@ -12,7 +12,7 @@ from eventfeatures.llm import (exact_dedup, first_fit, infilling, near_duplicate
 from eventfeatures.llm.files import new_folder, stored
 
 TOKENIZER = "byte_bpe_50k.json"
-PSEUDONYM_KEY = "replace-me"
+PSEUDONYM_KEY = "eventfeatures.pseudonymKey"
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -86,10 +86,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(packing.token_lengths(_table(spark, folder, "documents"), _tokenizer()))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms.  The key is read from the
-    setting ``eventfeatures.pseudonymKey``."""
-    key = spark.conf.get("eventfeatures.pseudonymKey", PSEUDONYM_KEY)
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms.
+
+    Whoever knows the key can undo them, so there is no default: without ``key`` it is read from
+    the setting ``eventfeatures.pseudonymKey``, and a missing or empty one raises ``ValueError``.
+    """
+    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY} to a secret of your own")
     return pseudonyms.pseudonymised(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

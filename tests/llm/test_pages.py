@@ -48,13 +48,41 @@ def test_text_of_the_template_is_left_out_without_telling_names():
     own = [" ".join(rng.choices(["the", "sun", "of", "tree", "ran", "stone"], k=rng.randint(9, 40))) for _ in range(30)]
     box = '<div class="box1"><p>Call the office before the visit.</div>'
     pages = [f'<body>{box}<div id="post-{i}"><p>Written by author{i} today<p>{t}</div>' for i, t in enumerate(own)]
-    assert page_text.main_texts(pages) == [f"author{i}\n\n{t}" for i, t in enumerate(own)]
-    assert page_text.main_texts(pages[:6]) == [f"Written by author{i} today\n\n{t}" for i, t in enumerate(own[:6])]
+    for n in (3, 6, 30):
+        assert page_text.main_texts(pages[:n]) == [f"Written by author{i} today\n\n{t}" for i, t in enumerate(own[:n])]
     odd = f'<body><div id="post-1"><p>Other text</div>{box}{box}'
     assert page_text.main_texts([*pages, odd])[:30] == page_text.main_texts(pages)
     assert page_text.main_texts([pages[0]] * 9)[0].startswith("Call the office")
 
 
+def test_articles_are_returned_whole_whatever_the_host_repeats():
+    recipe = ('<body><nav>Home</nav><div class="box1">All recipes</div><article><h1>Recipe for dish{0}</h1>'
+              '<p>Take {0} eggs.</p><ul><li>Salt</li></ul><p>Serve warm.</p></article>')
+    want = ["Recipe for dish{0}\n\nTake {0} eggs.\n\nSalt\n\nServe warm.".format(i) for i in range(60)]
+    for n in (1, 2, 5, 30, 60):
+        assert page_text.main_texts([recipe.format(i) for i in range(n)]) == want[:n]
+    same = ['<body><div class="x">Visit {0}</div><article><p>One text that all pages of the host show.</p></article>'.format(i)
+            for i in range(9)]
+    assert set(page_text.main_texts(same)) == {"One text that all pages of the host show."}
+
+
+def test_names_are_read_on_every_element():
+    page = ('<article><h1 class="header">Title</h1><p class="advert">Buy<p>One <span class="share"><span>x</span>Share</span>'
+            'two<blockquote class="comment"><p>First!</p></blockquote><p class="side-note">Three</p>'
+            '<ul><li class="ad">Buy<li>Four</ul><img class="ad"><p id=promo>Buy</article><p>Below')
+    assert page_text.main_texts([page]) == ["Title\n\nOne two\n\nThree\n\nFour"]
+
+
+def test_queries_on_empty_pages(spark, pages):
+    none = pages.limit(0)
+    assert page_text.extract(none).count() == 0
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    assert url_filter.judge(none, [("allow", "com/")], model).count() == 0
+    folder = new_folder(spark, "test-empty")
+    files = stored(warc.write_archives(none, f"{folder}/archives"), f"{folder}/list")
+    assert warc.read_archives(files, f"{folder}/archives").count() == 0
+
+
 @pytest.mark.parametrize("split_bytes,least", [(500, 0), (1 << 22, 100)])
 def test_archives_return_every_page(spark, pages, split_bytes, least):
     folder = new_folder(spark, "test-warc")
