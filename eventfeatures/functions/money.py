@@ -5,6 +5,11 @@ job rounds half away from zero to cents, where a drift of one ulp flips a
 half-cent.  Amounts are therefore converted once to a fixed-point decimal,
 summed exactly, and turned back into doubles only for output.
 
+What the decimal cannot hold (amounts of 10**14 or more, infinities and NaN) is kept beside it
+as a double, the *excess*, which is null for ordinary amounts.  Both are summed on their own
+and added only for output: ordinary sums stay exact, a large amount makes its sum approximate,
+and a NaN makes it NaN.
+
 The fan-out spend feature multiplies a sum by an integer fan-out factor, a
 product of row counts that grows with the cube of a key's rows.  Spark lowers
 the scale of a decimal product when the operand precisions are large, which
@@ -26,10 +31,21 @@ AMOUNT = DecimalType(32, 18)
 AMOUNT_SUM = DecimalType(38, 18)
 
 
-def exact_amount(total: Column | str) -> Column:
-    """A double amount as an exact decimal (its shortest decimal text)."""
-    c = F.col(total) if isinstance(total, str) else total
-    return c.cast(AMOUNT)
+def amount_exprs(total: str) -> tuple[str, str]:
+    """Spark SQL for an amount as an exact decimal (a double by its shortest decimal text), and for
+    its excess: the amount as a double where the decimal does not hold it, else null."""
+    exact = f"try_cast({total} AS DECIMAL(32, 18))"
+    return exact, f"CASE WHEN {exact} IS NULL THEN CAST({total} AS DOUBLE) END"
+
+
+def sum_amounts(total: str = "total", excess: str = "excess") -> list[Column]:
+    """Aggregates ``amount`` and ``excess`` over exact amounts and their excess; null without any."""
+    return [F.sum(total).cast(AMOUNT_SUM).alias("amount"), F.sum(excess).alias("excess")]
+
+
+def amount_expr(amount: str = "amount", excess: str = "excess") -> str:
+    """Spark SQL for a sum of amounts as one double, 0 when there are none."""
+    return f"CAST(coalesce({amount}, 0) AS DOUBLE) + coalesce({excess}, 0D)"
 
 
 def factor_expr(*counts: str) -> str:

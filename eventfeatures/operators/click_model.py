@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventfeatures.functions.money import amount_expr
 from eventfeatures.operators.history import KEY, daily_rows, with_history
 from eventfeatures.operators.prepare import all_events, latest_day
 from eventfeatures.sources.tables import EventTables
@@ -34,7 +35,8 @@ FEATURES = ["print_days", "tap_days", "payment_days", "prior_prints", "prior_tap
 def training_rows(tables: EventTables, lookback_days: int = 21) -> DataFrame:
     """Labelled rows: one per key and day with prints, trailing features and the same-day tap."""
     h = with_history(daily_rows(all_events(tables)), lookback_days)
-    spend = F.coalesce(F.col("prior_amount"), F.lit(0)).cast("double")
+    # A spend that is no number says nothing, like none.
+    spend = F.nanvl(F.expr(amount_expr("prior_amount", "prior_excess")), F.lit(0.0))
     return (h.where(F.col("n_prints") > 0)
             .select("day", *KEY,
                     *[F.col(c).cast("double").alias(c) for c in FEATURES[:-1]],

@@ -19,6 +19,9 @@ effects the column names do not suggest:
 ``label="same_day"`` (a tap of the key on the print's day) and
 ``spend="exact"`` (what was actually paid) give the intended semantics.
 
+Sums are exact and rounded once.  Totals of 10**14 or more are added as doubles without
+rounding, and a NaN among a row's totals makes its spend NaN.
+
 Plan: one union of the three inputs aggregated to daily key rows, one
 trailing range window over them, no joins.  The only value brought back to
 the Spark driver is the anchor date.
@@ -71,7 +74,7 @@ def _daily_with_tap_history(events: DataFrame, lo: dt.date, anchor: dt.date) ->
     """
     in_span = f"day BETWEEN DATE'{lo}' AND DATE'{anchor}'"
     return (events.where(matchable(events))
-            .selectExpr("source", *KEY, f"CASE WHEN {in_span} THEN day END AS day", "total",
+            .selectExpr("source", *KEY, f"CASE WHEN {in_span} THEN day END AS day", "total", "excess",
                         "CASE WHEN source = 'taps' THEN day END AS tap_day")
             .groupBy(*KEY, "day")
             .agg(*[F.expr(a) for a in DAILY_AGGREGATES], F.min("tap_day").alias("tap_min")))
@@ -86,7 +89,7 @@ def feature_frame(tables: EventTables, lookback_days: int = 21, recent_days: int
     ``(day, user_id, value_prop)`` print with ``start <= day <= anchor``, with
     ``m`` (print rows that day), the lookback metrics of
     :func:`~eventfeatures.operators.history.with_history`, both labels and
-    both spends (decimals).  ``include`` limits the inputs read; metrics of
+    both spends (doubles).  ``include`` limits the inputs read; metrics of
     an excluded input are zero.
     """
     n = check_lookback(lookback_days)
@@ -107,6 +110,7 @@ def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()
     """
     s = "coalesce(prior_amount, CAST(0 AS DECIMAL(38, 18)))"
     counts = "n_prints", "greatest(prior_prints, 1)", "greatest(prior_taps, 1)"
+    rest = "coalesce({}, 0D)"
     return (history.where((F.col("n_prints") > 0) & (F.col("day") >= start))
             .selectExpr(*[f"`{k}`" for k in keep], "day", *KEY,
                         "n_prints AS m", "prior_prints", "prior_taps", "prior_payments",
@@ -115,8 +119,9 @@ def grain_features(history: DataFrame, start: Column, keep: tuple[str, ...] = ()
                         "CAST(coalesce(first_tap >= day, false) AS INT) AS clicked_first_tap",
                         "CAST(n_taps > 0 AS INT) AS clicked_same_day",
                         f"{s} AS spend_sum", f"{factor_expr(*counts)} AS fanout",
-                        f"{product_expr(s, *counts)} AS spend_fanout",
-                        f"round({s}, 2) AS spend_exact"))
+                        f"{product_expr(s, *counts)} + {rest.format(' * '.join(('prior_excess', *counts)))}"
+                        " AS spend_fanout",
+                        f"CAST(round({s}, 2) AS DOUBLE) + {rest.format('prior_excess')} AS spend_exact"))
 
 
 def _is_active(view: str, click: str, pay: str, spend: str) -> Column:

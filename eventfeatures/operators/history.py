@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeatures.functions.money import AMOUNT_SUM
+from eventfeatures.functions.money import amount_expr
 from eventfeatures.operators.prepare import all_events, check_lookback, matchable
 from eventfeatures.sources.tables import EventTables
 
@@ -29,8 +29,8 @@ DAILY_AGGREGATES = [
     "count(CASE WHEN source = 'prints' THEN 1 END) AS n_prints",
     "count(CASE WHEN source = 'taps' THEN 1 END) AS n_taps",
     "count(CASE WHEN source = 'payments' THEN 1 END) AS n_payments",
-    "CAST(sum(CASE WHEN source = 'payments' THEN CAST(total AS DECIMAL(32, 18)) END)"
-    " AS DECIMAL(38, 18)) AS amount",
+    "CAST(sum(total) AS DECIMAL(38, 18)) AS amount",
+    "sum(excess) AS excess",
 ]
 
 
@@ -38,8 +38,9 @@ def daily_rows(events: DataFrame) -> DataFrame:
     """Collapse matchable event rows to one row per ``(user_id, value_prop, day)``.
 
     Columns: the key, ``day``, ``n_prints``, ``n_taps``, ``n_payments`` (row
-    counts, repeats included) and ``amount`` (exact decimal sum of non-null
-    payment totals, null when there are none).
+    counts, repeats included), ``amount`` (exact decimal sum of non-null
+    payment totals, null when there are none) and ``excess`` (the sum of what
+    the decimal cannot hold, else null).
     """
     return (events.where(matchable(events))
             .groupBy(*KEY, "day")
@@ -51,12 +52,12 @@ def daily_activity(tables: EventTables) -> DataFrame:
 
     Rows need a non-null user and offer and a valid date; offers compare
     exactly.  ``amount`` is the exact sum of non-null totals that day (0 when
-    none), returned as a double.
+    none), returned as a double.  Totals of 10**14 or more are added as
+    doubles, and a NaN among the totals makes the amount NaN.
     """
     d = daily_rows(all_events(tables))
     return d.select(*KEY, "day", "n_prints", "n_taps", "n_payments",
-                    F.coalesce(F.col("amount"), F.lit(0).cast(AMOUNT_SUM)).cast("double")
-                    .alias("amount"))
+                    F.expr(amount_expr()).alias("amount"))
 
 
 def with_history(daily: DataFrame, lookback_days: int,
@@ -65,8 +66,8 @@ def with_history(daily: DataFrame, lookback_days: int,
 
     Over ``W = [day - N, day - 1]`` of the same key: ``prior_prints``,
     ``prior_taps``, ``prior_payments`` (row counts), ``print_days``,
-    ``tap_days``, ``payment_days`` (distinct dates) and ``prior_amount``
-    (exact decimal sum, null when no total).  Over the key's whole history:
+    ``tap_days``, ``payment_days`` (distinct dates), ``prior_amount``
+    (exact decimal sum, null when no total) and ``prior_excess``.  Over the key's whole history:
     ``first_tap`` (earliest day with a tap, or the least ``tap_min`` when
     the rows carry one).  Both frames share one
     partitioning and ordering, so Spark evaluates them in a single window
@@ -87,6 +88,7 @@ def with_history(daily: DataFrame, lookback_days: int,
         f"count(CASE WHEN n_taps > 0 THEN 1 END) {hist} AS tap_days",
         f"count(CASE WHEN n_payments > 0 THEN 1 END) {hist} AS payment_days",
         f"CAST(sum(amount) {hist} AS DECIMAL(38, 18)) AS prior_amount",
+        f"sum(excess) {hist} AS prior_excess",
         (f"min(tap_min) {whole} AS first_tap" if "tap_min" in daily.columns
          else f"min(CASE WHEN n_taps > 0 THEN day END) {whole} AS first_tap"),
     )
@@ -102,8 +104,7 @@ def trailing_metrics(tables: EventTables, lookback_days: int = 21) -> DataFrame:
     h = with_history(daily_rows(all_events(tables)), lookback_days)
     return h.select(*KEY, "day", "prior_prints", "prior_taps", "prior_payments",
                     "print_days", "tap_days", "payment_days",
-                    F.coalesce(F.col("prior_amount"), F.lit(0).cast(AMOUNT_SUM)).cast("double")
-                    .alias("prior_amount"))
+                    F.expr(amount_expr("prior_amount", "prior_excess")).alias("prior_amount"))
 
 
 def prior_activity_days(tables: EventTables, lookback_days: int = 21, recent_days: int = 8,
@@ -135,7 +136,6 @@ def prior_activity_days(tables: EventTables, lookback_days: int = 21, recent_day
     earlier = daily.select(*KEY, F.col("day").alias("prior_day"),
                            F.col("n_prints").alias("prints"), F.col("n_taps").alias("taps"),
                            F.col("n_payments").alias("payments"),
-                           F.coalesce(F.col("amount"), F.lit(0).cast(AMOUNT_SUM)).cast("double")
-                           .alias("amount"))
+                           F.expr(amount_expr()).alias("amount"))
     return wanted.join(earlier, [*KEY, "prior_day"]).select(
         "day", *KEY, "prior_day", "prints", "taps", "payments", "amount")

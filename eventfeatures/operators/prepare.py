@@ -2,12 +2,13 @@
 
 Every operator downstream works on a flat *event frame* with the columns
 
-``source, user_id, value_prop, position, raw_day, day, total, landed_at``
+``source, user_id, value_prop, position, raw_day, day, total, excess, landed_at``
 
 where ``day`` is the lenient date of ``raw_day`` (``day`` of prints and taps,
 ``pay_date`` of payments) and ``total`` is null except for payments.  Amounts
 are exact decimals from the start, so decimal inputs keep every digit and
-double inputs are read at their shortest decimal text.
+double inputs are read at their shortest decimal text; ``excess`` holds the few amounts
+that are too large for that or no numbers (see :mod:`eventfeatures.functions.money`).
 Selecting a required column that an input lacks raises Spark's
 ``AnalysisException`` when the operator is called.
 """
@@ -18,14 +19,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventfeatures.functions.dates import lenient_date_expr
+from eventfeatures.functions.money import amount_exprs
 from eventfeatures.sources.tables import EventTables
 
 NO_VALID_DATES = "No valid dates found in the prints data."
 
 EVENT_COLUMNS = ["source", "user_id", "value_prop", "position", "raw_day", "day", "total",
-                 "landed_at"]
+                 "excess", "landed_at"]
 
 
 def flatten_event_data(df: DataFrame, source: str) -> DataFrame:
@@ -46,26 +49,30 @@ def event_frame(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataF
     projection is one SQL select list, so building it costs a single call
     into the JVM however many tables a plan unions.
     """
+    # Text ids stay text; ids of all number types become 64-bit integers.
+    text = "user_id" in df.columns and df.schema["user_id"].dataType == StringType()
+    user = f"CAST(user_id AS {'STRING' if text else 'BIGINT'}) AS user_id"
     landed = ("CAST(landed_at AS TIMESTAMP)" if "landed_at" in df.columns
               else "CAST(NULL AS TIMESTAMP)")
     extra = [f"`{k}`" for k in keep]
     if source == "payments":
         raw = "CAST(pay_date AS STRING)"
+        total, excess = amount_exprs("total")
         return df.selectExpr(
-            "'payments' AS source", "CAST(user_id AS BIGINT) AS user_id",
+            "'payments' AS source", user,
             "CAST(value_prop AS STRING) AS value_prop", "CAST(NULL AS BIGINT) AS position",
             f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
-            "CAST(total AS DECIMAL(32, 18)) AS total", f"{landed} AS landed_at", *extra)
+            f"{total} AS total", f"{excess} AS excess", f"{landed} AS landed_at", *extra)
     raw = "CAST(day AS STRING)"
     # A payload without a slot (older layouts carry only the offer) gives a null position.
     payload = df.schema["event_data"].dataType if "event_data" in df.columns else None
     has_position = hasattr(payload, "fieldNames") and "position" in payload.fieldNames()
     position = "CAST(event_data.position AS BIGINT)" if has_position else "CAST(NULL AS BIGINT)"
     return df.selectExpr(
-        f"'{source}' AS source", "CAST(user_id AS BIGINT) AS user_id",
+        f"'{source}' AS source", user,
         "event_data.value_prop AS value_prop", f"{position} AS position",
         f"{raw} AS raw_day", f"{lenient_date_expr(raw)} AS day",
-        "CAST(NULL AS DECIMAL(32, 18)) AS total", f"{landed} AS landed_at", *extra)
+        "CAST(NULL AS DECIMAL(32, 18)) AS total", "CAST(NULL AS DOUBLE) AS excess", f"{landed} AS landed_at", *extra)
 
 
 SOURCES = ("prints", "taps", "payments")

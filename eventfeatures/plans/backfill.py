@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventfeatures.functions.dates import as_date, run_cutoff, run_date
-from eventfeatures.functions.money import AMOUNT_SUM, exact_amount, total
+from eventfeatures.functions.money import sum_amounts, total
 from eventfeatures.operators.features import (active_rows, grain_features, impression_features,
                                               select_features)
 from eventfeatures.operators.history import KEY, with_history
@@ -110,8 +110,7 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
              .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
                   F.count(F.when(src == "taps", 1)).alias("n_taps"),
                   F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                  F.sum(F.when(src == "payments", exact_amount("total"))).cast(AMOUNT_SUM)
-                  .alias("amount")))
+                  *sum_amounts()))
     first_use = F.greatest(F.col("run"), F.col("first_run"))
     fanned = (daily.join(span_table, "day")
               .where(first_use <= F.col("last_run"))
@@ -124,7 +123,7 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
     per_run = (fanned.repartition(*KEY).groupBy("as_of", *KEY, "day")
                .agg(F.sum("n_prints").alias("n_prints"), F.sum("n_taps").alias("n_taps"),
                     F.sum("n_payments").alias("n_payments"),
-                    F.sum("amount").cast(AMOUNT_SUM).alias("amount")))
+                    *sum_amounts("amount")))
     history = with_history(per_run, n, ("as_of",)).drop("first_tap")
 
     # Over all tap history, one row per key: the earliest tap among those that each run saw first.

@@ -17,6 +17,9 @@ Configuration (a plain mapping, for example parsed from YAML)::
       max_files: 1             # partitions is accepted as well
       partition_by: []         # e.g. [day] for columnar outputs
 
+The older layout with the sections ``ingest``, ``transform`` and ``load`` is accepted as well
+(see :func:`standard_config`).
+
 Each run rereads all inputs and replaces the output, so a daily rerun after
 more files land moves the anchor, absorbs late rows, and a run restarted
 after a failure leaves exactly the output of an uninterrupted run.
@@ -31,7 +34,27 @@ from pyspark.sql import functions as F
 
 from eventfeatures.operators.features import impression_features
 from eventfeatures.sinks import write_table
-from eventfeatures.sources.config import read_sources
+from eventfeatures.sources.config import ROLES, read_sources
+
+
+def standard_config(config: Mapping) -> Mapping:
+    """``config`` in the layout above.
+
+    A configuration with an ``ingest`` section lists its sources as ``ingest.files``: prints, taps
+    and payments in this order, each with ``path``, ``format`` and reader ``options``.  Its ``load``
+    section has ``output_path``, ``partitions`` (the number of files) and ``format``.  User ids may
+    be of any kind there, so they are compared and written as text.
+    """
+    if "ingest" not in config:
+        return config
+    files = config["ingest"]["files"]
+    if len(files) != len(ROLES):
+        raise ValueError(f"ingest.files must list {', '.join(ROLES)}; got {len(files)} entries")
+    load = config["load"]
+    return {"sources": {role: {**spec, "text_ids": True} for role, spec in zip(ROLES, files)},
+            "transform": config.get("transform", {}),
+            "output": {"path": load["output_path"], "max_files": load.get("partitions"),
+                       "format": load.get("format", "csv")}}
 
 
 def transform_settings(config: Mapping) -> dict:
@@ -47,6 +70,7 @@ def transform_settings(config: Mapping) -> dict:
 
 def build_features(spark: SparkSession, config: Mapping) -> DataFrame:
     """Read the configured sources and return the feature table."""
+    config = standard_config(config)
     tables = read_sources(spark, config["sources"])
     return impression_features(tables, **transform_settings(config))
 
@@ -57,7 +81,7 @@ def run_feature_job(spark: SparkSession, config: Mapping) -> str:
     Fails with ``ValueError`` when prints hold no valid date, before
     anything is written.
     """
-    out = dict(config["output"])
+    out = dict(standard_config(config)["output"])
     return write_features(build_features(spark, config), out)
 
 

@@ -18,9 +18,11 @@ FEATURE_SCHEMA = StructType([
 ])
 
 
-def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feature_csv(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
     """A feature table written as CSV with a header; the header must name the columns in order."""
-    return (spark.read.schema(FEATURE_SCHEMA).option("header", "true")
+    schema = StructType([StructField(f.name, StringType()) if text_ids and f.name == "user_id" else f
+                         for f in FEATURE_SCHEMA])
+    return (spark.read.schema(schema).option("header", "true")
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfeatures.functions.dates import utc_date
-from eventfeatures.functions.money import AMOUNT_SUM, exact_amount
+from eventfeatures.functions.money import amount_expr, sum_amounts
 from eventfeatures.operators.history import KEY
 from eventfeatures.operators.prepare import all_events, matchable
 from eventfeatures.plans.backfill import backfill_features
@@ -17,7 +17,7 @@ from eventfeatures.sources.tables import EventTables
 
 FEATURE_KEY = ["day", *KEY]
 ACTIVITY_KEY = [*KEY, "day"]
-ACTIVITY_MEASURES = ["n_prints", "n_taps", "n_payments", "amount"]
+ACTIVITY_MEASURES = ["n_prints", "n_taps", "n_payments", "amount", "excess"]
 
 
 def upsert_feature_runs(tables: EventTables, first: dt.date, last: dt.date, table_path: str,
@@ -47,8 +47,7 @@ def landed_activity(tables: EventTables) -> DataFrame:
             .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
                  F.count(F.when(src == "taps", 1)).alias("n_taps"),
                  F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                 F.coalesce(F.sum(exact_amount("total")), F.lit(0)).cast(AMOUNT_SUM)
-                 .alias("amount")))
+                 *sum_amounts()))
 
 
 def upsert_daily_activity(tables: EventTables, table_path: str) -> DataFrame:
@@ -60,7 +59,7 @@ def upsert_daily_activity(tables: EventTables, table_path: str) -> DataFrame:
     stored = write_batches(landed_activity(tables), table_path, *ACTIVITY_KEY)
     return totals(stored, ACTIVITY_KEY, ACTIVITY_MEASURES).select(
         *ACTIVITY_KEY, "n_prints", "n_taps", "n_payments",
-        F.col("amount").cast("double").alias("amount"), F.col(BATCH).alias("last_landed"))
+        F.expr(amount_expr()).alias("amount"), F.col(BATCH).alias("last_landed"))
 
 
 def upserted_activity_sql() -> str:

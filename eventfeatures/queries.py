@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfeatures.operators import (approx, attribution, click_model, features, history, prepare,
-                                    quality, recency)
+from eventfeatures.operators import (approx, attribution, click_model, cohorts, features, history,
+                                    payments, prepare, quality, recency)
 from eventfeatures.functions.money import total
-from eventfeatures.plans import backfill
+from eventfeatures.plans import backfill, drift
 from eventfeatures.plans import tables as keyed
 from eventfeatures.plans.readback import read_feature_csv, read_feature_parquet
 from eventfeatures.session import run_folder
@@ -332,3 +332,28 @@ def feature_revision_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_tables(spark, folder)
     return backfill.revision_report(
         backfill.backfill_features(tables, AUGUST_FIRST, AUGUST_LAST))
+
+
+def payment_last_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with the payer's last tap or view of the offer in the 21 days up to it."""
+    return payments.last_contact(load_tables(spark, folder))
+
+
+def payment_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """200 payments of each offer to check by hand, large ones more likely."""
+    return payments.audit_sample(load_tables(spark, folder).payments)
+
+
+def offer_conversion_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Taps and payments within one, two and three weeks of first seeing an offer, by week."""
+    return cohorts.conversion_cohorts(load_tables(spark, folder))
+
+
+def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Prints, taps, payments and users for every combination of offer, week and slot."""
+    return cohorts.funnel_totals(load_tables(spark, folder))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How August's daily runs move the distribution of each feature of each output day."""
+    return drift.drift_report(backfill.backfill_features(load_tables(spark, folder), AUGUST_FIRST, AUGUST_LAST))

@@ -36,7 +36,7 @@ SELECT user_id, value_prop, day,
        count_if(source = 'prints') AS n_prints,
        count_if(source = 'taps') AS n_taps,
        count_if(source = 'payments') AS n_payments,
-       CAST(coalesce(sum(CAST(total AS DECIMAL(32, 18))), 0) AS DOUBLE) AS amount
+       CAST(coalesce(sum(total), 0) AS DOUBLE) + coalesce(sum(excess), 0D) AS amount
 FROM (SELECT * FROM {prints} UNION ALL SELECT * FROM {taps} UNION ALL SELECT * FROM {payments})
 WHERE user_id IS NOT NULL AND value_prop IS NOT NULL AND day IS NOT NULL
 GROUP BY user_id, value_prop, day

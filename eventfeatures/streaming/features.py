@@ -70,7 +70,7 @@ def start_impression_features(streams: EventTables, state: str, output: str, che
                               recent_days: int = 8) -> StreamingQuery:
     """Start the query; after every batch ``output`` holds the current feature table."""
     spark = streams.prints.sparkSession
-    events = all_events(streams).select("source", *KEY, "day", "total")
+    events = all_events(streams).select("source", *KEY, "day", "total", "excess")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import re
 
+from eventfeatures.plans.job import run_feature_job
+from eventfeatures.plans.readback import read_feature_csv
+from eventfeatures.sinks import data_files
 from eventfeatures.sources import landed
-from eventfeatures.sources.config import read_payments_csv, read_sources
+from eventfeatures.sources.config import read_payments_csv, read_source, read_sources
 from tests.helpers import rows_of
 
 # Made-up landed lines, including the kinds of damage seen in landing areas.
@@ -160,9 +163,52 @@ def test_missing_source_path_fails(spark, tmp_path):
         read_sources(spark, sources)
 
 
-def test_csv_separator_regex_respects_quotes():
-    parts = re.split(landed._CSV_SEPARATOR, 'a,"b, c",d')
-    assert parts == ["a", '"b, c"', "d"]
+def test_csv_fields_end_at_commas_outside_quotes(spark):
+    lines = {'a,"b, c",d': ["a", "b, c", "d"], '2024-01-01,1.5,7,"abc': ["2024-01-01", "1.5", "7", "abc"],
+             '1,"a,b': ["1", "a,b"], '"x ""y"" z",,': ['x "y" z', None, None], 'a"b,c"d': ['a"b', 'c"d'], '""': [None], ",": [None, None], ",2.5,,7": [None, "2.5", None, "7"],
+             '"' + "long, " * 20_000 + '",1': ["long, " * 20_000, "1"]}
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", landed.split_csv(landed.F.col("line")))
+    assert dict(map(tuple, rows.collect())) == lines
+
+
+def test_job_and_scans_read_lines_alike(spark, tmp_path):
+    # Lines made up to look like damaged input.
+    good = '{"day": "2024-06-01", "event_data": {"value_prop": "A", "position": 1}, "user_id": 5}'
+    lines = [good, f"[{good}, {good}]", good.replace('"', "'"), f"{good} text", good.replace('"A"', "7"), ""]
+    for name in ("prints", "taps"):
+        (tmp_path / name).write_text("\n".join(lines))
+    (tmp_path / "pays").write_text('pay_date,total,user_id,value_prop\n2024-01-01,1.5,7,"abc\n')
+    paths = {name: str(tmp_path / name) for name in ("prints", "taps", "pays")}
+    scanned = landed.ingest_files(spark, paths)
+    tables = read_sources(spark, {"prints": {"path": paths["prints"]}, "taps": {"path": paths["taps"]},
+                                  "payments": {"path": paths["pays"], "format": "csv"}})
+    assert rows_of(tables.prints.select("day", "user_id", "event_data.value_prop", "event_data.position")) == \
+        rows_of(scanned.where("source = 'prints'").select("day", "user_id", "value_prop", "position"))
+    assert [tuple(r) for r in tables.payments.collect()] == [("2024-01-01", 1.5, 7, "abc")]
+    assert tables.prints.where("user_id = 5").count() == 2
+
+
+def test_payment_reader_options_take_effect(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("pay_date;total;user_id;value_prop\n2024-08-01;2.5;7;A, B\n")
+    spec = {"path": str(tmp_path), "format": "csv", "options": {"header": True, "inferSchema": True, "sep": ";"}}
+    row = read_source(spark, "payments", spec).first()
+    assert (str(row.pay_date), row.total, row.user_id, row.value_prop) == ("2024-08-01", 2.5, 7, "A, B")
+
+
+def test_configuration_by_list_position(spark, tmp_path):
+    """Sources listed in order, text ids, and earlier output replaced."""
+    event = '{{"day": "2024-06-0{}", "event_data": {{"value_prop": "A"}}, "user_id": "u{}"}}\n'
+    (tmp_path / "prints.json").write_text(event.format(5, 1) + event.format(4, 1) + event.format(5, "01"))
+    (tmp_path / "taps.json").write_text(event.format(5, 1))
+    (tmp_path / "pays.csv").write_text("pay_date;total;user_id;value_prop\n2024-06-04;2.5;u1;A\n2024-06-04;9;u2;A\n")
+    files = [{"path": str(tmp_path / n), "format": n.rpartition(".")[2]} for n in ("prints.json", "taps.json", "pays.csv")]
+    files[2]["options"] = {"header": True, "inferSchema": True, "sep": ";"}
+    config = {"ingest": {"files": files}, "transform": {"time_frame_on_days": 21},
+              "load": {"output_path": str(tmp_path / "out"), "partitions": 1, "format": "csv"}}
+    for _ in range(2):
+        out = run_feature_job(spark, config)
+    assert [tuple(r)[1:] for r in read_feature_csv(spark, out, text_ids=True).collect()] == [("u1", "A", 1, 1, 0, 1, 2.5)]
+    assert len(data_files(spark, out)) == 1
 
 
 def test_line_numbers_survive_split_files(spark, tmp_path):
