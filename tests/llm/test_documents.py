@@ -260,3 +260,44 @@ def test_texts_that_nearly_agree_give_no_pairs(spark, tmp_path):
     # None is linked yet, so the links found must be one for each pair of copies.
     exact = near_duplicates.candidates(sets.withColumn("label", near_duplicates.F.col("node")), 90, members)
     assert exact.count() == 150
+
+
+def total_cost(lengths, capacities, cost):
+    bins, places, final = packing.best_fit(np.array(lengths), capacities, cost)
+    for b, size in enumerate(final):
+        own = sorted((int(places[i]), lengths[i]) for i in np.flatnonzero(bins == b))
+        assert [a for a, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= size
+    return sum(map(cost, final.tolist())), sorted(final.tolist())
+
+
+def test_bin_sizes_follow_from_their_cost():
+    lengths = [3, 3, 1, 1, 6, 2]
+    assert total_cost(lengths, (4, 8), lambda n: n * n) == (16 * 2 + 64, [4, 4, 8])
+    assert total_cost(lengths, (4, 8), lambda n: n ** 0.5)[1] == [8, 8]
+    rng = np.random.default_rng(1)
+    mixed = rng.lognormal(6.2, 1.1, 5_000).clip(1, 4_096).astype(int).tolist()
+    found, sizes = total_cost(mixed, packing.CAPACITIES, packing.attention_cost)
+    assert min(map(sizes.count, packing.CAPACITIES)) > 100
+    assert found < 0.95 * total_cost(mixed, (4_096,), packing.attention_cost)[0]
+
+
+def test_packing_costs_little_more_than_the_best():
+    def partitions(rest):
+        if not rest:
+            yield []
+            return
+        for own in partitions(rest[1:]):
+            yield [[rest[0]], *own]
+            for k in range(len(own)):
+                yield [*own[:k], [rest[0], *own[k]], *own[k + 1:]]
+
+    rng, got, best = random.Random(8), 0, 0
+    cost = lambda n: n * (1 + n / 16)
+    for _ in range(60):
+        lengths = [rng.randint(1, 16) for _ in range(7)]
+        price = lambda own: cost(next((c for c in (4, 8, 16) if c >= sum(own)), 10**6))
+        least = min(sum(map(price, p)) for p in partitions(lengths))
+        found, _ = total_cost(lengths, (4, 8, 16), cost)
+        assert found <= 1.6 * least
+        got, best = got + found, best + least
+    assert got <= 1.1 * best
