@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from eventfeatures.functions.money import amount_expr
 from eventfeatures.operators.history import KEY, daily_rows, with_history
 from eventfeatures.operators.prepare import all_events, latest_day
+from eventfeatures.session import run_folder
 from eventfeatures.sources.tables import EventTables
 
 FEATURES = ["print_days", "tap_days", "payment_days", "prior_prints", "prior_taps",
@@ -44,6 +45,14 @@ def training_rows(tables: EventTables, lookback_days: int = 21) -> DataFrame:
                     (F.col("n_taps") > 0).cast("double").alias("label")))
 
 
+def stored_rows(tables: EventTables, lookback_days: int = 21) -> DataFrame:
+    """:func:`training_rows`, written once for the many passes that training makes over them."""
+    spark = tables.prints.sparkSession
+    path = run_folder(spark, "click-rows")
+    training_rows(tables, lookback_days).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -63,7 +72,7 @@ def train(tables: EventTables, holdout_days: int = 8,
           lookback_days: int = 21) -> tuple[PipelineModel, DataFrame]:
     """Fit the model; returns it with a one-row report of sizes, held-out AUC and weights."""
     anchor = latest_day(tables.prints)
-    rows = training_rows(tables, lookback_days)
+    rows = stored_rows(tables, lookback_days)
     fit_rows, test_rows = split_by_day(rows, anchor, holdout_days)
     model = _pipeline().fit(fit_rows)
     scored = model.transform(test_rows)
@@ -96,3 +105,62 @@ def score_recent(model: PipelineModel, tables: EventTables, recent_days: int = 8
     return (scored.select("day", *KEY, p.alias("p"))
             .select("day", *KEY, F.col("p").alias("click_probability"),
                     rank.alias("rank_in_day")))
+
+
+BANDS = 10_000
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """``auc`` by ``week`` for rows ``week, p, label``: the chance that a clicked row scores above
+    another one, ties counting half.  Null where all rows of a week are alike.
+
+    Rows are counted per score.  Running counts come from narrow bands of scores first and then
+    from the bands, so that no task orders all scores of a week.
+    """
+    count = lambda label, name: F.count(F.when(F.col("label") == label, 1)).alias(name)
+    scores = (scored.groupBy("week", "p").agg(count(1, "clicked"), count(0, "other"))
+              .withColumn("band", F.floor(F.col("p") * BANDS)))
+    below = F.sum("other").over(Window.partitionBy("week", "band").orderBy("p")) - F.col("other")
+    bands = scores.withColumn("below", below).groupBy("week", "band").agg(
+        F.sum("clicked").alias("clicked"), F.sum("other").alias("other"),
+        F.sum(F.col("clicked") * (F.col("below") + F.col("other") / 2)).alias("won"))
+    lower = F.sum("other").over(Window.partitionBy("week").orderBy("band")) - F.col("other")
+    pairs = (F.sum("clicked") * F.sum("other")).cast("double")
+    return (bands.withColumn("won", F.col("won") + F.col("clicked") * lower).groupBy("week")
+            .agg(F.when(pairs > 0, F.sum("won") / pairs).alias("auc")))
+
+
+def backtest(tables: EventTables, weeks: list[dt.date], lookback_days: int = 21) -> DataFrame:
+    """How well a model trained on all earlier days predicts the clicks of each seven days from a
+    date in ``weeks``.
+
+    Columns: ``week, train_rows, test_rows, clicks, log_loss, base_log_loss, auc``.  ``log_loss`` is
+    the mean of -ln(probability given to what happened), ``base_log_loss`` the same if every row
+    gets the click rate of the training days.  Weeks without rows, or whose training days hold
+    only one outcome, are left out.  Nothing from a week's first day on changes its model.
+    """
+    rows = stored_rows(tables, lookback_days)
+    spark = rows.sparkSession
+    before = [F.struct(F.lit(w).alias("week"), F.lit(w + dt.timedelta(days=7)).alias("end")) for w in weeks]
+    sizes = (rows.select("day", "label", F.explode(F.array(*before)).alias("w"))
+             .select("day", "label", "w.*").where("day < end").groupBy("week")
+             .agg(F.count(F.when(F.col("day") < F.col("week"), 1)).alias("train_rows"),
+                  F.avg(F.when(F.col("day") < F.col("week"), F.col("label"))).alias("rate"),
+                  F.count(F.when(F.col("day") >= F.col("week"), 1)).alias("test_rows"))
+             .where("test_rows > 0 AND rate > 0 AND rate < 1"))
+    sizes = spark.createDataFrame(sizes.collect(), sizes.schema)  # a row for each week
+    scored = rows.limit(0).select(F.lit(None).cast("date").alias("week"), "label", F.lit(0.0).alias("p"))
+    for week in sorted(r.week for r in sizes.collect()):
+        model = _pipeline().fit(rows.where(F.col("day") < F.lit(week)))
+        test = rows.where(F.col("day").between(F.lit(week), F.lit(week + dt.timedelta(days=6))))
+        scored = scored.union(model.transform(test).select(
+            F.lit(week).alias("week"), "label", vector_to_array("probability")[1].alias("p")))
+    path = run_folder(spark, "click-backtest")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
+    # A probability of 0 for what happened would make the mean infinite.
+    loss = lambda p: -F.log(F.greatest(F.when(F.col("label") == 1, p).otherwise(1 - p), F.lit(1e-15)))
+    return (scored.join(F.broadcast(sizes), "week").groupBy("week", "train_rows", "test_rows")
+            .agg(F.sum("label").cast("long").alias("clicks"), F.avg(loss(F.col("p"))).alias("log_loss"),
+                 F.avg(loss(F.col("rate"))).alias("base_log_loss"))
+            .join(ranking_quality(scored), "week"))

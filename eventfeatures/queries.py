@@ -357,3 +357,9 @@ def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How August's daily runs move the distribution of each feature of each output day."""
     return drift.drift_report(backfill.backfill_features(load_tables(spark, folder), AUGUST_FIRST, AUGUST_LAST))
+
+
+def click_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week in July and August, how a click model of the past predicts the next week."""
+    mondays = [dt.date(2024, 7, 1) + dt.timedelta(weeks=k) for k in range(9)]
+    return click_model.backtest(load_tables(spark, folder), mondays)

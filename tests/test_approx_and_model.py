@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventfeatures.operators import approx, click_model
 from eventfeatures.operators.prepare import event_frame, matchable
-from eventfeatures.sources.tables import load_tables
+from eventfeatures.sources.tables import EventTables, load_tables
 
 
 def test_users_per_offer_day_within_tolerance(spark, sf01):
@@ -63,3 +67,22 @@ def test_click_model_beats_chance_on_held_out_days(spark, sf01):
     assert scored.where("click_probability < 0 or click_probability > 1").count() == 0
     top = scored.where("rank_in_day = 1").groupBy("day", "user_id").count()
     assert top.where("count > 1").count() == 0
+
+
+def test_ranking_quality_counts_ties_half(spark):
+    rng = random.Random(3)
+    rows = [(dt.date(2024, 7, 1), rng.choice([0.1, 0.10001, 0.5, rng.random()]), float(rng.random() < 0.3)) for _ in range(300)]
+    rows.append((dt.date(2024, 7, 8), 0.5, 1.0))
+    hit, miss = ([p for w, p, y in rows[:300] if y == v] for v in (1.0, 0.0))
+    want = sum((a > b) + (a == b) / 2 for a in hit for b in miss) / len(hit) / len(miss)
+    got = dict(map(tuple, click_model.ranking_quality(spark.createDataFrame(rows, "week date, p double, label double")).collect()))
+    assert got == {rows[0][0]: pytest.approx(want), rows[-1][0]: None}
+
+
+def test_later_events_change_no_earlier_week(spark, sf001):
+    tables, weeks = load_tables(spark, sf001), [dt.date(2024, 7, 1), dt.date(2024, 8, 5)]
+    early = EventTables(*(df.where(f"btrim({c}, ' \\t') < '2024-07-08'") for df, c in (
+        (tables.prints, "day"), (tables.taps, "day"), (tables.payments, "pay_date"))))
+    whole, part = ([tuple(r) for r in click_model.backtest(t, weeks).orderBy("week").collect()] for t in (tables, early))
+    assert [r[0] for r in whole] == weeks and len(part) == 1
+    assert part[0][0] == weeks[0] and part[0][1:] == pytest.approx(whole[0][1:], rel=1e-5)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 
+from eventfeatures.plans.erasure import erase_users
 from eventfeatures.plans.job import run_feature_job
 from eventfeatures.plans.readback import read_feature_csv
 from eventfeatures.sinks import data_files
@@ -241,3 +242,19 @@ def test_payment_files_may_have_further_columns(spark, tmp_path):
     (tmp_path / "b.csv").write_text("pay_date,total,user_id,value_prop\n2024-08-02,1.0,8,B\n")
     rows = sorted(tuple(r) for r in read_payments_csv(spark, str(tmp_path)).collect())
     assert rows == [("2024-08-01", 2.5, 7, "A"), ("2024-08-02", 1.0, 8, "B")]
+
+
+def test_lines_of_erased_users_are_left_out(spark, tmp_path):
+    # Lines made up for this test, some damaged.
+    files = {"prints/dt=2024-06-01/a b.json": ['{"user_id": 12}', '{"user_id": "12"', "", "user 120\r", "x12y", "é 7"],
+             "pays/b.csv": ["total,user_id", "1.12,5", "3,7", "2,512"], "pays/c.csv": ["12"]}
+    for name, lines in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
+    users = spark.createDataFrame([(12,), (12,), (None,), (-7,)], "user_id long")
+    want = {"prints/dt=2024-06-01/a b.json": b"\nuser 120\r\n", "pays/b.csv": b"total,user_id\n2,512\n"}
+    for source, into in (("in", "once"), ("once", "twice"), ("in", "once")):
+        assert tuple(erase_users(spark, str(tmp_path / source), users, str(tmp_path / into)).first()) == (2, 4)
+        found = {str(p.relative_to(tmp_path / into)): p.read_bytes() for p in (tmp_path / into).rglob("*")
+                 if p.is_file() and not p.name.startswith(".")}
+        assert found == want
