@@ -30,6 +30,8 @@ BATCH_SHINGLES = 1_000_000
 MEETING = 1_024
 HALF = np.uint64(32)
 COMPARED = 256
+#: Ranges of members, and groups of sets, that each task takes one after another.
+GROUPS = 4
 
 
 def _sets(batches, width: int):
@@ -187,7 +189,7 @@ def linkable_sets(docs: DataFrame, width: int, percent: int, folder: str) -> Dat
     The ``shared`` members that other sets have too stand in ``folder/file`` from place ``at``,
     and any two sets that are similar enough have one of their ``keys`` in common.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrays = "nodes binary, sizes binary, runs binary, members binary"
     return (docs.select("text").mapInArrow(_postings(width, parts), f"part int, {arrays}")
             .groupBy("part").applyInArrow(_count(parts), f"group int, {arrays}, often binary")
