@@ -5,9 +5,8 @@
     learns which of its shingles others have.  A set with too few of those links to nothing.
 3.  Two similar sets share one of their rarest shingles, so sets meet by those.  Where they
     meet, signature trees find the pairs that may be similar enough.
-4.  Pairs are compared in full, first only as many as connect each meeting.  Then sets of
-    different components are compared where they meet, so that only links leave the task,
-    however many pairs nearly agree.  No link between components is missed.
+4.  Pairs are compared in full, first only as many as connect each meeting, then all
+    between the components that came out.  No link between components is missed.
 
 Members of sets lie in flat files on shared storage, from which tasks read those they compare.
 """
@@ -233,8 +232,9 @@ def _similar(folder: str, sets: dict[str, np.ndarray], i: np.ndarray, j: np.ndar
     return np.concatenate(out)
 
 
-def _meet(percent: int, folder: str | None):
-    """Pairs that connect each meeting; with ``folder``, only those that are similar enough."""
+def _meet(percent: int, folder: str | None, every: bool):
+    """Pairs that connect each meeting, or ``every`` pair; with ``folder``, only those that are
+    similar enough."""
     def pairs(rows: pa.Table):
         node, (_, label) = rows["node"].to_numpy(), np.unique(rows["label"].to_numpy(), return_inverse=True)
         sets = {c: rows[c].to_numpy() for c in ("size", "shared", "file", "at")}
@@ -246,7 +246,7 @@ def _meet(percent: int, folder: str | None):
         found = ((i[k], j[k]) for i, j in found for k in [label[i] != label[j]])
         if folder:
             found = ((i[k], j[k]) for i, j in found for k in [_similar(folder, sets, i, j, percent)])
-        found = [(node[i], node[j]) for i, j in spanning(found, label)]
+        found = [(node[i], node[j]) for i, j in (found if every else spanning(found, label))]
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (node[:0], node[:0])
 
     def meet(batches):
@@ -271,10 +271,10 @@ def _meet(percent: int, folder: str | None):
     return meet
 
 
-def candidates(sets: DataFrame, percent: int, folder: str | None = None) -> DataFrame:
+def candidates(sets: DataFrame, percent: int, folder: str | None = None, every: bool = False) -> DataFrame:
     """Distinct pairs ``a, b`` of nodes with different labels that meet by a key and may be similar
-    enough, as many as connect each meeting; with the ``folder`` of the sets' members, pairs
-    that surely are.
+    enough, as many as connect each meeting or ``every`` one; with the ``folder`` of the sets'
+    members, pairs that surely are.
 
     Of meetings with the same sets only one is held.  Large ones are split into blocks, and
     each pair of blocks meets in a task of its own.
@@ -292,7 +292,7 @@ def candidates(sets: DataFrame, percent: int, folder: str | None = None) -> Data
             .withColumn("low", F.least(block, other)).withColumn("high", F.greatest(block, other))
             .select("key", "low", "high", "node", "label", "size", "shared", "file", "at", "bits"))
     return (rows.repartition(n, "key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(_meet(percent, folder), "a long, b long").distinct())
+            .mapInArrow(_meet(percent, folder, every), "a long, b long").distinct())
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -329,7 +329,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(similar(pairs, sets, percent, members), f"{folder}/links")
     labels = components(links, f"{folder}/first")
     labelled = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    more = stored(candidates(labelled, percent, members), f"{folder}/more")
+    # Two sets may meet many times, so pairs are made distinct before they are compared.
+    more = stored(similar(candidates(labelled, percent, every=True), sets, percent, members), f"{folder}/more")
     if not more.isEmpty():
         labels = components(links.union(more), f"{folder}/all")
 
