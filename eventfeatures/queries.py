@@ -10,14 +10,16 @@ parameters (21-day lookback, 8-day output period).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeatures.operators import (approx, attribution, click_model, cohorts, features, history,
-                                    payments, prepare, quality, recency)
+                                    payments, prepare, quality, reach, recency, slot_lift)
+from eventfeatures.operators import next_offers as further
 from eventfeatures.functions.money import total
-from eventfeatures.plans import backfill, drift
+from eventfeatures.plans import backfill, drift, landed_history
 from eventfeatures.plans import tables as keyed
 from eventfeatures.plans.readback import read_feature_csv, read_feature_parquet
 from eventfeatures.session import run_folder
@@ -363,3 +365,29 @@ def click_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week in July and August, how a click model of the past predicts the next week."""
     mondays = [dt.date(2024, 7, 1) + dt.timedelta(weeks=k) for k in range(9)]
     return click_model.backtest(load_tables(spark, folder), mondays)
+
+
+def history_at_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """For every nightly batch of prints, what had landed about their users and offers before."""
+    tables = load_tables(spark, folder)
+    name = f"landed_history_{uuid.uuid4().hex}"
+    landed_history.store_batches(tables, name, run_folder(spark, "landed-history"),
+                                 landed_history.bucket_count(tables))
+    return landed_history.known_at_landing(spark, name)
+
+
+def offer_reach_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Users reached by each offer in every run of whole weeks of summer 2024."""
+    path = run_folder(spark, "daily-reach")
+    reach.daily_reach(load_tables(spark, folder).prints).write.parquet(path)
+    return reach.reach_by_period(spark.read.parquet(path), dt.date(2024, 6, 3), dt.date(2024, 8, 25))
+
+
+def next_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three further offers for every paying user."""
+    return further.next_offers(load_tables(spark, folder).payments)
+
+
+def offer_slot_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Taps of each offer in each slot against what offer and slot explain on their own."""
+    return slot_lift.slot_lift(load_tables(spark, folder))
