@@ -29,8 +29,8 @@ BATCH_SHINGLES = 1_000_000
 MEETING = 1_024
 HALF = np.uint64(32)
 COMPARED = 256
-#: Ranges of members, and groups of sets, that each task takes one after another.
-GROUPS = 4
+#: Members that a task counts, or gathers by set, at a time.
+PART_MEMBERS = 1_500_000
 
 
 def _sets(batches, width: int):
@@ -182,13 +182,13 @@ def _gather(percent: int, folder: str):
     return gather
 
 
-def linkable_sets(docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+def linkable_sets(docs: DataFrame, width: int, percent: int, folder: str, parts: int) -> DataFrame:
     """Sets that may have a partner: ``node, size, shared, file, at, bits, keys``.
 
     The ``shared`` members that other sets have too stand in ``folder/file`` from place ``at``,
-    and any two sets that are similar enough have one of their ``keys`` in common.
+    and any two sets that are similar enough have one of their ``keys`` in common.  Members are
+    counted in ``parts`` ranges, and sets gathered in as many groups.
     """
-    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrays = "nodes binary, sizes binary, runs binary, members binary"
     return (docs.select("text").mapInArrow(_postings(width, parts), f"part int, {arrays}")
             .groupBy("part").applyInArrow(_count(parts), f"group int, {arrays}, often binary")
@@ -323,7 +323,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     folder = new_folder(docs.sparkSession, "near-duplicates")
     own = stored(document_sets(docs, width), f"{folder}/documents")
     members = f"{folder}/members"
-    sets = stored(linkable_sets(docs, width, percent, members), f"{folder}/sets")
+    # The parts follow the data: more of them only cut what tasks exchange into smaller pieces.
+    parts = 1 + (own.agg(F.sum("n_shingles")).first()[0] or 0) // PART_MEMBERS
+    sets = stored(linkable_sets(docs, width, percent, members, parts), f"{folder}/sets")
 
     pairs = candidates(sets.withColumn("label", F.col("node")), percent)
     links = stored(similar(pairs, sets, percent, members), f"{folder}/links")

@@ -80,8 +80,9 @@ def test_directory_splits_only_full_buckets(spark):
     assert len(cells) == heads.count() and max(sizes.values()) <= 3
 
 
-@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (1, 50)])
-def test_near_duplicates_equal_all_pairs(docs, texts, width, percent):
+@pytest.mark.parametrize("width,percent,part", [(3, 90, 1_500_000), (3, 90, 1_000), (5, 80, 20_000), (1, 50, 1_000)])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, width, percent, part):
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", part)
     sets = {}
     for doc_id, text in texts:
         w = (text or "").encode().lower().split()
@@ -255,7 +256,7 @@ def test_texts_that_nearly_agree_give_no_pairs(spark, tmp_path):
     found = near_duplicates.near_duplicates(docs, width=1, percent=90)
     assert _rows(found) == sorted(((i, 200, i - i % 2) for i, _ in rows), key=str)
     members = f"{new_folder(spark, 'test-sets')}/members"
-    sets = near_duplicates.stored(near_duplicates.linkable_sets(docs, 1, 75, members), f"{tmp_path}/sets")
+    sets = near_duplicates.stored(near_duplicates.linkable_sets(docs, 1, 75, members, parts=8), f"{tmp_path}/sets")
     assert sets.count() == 300
     # None is linked yet, so the links found must be one for each pair of copies.
     exact = near_duplicates.candidates(sets.withColumn("label", near_duplicates.F.col("node")), 90, members)
