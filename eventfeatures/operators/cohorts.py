@@ -65,28 +65,42 @@ def funnel_totals(tables: EventTables) -> DataFrame:
     ``payments``, ``pay_users`` and ``amount`` are null where ``by_slot`` is true.  Rows without a
     valid date are left out.
 
-    All levels come from one pass over rows that are already counted per user, so neither
-    the grouping sets nor the distinct users multiply the raw events.
+    Rows are counted per user and finest group first and then gathered by user, where one row of
+    each user is marked for every group that holds the user.  Marks add up like row counts, so
+    neither the eight combinations nor the distinct users multiply the rows that are shuffled.
     """
     ev = all_events(tables).where("day IS NOT NULL").withColumn("week", week_of("day"))
-    users = (ev.groupBy(*LEVELS.values(), "source", "user_id")
+    levels = list(LEVELS.values())
+    users = (ev.groupBy(*levels, "source", "user_id")
              .agg(F.count(F.lit(1)).alias("n"), *sum_amounts()))
-    sets = [[c for k, c in enumerate(LEVELS.values()) if number >> k & 1] for number in range(8)]
-    each = ["source", "user_id"]
-    per_user = users.groupingSets([[*each, *s] for s in sets], *each, *LEVELS.values()).agg(
-        *((F.grouping(c) == 0).alias(by) for by, c in LEVELS.items()), F.sum("n").alias("n"), *sum_amounts("amount"))
-    per_user = per_user.where("NOT (by_slot AND source = 'payments')")
-
-    def rows(source: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("source") == source, F.col("n"))), F.lit(0))
-
-    def people(source: str) -> Column:
-        return F.count(F.when((F.col("source") == source) & F.col("user_id").isNotNull(), 1))
+    marks = {tuple(levels): F.lit(True)}
+    for k in range(len(levels)):
+        # Sorted by these levels, a user's groups at each leading part of them stand together.
+        order = levels[k:] + levels[:k]
+        user = Window.partitionBy("source", "user_id").orderBy(*order)
+        mark = F.row_number().over(user) == 1
+        marks[()] = mark
+        for n, c in enumerate(order[:-1], 1):
+            mark = mark | ~F.col(c).eqNullSafe(F.lag(c).over(user))
+            marks[tuple(sorted(order[:n], key=levels.index))] = mark
+    names = {s: "_".join(["people", *s]) for s in marks}
+    finest = (users.select("*", *(m.alias(names[s]) for s, m in marks.items()))
+              .groupBy(*levels, "source")
+              .agg(F.sum("n").alias("n"), *sum_amounts("amount"),
+                   *(F.count(F.when(F.col(c) & F.col("user_id").isNotNull(), 1)).alias(c) for c in names.values())))
+    each = F.explode(F.array(*(F.struct(
+        *(F.lit(c in s).alias(by) for by, c in LEVELS.items()), *(F.when(F.lit(c in s), F.col(c)).alias(c) for c in levels),
+        F.col(name).alias("people")) for s, name in names.items())))
+    groups = (finest.select("source", "n", "amount", "excess", each.alias("g"))
+              .select("source", "n", "amount", "excess", "g.*").where("NOT (by_slot AND source = 'payments')"))
+
+    def of(source: str, count: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("source") == source, F.col(count))), F.lit(0))
 
     whole = lambda c: F.when(~F.col("by_slot"), c)
-    return per_user.groupBy(*LEVELS, *LEVELS.values()).agg(
-        rows("prints").alias("prints"), rows("taps").alias("taps"), whole(rows("payments")).alias("payments"),
-        people("prints").alias("print_users"), people("taps").alias("tap_users"),
-        whole(people("payments")).alias("pay_users"),
+    return groups.groupBy(*LEVELS, *levels).agg(
+        of("prints", "n").alias("prints"), of("taps", "n").alias("taps"), whole(of("payments", "n")).alias("payments"),
+        of("prints", "people").alias("print_users"), of("taps", "people").alias("tap_users"),
+        whole(of("payments", "people")).alias("pay_users"),
         whole(F.expr(amount_expr("sum(amount)", "sum(excess)"))).alias("amount")).withColumn(
         "ctr", F.when(F.col("prints") > 0, F.col("taps") / F.col("prints")))

@@ -44,3 +44,21 @@ def rows_of(df: DataFrame, cols: list[str] | None = None) -> list[tuple]:
     cols = cols or df.columns
     out = [tuple(_canon(r[c]) for c in cols) for r in df.select(*cols).collect()]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Rows that all shuffles of ``df`` write when it is computed."""
+    df.collect()
+    todo, count = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                count += node.metrics().apply("shuffleRecordsWritten").value()
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return count

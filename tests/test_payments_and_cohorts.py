@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventfeatures.operators import cohorts, features, history, payments
 from eventfeatures.plans.backfill import BACKFILL_SCHEMA
 from eventfeatures.plans.drift import drift_report
-from tests.helpers import rows_of, tables
+from tests.helpers import rows_of, shuffled_rows, tables
 
 
 def d(day: int, month: int = 3) -> dt.date:
@@ -61,6 +61,14 @@ def test_funnel_totals_add_up(spark):
         assert sum(v[0] for k, v in got.items() if k[:3] == by) == 3
 
 
+def test_funnel_totals_shuffle_each_users_groups_twice_at_most(spark):
+    prints = [(user, f"2024-03-{day:02}", offer, slot) for user in range(250)
+              for day in (4, 12) for offer in "AB" for slot in (1, 2)]
+    report = cohorts.funnel_totals(tables(spark, prints, [], []))
+    assert shuffled_rows(report) < 2.5 * len(prints)
+    assert {r.print_users for r in report.collect()} == {250}
+
+
 def test_drift_is_the_greatest_gap_between_shares(spark):
     runs = {1: [1.0, 1.0, 2.0, 400.0], 2: [1.0, 2.0, 2.004, 400.0, math.nan], 4: [5.0]}
     rows = [(d(run), d(1), 9, "A", 0, 1, 0, 0, spent) for run, values in runs.items() for spent in values]
