@@ -4,13 +4,13 @@ The daily run for date ``D`` starts at ``D + 1 day, 06:00 UTC`` and sees
 only rows that had landed by then (``landed_at`` before that instant).
 
 :func:`features_as_of` computes one such run.  :func:`backfill_features`
-computes many in a single plan instead of one job per date: every event
-row is tagged with the first run that sees it, rows are reduced to daily
-key rows per run tag, and each daily row is fanned out only to the runs
-whose lookback window contains its day (at most ``recent + lookback + 1``
-runs, however long the backfill).  The window then partitions by run and
-key.  The only values brought to the driver are the per-run anchors, one
-date per requested run.
+computes many in a single plan instead of one job per date.  Most rows of a
+day have landed before any run reports that day or looks back at it; they
+are the same for all runs and are summed once, by one window per key.  The
+rest is listed beside these sums with the run that saw it first, and added
+for the runs from then on.  Rows multiply by the number of runs that report
+a day only as output.  The only values brought to the driver are the
+per-run anchors, one date per requested run.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventfeatures.functions.dates import as_date, run_cutoff, run_date
-from eventfeatures.functions.money import sum_amounts, total
+from eventfeatures.functions.money import total
 from eventfeatures.operators.features import (active_rows, grain_features, impression_features,
                                               select_features)
-from eventfeatures.operators.history import KEY, with_history
+from eventfeatures.operators.history import DAILY_AGGREGATES, KEY
 from eventfeatures.operators.prepare import all_events, check_lookback, matchable
 from eventfeatures.plans.readback import FEATURE_SCHEMA
 from eventfeatures.sources.tables import EventTables
@@ -84,60 +84,89 @@ def backfill_features(tables: EventTables, first: dt.date | str, last: dt.date |
         if anchor is not None:
             start = anchor - dt.timedelta(days=recent_days - 1)
             runs.append((d, anchor, start, start - dt.timedelta(days=n)))
-    schema = StructType([StructField(c, DateType()) for c in ("as_of", "anchor", "start", "lo")])
-    run_table = spark.createDataFrame(runs, schema)
     if not runs:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    lo_all = min(r[3] for r in runs)
-    hi_all = max(r[1] for r in runs)
 
-    # For each calendar day, the contiguous range of runs whose window [lo, anchor]
-    # contains it (both ends grow with the run date); one row per day of the span.
+    # Each calendar day some run looks at: the first run that does, and the last that reports it.
     spans = {}
-    for as_of, anc, _, lo in runs:
-        x = lo
-        while x <= anc:
-            first_run, _ = spans.get(x, (as_of, as_of))
-            spans[x] = (first_run, as_of)
-            x += dt.timedelta(days=1)
+    for as_of, anc, start, lo in runs:
+        for x in (lo + dt.timedelta(days=i) for i in range((anc - lo).days + 1)):
+            first_run, last_run = spans.get(x, (as_of, None))
+            spans[x] = (first_run, as_of if x >= start else last_run)
     span_schema = StructType([StructField(c, DateType()) for c in ("day", "first_run", "last_run")])
-    span_table = spark.createDataFrame([(x, a, b) for x, (a, b) in spans.items()], span_schema)
-
-    # Daily key rows per first-visible run, then fanned out only to the runs that use them.
-    src = F.col("source")
-    daily = (ev.where(matchable(ev) & F.col("day").between(F.lit(lo_all), F.lit(hi_all)))
-             .groupBy(*KEY, "day", "run")
-             .agg(F.count(F.when(src == "prints", 1)).alias("n_prints"),
-                  F.count(F.when(src == "taps", 1)).alias("n_taps"),
-                  F.count(F.when(src == "payments", 1)).alias("n_payments"),
-                  *sum_amounts()))
-    first_use = F.greatest(F.col("run"), F.col("first_run"))
-    fanned = (daily.join(span_table, "day")
-              .where(first_use <= F.col("last_run"))
-              .withColumn("as_of", F.explode(F.sequence(first_use, F.col("last_run"))))
-              .join(run_table, "as_of")
-              .where(F.col("day").between(F.col("lo"), F.col("anchor"))))
-    # Rows are already daily aggregates, so hashing them once by key serves the
-    # per-day sum, the window and the join with first taps; a key's rows per run
-    # are bounded by the window length.
-    per_run = (fanned.repartition(*KEY).groupBy("as_of", *KEY, "day")
-               .agg(F.sum("n_prints").alias("n_prints"), F.sum("n_taps").alias("n_taps"),
-                    F.sum("n_payments").alias("n_payments"),
-                    *sum_amounts("amount")))
-    history = with_history(per_run, n, ("as_of",)).drop("first_tap")
-
-    # Over all tap history, one row per key: the earliest tap among those that each run saw first.
-    taps = ev.where((src == "taps") & matchable(ev))
-    first_taps = (taps.groupBy(*KEY, "run").agg(F.min("day").alias("day"))
-                  .groupBy(*KEY).agg(F.collect_list(F.struct("run", "day")).alias("seen")))
-    first_tap = F.expr("array_min(transform(filter(seen, t -> t.run <= as_of), t -> t.day))")
-
-    rows = (history.join(run_table.select("as_of", "start"), "as_of")
-            .join(first_taps, KEY, "left").withColumn("first_tap", first_tap).drop("seen"))
-    frame = grain_features(rows, F.col("start"), keep=("as_of",))
+    span_table = F.broadcast(spark.createDataFrame([(x, *s) for x, s in spans.items()], span_schema))
+
+    known = _with_known_history(_landed_rows(ev, span_table), n)
+    rows = (known.join(span_table.where("last_run IS NOT NULL"), "day")
+            .withColumn("as_of", F.explode(F.sequence("first_run", "last_run"))))
+    frame = grain_features(_as_seen(rows), F.lit(runs[0][2]), keep=("as_of",))
     return active_rows(select_features(frame, keep=("as_of",)))
 
 
+COUNTS = ["n_prints", "n_taps", "n_payments"]
+SUMS = {"prior_prints": "n_prints", "prior_taps": "n_taps", "prior_payments": "n_payments",
+        "print_days": "new_prints", "tap_days": "new_taps", "payment_days": "new_payments",
+        "prior_amount": "amount", "prior_excess": "excess"}
+
+
+def _landed_rows(events: DataFrame, span_table: DataFrame) -> DataFrame:
+    """Daily key rows: one for what every run that needs the day sees, with a null ``late``, and one
+    for each later run that saw more of it first.
+
+    ``tap_day`` is the earliest tap in a row and ``tap_run`` the first run that saw a tap of it.
+    Taps of days that no run looks at matter only as a key's earliest tap; they have a null day.
+    """
+    tap = "CASE WHEN source = 'taps' THEN {} END AS {}"
+    return (events.where(matchable(events)).join(span_table, "day", "left")
+            .where("first_run IS NOT NULL OR source = 'taps'")
+            .selectExpr("source", *KEY, "total", "excess", "CASE WHEN first_run IS NOT NULL THEN day END AS day",
+                        "CASE WHEN first_run IS NULL OR run > first_run THEN run END AS late",
+                        tap.format("day", "tap_day"), tap.format("run", "tap_run"))
+            .groupBy(*KEY, "day", "late")
+            .agg(*[F.expr(a) for a in DAILY_AGGREGATES], F.min("tap_day").alias("tap_day"),
+                 F.min("tap_run").alias("tap_run")))
+
+
+def _with_known_history(landed: DataFrame, lookback_days: int) -> DataFrame:
+    """One row per key and day with its lookback metrics as all runs see them, the rows that only
+    later runs see (``later``, the day's own included) and the key's taps (``seen``)."""
+    keys = ", ".join(KEY)
+    # Hashed once by key, the rows serve both windows.
+    rows = landed.repartition(*KEY).withColumn("day_no", F.expr("unix_date(day)"))
+    day = f"OVER (PARTITION BY {keys}, day_no ORDER BY late"
+    # A day counts as a day with prints from its first landed print on.
+    rows = rows.selectExpr(
+        "*", f"row_number() {day}) AS nth",
+        *(f"CAST({c} > 0 AND coalesce(sum({c}) {day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS BIGINT)"
+          f" AS {c.replace('n_', 'new_')}" for c in COUNTS))
+    order = f"OVER (PARTITION BY {keys} ORDER BY day_no"
+    before = f"{order} RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"
+    upto = f"{order} RANGE BETWEEN {lookback_days} PRECEDING AND CURRENT ROW)"
+    whole = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    fields = ", ".join(["day", "late", *SUMS.values()])
+    return rows.selectExpr(
+        *KEY, "day", "nth", *(f"CASE WHEN late IS NULL THEN {c} ELSE 0 END AS {c}" for c in COUNTS),
+        *(f"sum(CASE WHEN late IS NULL THEN {c} END) {before} AS {name}" for name, c in SUMS.items()),
+        f"collect_list(CASE WHEN late IS NOT NULL THEN struct({fields}) END) {upto} AS later",
+        f"collect_list(CASE WHEN tap_day IS NOT NULL THEN struct(tap_run, tap_day) END) {whole} AS seen",
+    ).where("nth = 1 AND day IS NOT NULL")
+
+
+def _as_seen(rows: DataFrame) -> DataFrame:
+    """Daily rows with history as the run ``as_of`` saw them, from :func:`_with_known_history`."""
+    def plus(known: str, c: str, which: str) -> str:
+        # 37 digits leave room for the carry, so that sums keep all eighteen decimals.
+        kind = {"amount": "DECIMAL(37, 18)", "excess": "DOUBLE"}.get(c, "BIGINT")
+        start = f"CAST(coalesce({known}, 0) AS {kind})"
+        return (f"CASE WHEN size(later) = 0 THEN {start} ELSE aggregate(filter(later, t -> t.late <= as_of AND t.day {which} day), "
+                f"{start}, (s, t) -> CAST(s + CAST(coalesce(t.{c}, 0) AS {kind}) AS {kind})) END")
+
+    return rows.selectExpr(
+        "as_of", "day", *KEY, *(f"{plus(c, c, '=')} AS {c}" for c in COUNTS),
+        *(f"{plus(name, c, '<')} AS {name}" for name, c in SUMS.items()),
+        "array_min(transform(filter(seen, t -> t.tap_run <= as_of), t -> t.tap_day)) AS first_tap")
+
+
 def _visible_views(as_of: dt.date, run_hour_utc: int = 6) -> str:
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(run_hour_utc))
     bound = f"TIMESTAMPTZ '{cutoff.isoformat(sep=' ')}+00'"

@@ -15,7 +15,7 @@ from eventfeatures.plans.job import run_feature_job
 from eventfeatures.plans.readback import read_feature_csv
 from eventfeatures.sinks import data_files, write_csv, write_table
 from eventfeatures.sources.tables import EVENT_SCHEMA, PAYMENT_SCHEMA, EventTables
-from tests.helpers import rows_of
+from tests.helpers import rows_of, shuffled_rows
 
 UTC = dt.timezone.utc
 
@@ -56,6 +56,14 @@ def test_backfill_equals_one_run_per_date(spark):
     assert got == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def test_backfill_shuffles_no_more_rows_for_more_runs(spark):
+    days = [dt.date(2024, 8, 1) + dt.timedelta(days=i) for i in range(5)]
+    prints = [(str(day), (1, "A"), user, landed(str(day + dt.timedelta(days=1)))) for user in range(200) for day in days]
+    t = EventTables(spark.createDataFrame(prints, EVENT_SCHEMA), spark.createDataFrame([], EVENT_SCHEMA),
+                    spark.createDataFrame([], PAYMENT_SCHEMA))
+    assert shuffled_rows(backfill.backfill_features(t, days[0], dt.date(2024, 8, 12))) < 2.5 * len(prints)
+
+
 def test_as_of_hides_rows_landed_after_the_run(spark):
     t = small_tables(spark)
     # The run for 08-04 starts 08-05 06:00 and does not see the print landed 08-05 07:00.
