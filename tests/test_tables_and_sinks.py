@@ -224,3 +224,11 @@ def test_register_views_leaves_existing_views_alone(spark):
     assert spark.table("prints").columns == ["id"]
     assert spark.table(names["prints"]).columns[:3] == ["source", "user_id", "value_prop"]
     spark.catalog.dropTempView("prints")
+
+
+@pytest.mark.parametrize("combined", [lambda df: merge.totals(df, ["k"], ["n"]), lambda df: merge.latest_rows(df, ["k"])])
+def test_stored_batches_are_shuffled_before_they_are_grouped(spark, combined):
+    stored = spark.range(10).selectExpr("id AS k", "id AS n", "1 AS batch")
+    plan = combined(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
