@@ -61,6 +61,29 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def fit_counted(past: DataFrame, counted: DataFrame) -> PipelineModel:
+    """The model of the rows ``past``, trained on ``counted``: its distinct rows with their number ``n``.
+
+    Features are scaled by their deviation over all rows, for which one pass is enough.
+    """
+    *scaling, _ = _pipeline().getStages()
+    scaler = Pipeline(stages=scaling).fit(past)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=50,
+                                    regParam=0.01, standardization=False)
+    return PipelineModel([*scaler.stages, regression.fit(scaler.transform(counted))])
+
+
+def counted_rows(rows: DataFrame, weeks: list[dt.date]) -> DataFrame:
+    """Distinct training rows with their number ``n``, for training up to each of ``weeks``.
+
+    ``known_from`` is the first of the weeks that a row's day precedes.  Features are mostly small
+    day and row counts, so few distinct rows stand for many.
+    """
+    known_from = F.coalesce(*(F.when(F.col("day") < F.lit(w), F.lit(w)) for w in sorted(weeks)))
+    return (rows.withColumn("known_from", known_from).where("known_from IS NOT NULL")
+            .groupBy("known_from", *FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("n")))
+
+
 def split_by_day(rows: DataFrame, anchor: dt.date, holdout_days: int = 8):
     """Earlier days for training, the last ``holdout_days`` up to the anchor for evaluation."""
     cut = anchor - dt.timedelta(days=holdout_days - 1)
@@ -138,6 +161,7 @@ def backtest(tables: EventTables, weeks: list[dt.date], lookback_days: int = 21)
     the mean of -ln(probability given to what happened), ``base_log_loss`` the same if every row
     gets the click rate of the training days.  Weeks without rows, or whose training days hold
     only one outcome, are left out.  Nothing from a week's first day on changes its model.
+    Training passes over the days before a week many times, so equal rows are counted first.
     """
     rows = stored_rows(tables, lookback_days)
     spark = rows.sparkSession
@@ -150,8 +174,13 @@ def backtest(tables: EventTables, weeks: list[dt.date], lookback_days: int = 21)
              .where("test_rows > 0 AND rate > 0 AND rate < 1"))
     sizes = spark.createDataFrame(sizes.collect(), sizes.schema)  # a row for each week
     scored = rows.limit(0).select(F.lit(None).cast("date").alias("week"), "label", F.lit(0.0).alias("p"))
-    for week in sorted(r.week for r in sizes.collect()):
-        model = _pipeline().fit(rows.where(F.col("day") < F.lit(week)))
+    tested = sorted(r.week for r in sizes.collect())
+    if tested:
+        path = run_folder(spark, "click-counts")
+        counted_rows(rows, tested).write.parquet(path)
+        counted = spark.read.parquet(path)
+    for week in tested:
+        model = fit_counted(rows.where(F.col("day") < F.lit(week)), counted.where(F.col("known_from") <= F.lit(week)))
         test = rows.where(F.col("day").between(F.lit(week), F.lit(week + dt.timedelta(days=6))))
         scored = scored.union(model.transform(test).select(
             F.lit(week).alias("week"), "label", vector_to_array("probability")[1].alias("p")))

@@ -86,3 +86,19 @@ def test_later_events_change_no_earlier_week(spark, sf001):
     whole, part = ([tuple(r) for r in click_model.backtest(t, weeks).orderBy("week").collect()] for t in (tables, early))
     assert [r[0] for r in whole] == weeks and len(part) == 1
     assert part[0][0] == weeks[0] and part[0][1:] == pytest.approx(whole[0][1:], rel=1e-5)
+
+
+def test_counted_rows_train_the_same_model(spark):
+    weeks = [dt.date(2024, 7, 1), dt.date(2024, 7, 8)]
+    values = ", ".join(f"CAST(id % {k + 2} AS DOUBLE) AS {c}" for k, c in enumerate(click_model.FEATURES))
+    rows = spark.range(3000).selectExpr("date_add(DATE'2024-06-28', CAST(id % 12 AS INT)) AS day", *values.split(", "),
+                                        "CAST(id % 2 + id % 5 > 3 AS DOUBLE) AS label")
+    counted = click_model.counted_rows(rows, weeks)
+    assert counted.count() < 1000
+    for week in weeks:
+        past = rows.where(F.col("day") < F.lit(week))
+        known = counted.where(F.col("known_from") <= F.lit(week))
+        assert known.agg(F.sum("n")).first()[0] == past.count()
+        p = [[r.probability[1] for r in model.transform(rows.limit(50)).collect()]
+             for model in (click_model._pipeline().fit(past), click_model.fit_counted(past, known))]
+        assert p[0] == pytest.approx(p[1], abs=1e-3)
