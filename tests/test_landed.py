@@ -258,3 +258,12 @@ def test_lines_of_erased_users_are_left_out(spark, tmp_path):
         found = {str(p.relative_to(tmp_path / into)): p.read_bytes() for p in (tmp_path / into).rglob("*")
                  if p.is_file() and not p.name.startswith(".")}
         assert found == want
+
+
+def test_filters_on_fields_do_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([(x,) for x in JSON_LINES], "line string")
+    df = landed.parse_json_lines(lines).where("day >= '2024-06-02' AND user_id > 10 AND value_prop != 'B'")
+    assert [r["user_id"] for r in df.orderBy("user_id").collect()] == [11, 14]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(concat(") == 1
