@@ -1,11 +1,14 @@
 """Documents whose word shingles are nearly the same: an exact Jaccard self-join.
 
 1.  Each text becomes a set of hashed shingles.  Equal sets are one node from here on.
-2.  Shingles are counted over all sets, each task counting a range of them, and every set
-    learns which of its shingles others have.  A set with too few of those links to nothing.
-3.  Two similar sets share one of their rarest shingles, so sets meet by those.  Where they
+2.  Similar sets also agree in most of their smallest hashes.  Those few, a set's head, are
+    counted over all sets, each task counting a range of them.  A set that shares too little of
+    its head with others links to nothing and is left out from here on.
+3.  All shingles of the other sets are counted in the same way, and every set learns which of its
+    shingles others have.  Again a set with too few of those links to nothing.
+4.  Two similar sets share one of their rarest shingles, so sets meet by those.  Where they
     meet, signature trees find the pairs that may be similar enough.
-4.  Pairs are compared in full, first only as many as connect each meeting, then all
+5.  Pairs are compared in full, first only as many as connect each meeting, then all
     between the components that came out.  No link between components is missed.
 
 Members of sets lie in flat files on shared storage, from which tasks read those they compare.
@@ -31,6 +34,11 @@ HALF = np.uint64(32)
 COMPARED = 256
 #: Members that a task counts, or gathers by set, at a time.
 PART_MEMBERS = 1_500_000
+#: A head holds this many times the members that a set may lack in its partner.
+HEAD = 3
+#: Bytes that stand for a member of a head.  Different members with the same ones count as
+#: shared, which can only keep more sets.
+HEAD_BYTES = 5
 
 
 def _sets(batches, width: int):
@@ -53,6 +61,21 @@ def _scaled(values: np.ndarray, parts: int) -> np.ndarray:
     return ((values >> HALF) * np.uint64(parts)) >> HALF
 
 
+def _head(size: int, percent: int) -> int:
+    """How many of a set's smallest members make its head."""
+    return min(size, HEAD * (size * (100 - percent) // 100 + 1))
+
+
+def _agreeing(size: int, percent: int) -> int:
+    """How many members the heads of a set and of any partner have in common at least.
+
+    Of two heads, the one that ends at the smaller hash lies in the other set, and so in the other
+    head, but for ``size * (100 - percent) // 100`` members.  The smallest partner gives the bound.
+    """
+    least = -(-percent * size // 100)
+    return _head(least, percent) - least * (100 - percent) // 100
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of equal values."""
     start = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
@@ -70,23 +93,31 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, n_shingles long, node long")
 
 
-def _postings(width: int, parts: int):
-    """Sends the members of each set to the task that counts their range.  Equal sets that one
-    task meets together are sent once."""
+def _postings(width: int, parts: int, heads: int | None = None):
+    """Sends the members of each set to the task that counts their range; with a percentage
+    ``heads``, only those of its head for it.  Equal sets that one task meets together are sent once."""
     def send(held: dict):
+        sizes = np.array([len(m) for m in held.values()], np.uint32)
+        if heads is not None:
+            held = {node: m[:_head(len(m), heads)] for node, m in held.items()}
         members = np.concatenate(list(held.values()))
         nodes = np.fromiter(held, np.uint64)
-        sizes = np.array([len(m) for m in held.values()], np.uint32)
+        if heads is not None:
+            # Heads hold small hashes only; mixed again, they spread over all ranges.
+            members = mix(members)
         part = _scaled(members, parts).astype(np.uint16 if parts < 1 << 16 else np.uint32)
         order = np.argsort(part, kind="stable")
-        owner, members, part = np.repeat(np.arange(len(nodes)), sizes)[order], members[order], part[order]
+        owner, members, part = np.repeat(np.arange(len(nodes)), [*map(len, held.values())])[order], members[order], part[order]
+        if heads is not None:
+            members >>= np.uint64(64 - 8 * HEAD_BYTES)
         rows = []
         for a, n in zip(*_runs(part)):
             start, length = _runs(owner[a:a + n])
             own = owner[a:a + n][start]
             rows.append({"part": int(part[a]), "nodes": nodes[own].tobytes(), "sizes": _planes(sizes[own]),
                          "runs": _planes(length),
-                         "members": members[a:a + n].tobytes()})
+                         "members": members[a:a + n].tobytes() if heads is None
+                         else _planes(members[a:a + n], HEAD_BYTES)})
         return pa.RecordBatch.from_pylist(rows, pa.schema(
             [("part", pa.int32()), *((c, pa.binary()) for c in ("nodes", "sizes", "runs", "members"))]))
 
@@ -110,16 +141,76 @@ def _column(table: pa.Table, name: str, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers as all their first bytes, then all second ones, and so on: the upper
-    bytes of small numbers are zero and so take no room once compressed."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes as all their first bytes, then all second ones, and so on: upper
+    bytes that are zero or alike take next to no room once compressed."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def _numbers(table: pa.Table, name: str) -> np.ndarray:
+def _numbers(table: pa.Table, name: str, width: int = 4) -> np.ndarray:
     """The numbers of all rows of a column written with ``_planes``."""
-    rows = [np.frombuffer(v, np.uint8).reshape(4, -1).T for v in table[name].to_pylist()]
-    return np.ascontiguousarray(np.concatenate(rows)).view("<u4").ravel()
+    rows = [np.frombuffer(v, np.uint8).reshape(width, -1).T for v in table[name].to_pylist()]
+    out = np.zeros((sum(map(len, rows)), 8), np.uint8)
+    np.concatenate(rows, out=out[:, :width])
+    return out.view("<i8").ravel()
+
+
+def _count_heads(parts: int):
+    """Tells each set how many members of its head, in one range, other sets' heads have too."""
+    def count(table: pa.Table) -> pa.Table:
+        nodes, first, which = np.unique(_column(table, "nodes", np.uint64), return_index=True, return_inverse=True)
+        # Several tasks may have sent the same set; it counts once.
+        runs = _numbers(table, "runs")
+        owner = np.repeat(which, runs)
+        once = np.repeat(first[which] == np.arange(len(which)), runs)
+        owner, members = owner[once], _numbers(table, "members", HEAD_BYTES)[once]
+        order = np.argsort(members)
+        _, often = _runs(members[order])
+        shared = np.bincount(owner[order][np.repeat(often, often) > 1], minlength=len(nodes))
+        sizes, some = _numbers(table, "sizes")[first], shared > 0
+        nodes, sizes, shared = nodes[some], sizes[some], shared[some]
+        # Nodes are in order, so those of a group are together.
+        group, rows = _scaled(nodes, parts), []
+        for a, n in zip(*_runs(group)) if len(group) else ():
+            rows.append({"group": int(group[a]), "nodes": nodes[a:a + n].tobytes(),
+                         "sizes": _planes(sizes[a:a + n]), "shared": _planes(shared[a:a + n])})
+        return pa.Table.from_pylist(rows, pa.schema(
+            [("group", pa.int32()), *((c, pa.binary()) for c in ("nodes", "sizes", "shared"))]))
+    return count
+
+
+def _enough(percent: int):
+    """Sets that share enough of their heads."""
+    def choose(table: pa.Table) -> pa.Table:
+        nodes, first, which = np.unique(_column(table, "nodes", np.uint64), return_index=True, return_inverse=True)
+        sizes = _numbers(table, "sizes")[first]
+        shared = np.zeros(len(nodes), np.int64)
+        np.add.at(shared, which, _numbers(table, "shared"))
+        keep = shared >= np.array([_agreeing(size, percent) for size in sizes.tolist()])
+        return pa.table({"node": nodes[keep].view(np.int64), "size": sizes[keep]})
+    return choose
+
+
+def promising_sets(docs: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """``node, size`` of the sets whose heads leave room for a partner: all that have one, and few
+    others.  Heads are counted in ``parts`` ranges."""
+    return (docs.select("text").mapInArrow(_postings(width, parts, heads=percent),
+                                           "part int, nodes binary, sizes binary, runs binary, members binary")
+            .groupBy("part").applyInArrow(_count_heads(parts), "group int, nodes binary, sizes binary, shared binary")
+            .groupBy("group").applyInArrow(_enough(percent), "node long, size long"))
+
+
+def texts_of(docs: DataFrame, width: int, sets: DataFrame) -> DataFrame:
+    """A ``text`` for each of the ``sets``; equal sets may come once from every task."""
+    def read(batches):
+        seen = set()
+        for rows, _, _, ids in _sets(batches, width):
+            new = [node not in seen and not seen.add(node) for node in ids.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), rows.column("text")],
+                                             ["node", "text"]).filter(pa.array(new, pa.bool_()))
+
+    return (docs.select("text").mapInArrow(read, "node long, text string")
+            .join(sets.select("node"), "node", "left_semi").select("text"))
 
 
 def _count(parts: int):
@@ -324,8 +415,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     own = stored(document_sets(docs, width), f"{folder}/documents")
     members = f"{folder}/members"
     # The parts follow the data: more of them only cut what tasks exchange into smaller pieces.
-    parts = 1 + (own.agg(F.sum("n_shingles")).first()[0] or 0) // PART_MEMBERS
-    sets = stored(linkable_sets(docs, width, percent, members, parts), f"{folder}/sets")
+    parts = lambda total: 1 + (total or 0) // PART_MEMBERS
+    total = own.agg(F.sum("n_shingles")).first()[0] or 0
+    some = stored(promising_sets(docs, width, percent, parts(_head(total, percent))), f"{folder}/promising")
+    sets = stored(linkable_sets(texts_of(docs, width, some), width, percent, members,
+                                parts(some.agg(F.sum("size")).first()[0])), f"{folder}/sets")
 
     pairs = candidates(sets.withColumn("label", F.col("node")), percent)
     links = stored(similar(pairs, sets, percent, members), f"{folder}/links")

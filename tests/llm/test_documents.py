@@ -247,6 +247,38 @@ def test_long_texts_at_the_threshold_are_linked(spark, partitions, n):
     assert _rows(found) == [(1, 950_000, 1), (2, 950_000, 1), (3, 950_000, 3)]
 
 
+def test_only_texts_that_may_have_a_partner_are_compared_whole(spark, monkeypatch):
+    """Of 200 made-up texts only two are alike; the others need not be exchanged in full."""
+    whole, linkable_sets = [], near_duplicates.linkable_sets
+
+    def watched(docs, *args):
+        whole.extend(row.text for row in docs.collect())
+        return linkable_sets(docs, *args)
+
+    monkeypatch.setattr(near_duplicates, "linkable_sets", watched)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(100))) for i in range(199)]
+    rows.append((199, f"{rows[7][1]} more"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=90)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {i: 7 if i == 199 else i for i, _ in rows}
+    assert set(whole) == {rows[7][1], rows[199][1]}
+
+
+@pytest.mark.parametrize("percent", [50, 75, 80, 90, 100])
+def test_heads_of_similar_sets_agree(percent):
+    random = np.random.default_rng(percent)
+    for _ in range(3_000):
+        size = int(random.integers(1, 80))
+        members = random.permutation(1_000)
+        # Sets at the threshold: what one or both lack is as much as the percentage allows.
+        spare = (100 - percent) * size // 100
+        cut = int(random.integers(0, spare + 1))
+        a, b = np.sort(members[:size - cut]), np.sort(members[spare - cut:size])
+        same = len(np.intersect1d(a, b))
+        if same and 100 * same >= percent * len(np.union1d(a, b)):
+            heads = [s[:near_duplicates._head(len(s), percent)] for s in (a, b)]
+            assert len(np.intersect1d(*heads)) >= max(near_duplicates._agreeing(len(s), percent) for s in (a, b))
+
+
 def test_texts_that_nearly_agree_give_no_pairs(spark, tmp_path):
     """Documents that share 85 per cent of their words, each with one near copy."""
     common = " ".join(f"c{k}" for k in range(170))
