@@ -10,10 +10,9 @@ the shards' lengths, plus its start within the shard.  Readers map the files int
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,32 +30,53 @@ SHARDS = "shard int, base long, n_docs long, n_tokens long, width int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)])
-#: First bytes of white space beyond ASCII, such as the no-break space.
-WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-MARKS = np.isin(np.arange(256), [ord("."), ord(",")])
+BYTES = np.arange(256)
 PLAIN = np.array([chr(c).isalnum() for c in range(128)] + [False] * 128)
+#: ASCII characters other than letters and digits.
+MARKS = (BYTES < 128) & ~PLAIN
+#: First bytes of accented Latin and of Cyrillic letters; the signs for times and division, which
+#: share one, end in the bytes of ``SIGNS``.
+LETTERS = np.isin(BYTES, [0xC3, 0xC4, 0xC5, 0xD0, 0xD1])
+SIGNS = np.isin(BYTES, [0x97, 0xB7])
+BREAKS = np.isin(BYTES, [ord(c) for c in " \t\n\r"])
+SPACES = np.array([c < 128 and chr(c).isspace() for c in range(256)])
+#: White space beyond ASCII, such as the no-break space: its UTF-8 bytes as one number.
+WIDE_SPACES = [int.from_bytes(chr(c).encode().ljust(3, b"\0")) for c in range(128, 0xD800) if chr(c).isspace()]
+#: First bytes of such white space.
+WIDE = np.isin(BYTES, [n >> 16 for n in WIDE_SPACES])
+
+
+def white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to white space."""
+    white = SPACES[data]
+    at = np.flatnonzero(WIDE[data])
+    if len(at):
+        size = np.where(data[at] < 0xE0, 2, 3)
+        code = data[at].astype(np.int64) << 16 | data[at + 1].astype(np.int64) << 8
+        code |= np.where(size == 3, data[at + size - 1], 0)
+        found = np.isin(code, WIDE_SPACES)
+        at, size = at[found], size[found]
+        white[at] = white[at + 1] = white[at + size - 1] = True
+    return white
 
 
 class WordTokenizer:
     """Byte-level BPE of whole texts through a cache of encoded words.
 
-    The vocabulary's splitting rule starts a new piece wherever white space follows something
-    else, so what lies between such places can be encoded on its own.  Where every white space
-    stands alone, texts are also cut after line feeds and at full stops and commas that follow
-    a letter or digit, which leaves fewer different words.
+    The vocabulary's splitting rule always starts a new piece where white space follows something
+    else, where a mark follows a letter or digit, and at the last white space before something
+    else, which only a space shares with the word after it.  What lies between such places is
+    encoded on its own, each different word once.  Texts with marks that the vocabulary adds
+    whole, such as an end of text, are cut only where white space follows something else.
     """
 
-    IRREGULAR = re.compile(r"\s\s|[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F][.,]|\0")
-    WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
-    INNER_SPACE = re.compile(r"\s")
-
     def __init__(self, path: str, width: int = 4):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype(f"<u{width}")
         self.known: dict[str, bytes] = {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[n for token, n in vocabulary.items() if token[0] == "\u0120"]] = True
@@ -65,43 +85,56 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype) for e in found]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words.  Those with a space in front go many in one text, which costs far
         less than a call for each; ids that stand for a space and more show where each begins."""
-        plain = [w for w in words if w[:1] == " " and len(w) > 1 and not self.INNER_SPACE.search(w, 1)]
+        learnt = {}
+        plain = [w for w in words if w[0] == " " and w[1:].isalnum()]
         for at in range(0, len(plain), 5_000):
             part = plain[at:at + 5_000]
             ids = self._encode(["".join(part)])[0]
             cuts = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
             ids = ids.tobytes()
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])), strict=True))
-        rest = list(words.difference(plain))
-        self.known.update(zip(rest, (ids.tobytes() for ids in self._encode(rest))))
-
-    def _irregular(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> set[int]:
-        """Texts to be cut only where white space follows something else.  A look at neighbouring
-        bytes clears most others; those with unusual neighbours are searched."""
-        before, after = data[:-1], data[1:]
-        suspect = (SPACES[after] | MARKS[after] | WIDE[after]) & ~PLAIN[before]
-        suspect &= MARKS[after] | SPACES[before] | (before > 127) & SPACES[after]
-        found = np.concatenate((np.flatnonzero(suspect), np.flatnonzero(data == 0)))
-        which = np.unique(np.searchsorted(offsets, found, side="right") - 1).tolist()
-        return {i for i in which if self.IRREGULAR.search(texts[i])}
+            learnt.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])), strict=True))
+        rest = [w for w in words if w not in learnt]
+        learnt.update(zip(rest, (ids.tobytes() for ids in self._encode(rest))))
+        return learnt
+
+    def _word_starts(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words begin in ``data``, and its end."""
+        starts = np.zeros(len(data) + 1, bool)
+        if len(data):
+            white, letter, last = white_space(data), PLAIN[data], BREAKS[data]
+            letter[1:] |= LETTERS[data[:-1]] & ~SIGNS[data[1:]]
+            last[:-1] &= ~white[1:]
+            last[offsets[1:] - 1] = False  # white space at the end of a text stays together
+            starts[:-1] = last
+            starts[1:] |= last & (data != ord(" "))
+            starts[1:-1] |= letter[:-1] & MARKS[data[1:]]
+            for i, text in enumerate(texts):
+                if any(mark in text for mark in self.added):
+                    starts[offsets[i]:offsets[i + 1]] = False
+            starts[1:-1] |= BREAKS[data[1:]] & ~white[:-1]
+        starts[offsets] = True
+        return np.flatnonzero(starts)
 
     def encode(self, texts: list[str], data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The packed ids of each text; ``data`` and ``offsets`` are the same texts in UTF-8."""
-        irregular = self._irregular(texts, data, offsets)
-        pieces = [self.WORD_END.split(t) if i in irregular else
-                  t.replace(" ", "\0 ").replace("\n", "\n\0").replace(".", "\0.")
-                  .replace(",", "\0,").split("\0") for i, t in enumerate(texts)]
-        new = set().union(*pieces) - self.known.keys()
-        self._learn(new)
-        known = self.known.__getitem__
-        out = [b"".join(map(known, p)) for p in pieces]
-        if len(self.known) > CACHED_WORDS:  # the words met first are the common ones
-            for word in new:
-                del self.known[word]
-        return out
+        starts = self._word_starts(texts, data, offsets)
+        words = pa.LargeStringArray.from_buffers(
+            len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, different))
+        new = [i for i, found in enumerate(ids) if found is None]
+        learnt = self._learn([different[i] for i in new])
+        for i in new:
+            ids[i] = learnt[different[i]]
+        # The words met first are the common ones.
+        self.known.update(islice(learnt.items(), CACHED_WORDS - len(self.known)))
+        packed = pa.array(ids, pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(packed.buffers()[1], np.int64)[np.searchsorted(starts, offsets)].tolist()
+        packed = memoryview(packed.buffers()[2] or b"")
+        return [bytes(packed[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
 
 @lru_cache(maxsize=2)

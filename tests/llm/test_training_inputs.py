@@ -114,6 +114,30 @@ def test_word_cache_gives_the_ids_of_whole_texts():
     assert [t for t, a, b in zip(texts, got, want) if np.frombuffer(a, "<u2").tolist() != b.ids] == []
 
 
+def test_words_are_encoded_once_whatever_stands_beside_them():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from eventfeatures.llm.words import text_slices
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    names = ["stone", "river", "walked", "2027", "café", "Šárka", "слово"]
+    marks = ["", ".", ",", "!", "?", ")", ";", ":", "'s", "'", '"', "-", "...", "\n", ".\n\n", "\r\n", "\t", ".  "]
+    texts = [f"so {name}{mark} {name}" for name in names for mark in marks]
+    rng = random.Random(8)
+    parts = [*names, *marks, " ", " ", "  ", "\u00a0", "\u201c", "x\u00d7", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(parts, k=12)) for _ in range(50_000)]
+    whole, words = Tokenizer.from_file(path), token_files.WordTokenizer(path, 2)
+    for some in texts, mixed:
+        got = []
+        for rows, data, offsets in text_slices([pa.RecordBatch.from_pydict({"text": some})]):
+            got += words.encode(rows.column("text").to_pylist(), data, offsets)
+        want = whole.encode_batch_fast(some, add_special_tokens=False)
+        assert [t for t, a, b in zip(some, got, want) if np.frombuffer(a, "<u2").tolist() != b.ids] == []
+        if some is texts:
+            assert len(words.known) <= 1 + len(names) + len(marks)
+
+
 def compressed(rows, entries, rounds, parts=4):
     """Codes, errors and entries by the definition, in whole numbers."""
     x = {k: np.floor(np.array(v, float) * 1024).astype(int).reshape(parts, -1) for k, v in rows}
