@@ -57,50 +57,66 @@ def conversion_cohorts(tables: EventTables, weeks: int = 3) -> DataFrame:
 LEVELS = {"by_offer": "value_prop", "by_week": "week", "by_slot": "position"}
 
 
-def funnel_totals(tables: EventTables) -> DataFrame:
-    """Prints, taps, payments, their users and amounts for every combination of offer, week and slot.
-
-    ``by_offer``, ``by_week`` and ``by_slot`` tell which levels a row is split by; the columns of the
-    others are null, while a null in the data is a group of its own.  Payments have no slot, so
-    ``payments``, ``pay_users`` and ``amount`` are null where ``by_slot`` is true.  Rows without a
-    valid date are left out.
+def _level_totals(events: DataFrame, levels: list[str]) -> DataFrame:
+    """Rows, distinct users and amounts of one source for every combination of ``levels``.
 
     Rows are counted per user and finest group first and then gathered by user, where one row of
     each user is marked for every group that holds the user.  Marks add up like row counts, so
-    neither the eight combinations nor the distinct users multiply the rows that are shuffled.
+    neither the combinations nor the distinct users multiply the rows that are shuffled.
+    A group may have several rows here, whose values add up.
     """
-    ev = all_events(tables).where("day IS NOT NULL").withColumn("week", week_of("day"))
-    levels = list(LEVELS.values())
-    users = (ev.groupBy(*levels, "source", "user_id")
-             .agg(F.count(F.lit(1)).alias("n"), *sum_amounts()))
-    marks = {tuple(levels): F.lit(True)}
+    users = events.groupBy("user_id", *levels).agg(F.count(F.lit(1)).alias("n"), *sum_amounts())
+    people = {tuple(levels): F.count("user_id")}
     for k in range(len(levels)):
         # Sorted by these levels, a user's groups at each leading part of them stand together.
         order = levels[k:] + levels[:k]
-        user = Window.partitionBy("source", "user_id").orderBy(*order)
-        mark = F.row_number().over(user) == 1
-        marks[()] = mark
+        user = Window.partitionBy("user_id").orderBy(*order)
+        mark, marks = F.row_number().over(user) == 1, {}
+        if k == len(levels) - 1:
+            marks[()] = mark
         for n, c in enumerate(order[:-1], 1):
             mark = mark | ~F.col(c).eqNullSafe(F.lag(c).over(user))
             marks[tuple(sorted(order[:n], key=levels.index))] = mark
-    names = {s: "_".join(["people", *s]) for s in marks}
-    finest = (users.select("*", *(m.alias(names[s]) for s, m in marks.items()))
-              .groupBy(*levels, "source")
-              .agg(F.sum("n").alias("n"), *sum_amounts("amount"),
-                   *(F.count(F.when(F.col(c) & F.col("user_id").isNotNull(), 1)).alias(c) for c in names.values())))
+        names = {s: "_".join(["first", *s]) for s in marks}
+        # Marked before the next sort, which then holds flags and not the neighbouring rows' values.
+        users = users.withColumns({names[s]: m for s, m in marks.items()})
+        people |= {s: F.count(F.when(F.col(name), F.col("user_id"))) for s, name in names.items()}
+    counts = {s: "_".join(["people", *s]) for s in people}
+    finest = users.groupBy(*levels).agg(F.sum("n").alias("n"), *sum_amounts("amount"),
+                                        *(c.alias(counts[s]) for s, c in people.items()))
     each = F.explode(F.array(*(F.struct(
         *(F.lit(c in s).alias(by) for by, c in LEVELS.items()), *(F.when(F.lit(c in s), F.col(c)).alias(c) for c in levels),
-        F.col(name).alias("people")) for s, name in names.items())))
-    groups = (finest.select("source", "n", "amount", "excess", each.alias("g"))
-              .select("source", "n", "amount", "excess", "g.*").where("NOT (by_slot AND source = 'payments')"))
+        F.col(name).alias("people")) for s, name in counts.items())))
+    return finest.select("n", "amount", "excess", each.alias("g")).select("n", "amount", "excess", "g.*")
+
+
+def funnel_totals(tables: EventTables) -> DataFrame:
+    """Prints, taps, payments, their users and amounts for every combination of offer, week and slot.
+
+    ``by_offer``, ``by_week`` and ``by_slot`` tell which levels a row is split by; the columns of the
+    others are null, while a null in the data is a group of its own.  Payments have no slot, so
+    ``payments``, ``pay_users`` and ``amount`` are null where ``by_slot`` is true.  Rows without a
+    valid date are left out.
+
+    Each source is reduced on its own, so that only payments carry amounts and only prints and taps
+    are sorted by slot.
+    """
+    levels = list(LEVELS.values())
 
-    def of(source: str, count: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("source") == source, F.col(count))), F.lit(0))
+    def of(source: str, users: str) -> DataFrame:
+        ev = all_events(tables, (source,)).where("day IS NOT NULL").withColumn("week", week_of("day"))
+        paid = source == "payments"
+        groups = _level_totals(ev, [c for c in levels if not paid or c != "position"])
+        return (groups if paid else groups.drop("amount", "excess")).withColumnsRenamed({"n": source, "people": users})
 
+    groups = of("prints", "print_users")
+    for other in (of("taps", "tap_users"), of("payments", "pay_users")):
+        groups = groups.unionByName(other, allowMissingColumns=True)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0))
     whole = lambda c: F.when(~F.col("by_slot"), c)
     return groups.groupBy(*LEVELS, *levels).agg(
-        of("prints", "n").alias("prints"), of("taps", "n").alias("taps"), whole(of("payments", "n")).alias("payments"),
-        of("prints", "people").alias("print_users"), of("taps", "people").alias("tap_users"),
-        whole(of("payments", "people")).alias("pay_users"),
+        count("prints").alias("prints"), count("taps").alias("taps"), whole(count("payments")).alias("payments"),
+        count("print_users").alias("print_users"), count("tap_users").alias("tap_users"),
+        whole(count("pay_users")).alias("pay_users"),
         whole(F.expr(amount_expr("sum(amount)", "sum(excess)"))).alias("amount")).withColumn(
         "ctr", F.when(F.col("prints") > 0, F.col("taps") / F.col("prints")))

@@ -46,10 +46,9 @@ def rows_of(df: DataFrame, cols: list[str] | None = None) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def shuffled_rows(df: DataFrame) -> int:
-    """Rows that all shuffles of ``df`` write when it is computed."""
-    df.collect()
-    todo, count = [df._jdf.queryExecution().executedPlan()], 0
+def plan_nodes(df: DataFrame) -> list:
+    """Nodes of the physical plan of ``df``, as far as it has been executed."""
+    todo, found = [df._jdf.queryExecution().executedPlan()], []
     while todo:
         node = todo.pop()
         kind = node.getClass().getSimpleName()
@@ -58,7 +57,13 @@ def shuffled_rows(df: DataFrame) -> int:
         elif kind.endswith("QueryStageExec"):
             todo.append(node.plan())
         else:
-            if kind == "ShuffleExchangeExec":
-                count += node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(node)
             todo += [node.children().apply(i) for i in range(node.children().size())]
-    return count
+    return found
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Rows that all shuffles of ``df`` write when it is computed."""
+    df.collect()
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in plan_nodes(df)
+               if node.getClass().getSimpleName() == "ShuffleExchangeExec")

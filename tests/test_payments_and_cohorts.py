@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventfeatures.operators import cohorts, features, history, payments
 from eventfeatures.plans.backfill import BACKFILL_SCHEMA
 from eventfeatures.plans.drift import drift_report
-from tests.helpers import rows_of, shuffled_rows, tables
+from tests.helpers import plan_nodes, rows_of, shuffled_rows, tables
 
 
 def d(day: int, month: int = 3) -> dt.date:
@@ -69,6 +69,28 @@ def test_funnel_totals_shuffle_each_users_groups_twice_at_most(spark):
     assert {r.print_users for r in report.collect()} == {250}
 
 
+def test_funnel_totals_sort_only_the_columns_they_compare(spark):
+    report = cohorts.funnel_totals(tables(spark, [(1, "2024-03-04", "A", 1)], [], []))
+    sorts = [[node.output().apply(i) for i in range(node.output().size())] for node in plan_nodes(report)
+             if node.getClass().getSimpleName() == "SortExec"]
+    assert sorts
+    for columns in sorts:
+        names = [c.name() for c in columns]
+        assert not {"position", "amount"} <= set(names)
+        assert sum(c.dataType().typeName() == "string" for c in columns) == 1
+
+
+def test_funnel_totals_with_repeats_and_missing_keys(spark):
+    t = tables(spark, prints=[(1, "2024-03-04", "A", 1)] * 3 + [(None, "2024-03-04", "", 1), (2, "junk", "A", 1)],
+               taps=[(None, "2024-03-04", ..., 1)] * 2, pays=[(None, "2024-03-04", None, 2.5)] * 2 + [(3, None, "A", 9.0)])
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in cohorts.funnel_totals(t).collect()}
+    assert got[False, False, False, None, None, None] == (4, 2, 2, 1, 0, 0, 5.0, 0.5)
+    assert got[True, False, False, "A", None, None] == (3, 0, 0, 1, 0, 0, 0.0, 0.0)
+    assert got[True, False, False, "", None, None] == (1, 0, 0, 0, 0, 0, 0.0, 0.0)
+    assert got[True, False, False, None, None, None] == (0, 2, 2, 0, 0, 0, 5.0, None)
+    assert got[False, False, True, None, None, None] == (0, 2, None, 0, 0, None, None, None)
+
+
 def test_drift_is_the_greatest_gap_between_shares(spark):
     runs = {1: [1.0, 1.0, 2.0, 400.0], 2: [1.0, 2.0, 2.004, 400.0, math.nan], 4: [5.0]}
     rows = [(d(run), d(1), 9, "A", 0, 1, 0, 0, spent) for run, values in runs.items() for spent in values]
