feature_job_reference_config: parse the prints files once per run

Symptom: The configured job read and parsed every prints file twice, and parsing JSON lines was most of its work.
Evidence: On 0.09 GB, 18,045,291 rows were read (6.4 million of them to write the sample files first) at 1,033 CPU seconds a GB; one stage parsed all prints just to find the latest date.
Fix: The parsed day, user and offer of prints in text files stay on the executors' disks until the table is written; Parquet sources are read as before.
Effect: at 1 GB of input CPU 1792 -> 1286 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 7.86 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8039 -> 6251 s, shuffle 4.28 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 68.62 -> 47.55 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1625 -> 1174 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 7.78 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -28,7 +28,9 @@ after a failure leaves exactly the output of an uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ from eventfeatures.operators.features import impression_features
 from eventfeatures.sinks import write_table
 from eventfeatures.sources.config import ROLES, read_sources
 
+#: Reading one column of these costs as much as reading all.
+TEXT_FORMATS = ("json", "csv")
+
 
 def standard_config(config: Mapping) -> Mapping:
     """``config`` in the layout above.
@@ -80,9 +85,23 @@ def run_feature_job(spark: SparkSession, config: Mapping) -> str:
 
     Fails with ``ValueError`` when prints hold no valid date, before
     anything is written.
+
+    The latest print date decides which rows count, so prints are needed twice.  Those in text
+    files are parsed once and kept on the executors' disks until the table is written.
     """
-    out = dict(standard_config(config)["output"])
-    return write_features(build_features(spark, config), out)
+    config = standard_config(config)
+    out = dict(config["output"])
+    if str(config["sources"]["prints"].get("format", "json")).lower() not in TEXT_FORMATS:
+        return write_features(build_features(spark, config), out)
+    tables = read_sources(spark, config["sources"])
+    # Flat columns take less room than the payload as a whole.
+    parsed = tables.prints.select("day", "user_id", "event_data.value_prop").persist(StorageLevel.DISK_ONLY)
+    prints = parsed.select("day", "user_id", F.struct("value_prop").alias("event_data"))
+    try:
+        features = impression_features(replace(tables, prints=prints), **transform_settings(config))
+        return write_features(features, out)
+    finally:
+        parsed.unpersist()
 
 
 def write_features(features: DataFrame, out: Mapping) -> str:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventfeatures.operators import features
-from eventfeatures.plans import backfill, merge
+from eventfeatures.plans import backfill, job, merge
 from eventfeatures.plans import tables as keyed
 from eventfeatures.plans.job import run_feature_job
 from eventfeatures.plans.readback import read_feature_csv
@@ -188,6 +188,30 @@ def test_configured_job_writes_sorted_csv_and_reruns_cleanly(spark, tmp_path):
         features.impression_features(_expected_tables(spark)))
 
 
+def test_configured_job_parses_prints_once(spark, tmp_path, monkeypatch):
+    row = '{"day":"%s","event_data":{"position":1,"value_prop":"A"},"user_id":%s}\n'
+    (tmp_path / "prints.json").write_text(row % ("2024-08-25", 1) * 2 + row % ("2024-08-26", 1) + "\n{\n"
+                                          + row % ("2024-08-27", "null") + row % ("junk", 1))
+    (tmp_path / "taps.json").write_text(row % ("2024-08-25", 1))
+    (tmp_path / "pays.csv").write_text("user_id,value_prop,pay_date,total\n1,A,2024-08-24,100.0\n")
+    config = {"sources": {"prints": {"path": str(tmp_path / "prints.json"), "format": "json"},
+                          "taps": {"path": str(tmp_path / "taps.json"), "format": "json"},
+                          "payments": {"path": str(tmp_path / "pays.csv"), "format": "csv"}},
+              "output": {"path": str(tmp_path / "out")}}
+    want = rows_of(job.build_features(spark, config))
+
+    def write_without_prints(features, out):
+        (tmp_path / "prints.json").unlink()
+        return write(features, out)
+
+    write = job.write_features
+    monkeypatch.setattr(job, "write_features", write_without_prints)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert rows_of(read_feature_csv(spark, run_feature_job(spark, config))) == want
+    assert len(want) == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def _expected_tables(spark):
     prints = [("2024-08-25", (1, "A"), 1, None), ("2024-08-26", (1, "A"), 1, None),
               ("2024-08-26", (2, "B"), 2, None)]
